@@ -23,13 +23,3 @@ def nulls_last(*columns: ColumnOrName) -> list[Column]:
 def sort_key(*columns: ColumnOrName) -> Column:
     """One value that compares the way ``columns`` do in turn."""
     return F.struct(*(named(column).alias(f"part{index}") for index, column in enumerate(columns)))
-
-
-def count_at_most(cuts: Column, value: Column, max_cuts: int) -> Column:
-    """How many elements of the sorted array ``cuts`` are at most ``value``, found by bisection."""
-    steps = F.lit([1 << power for power in reversed(range(max_cuts.bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda passed, step: F.when(F.get(cuts, passed + step - 1) <= value, passed + step).otherwise(passed),
-    )

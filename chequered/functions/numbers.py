@@ -21,7 +21,8 @@ def is_finite(number: ColumnOrName) -> Column:
 
 def finite(number: ColumnOrName) -> Column:
     """The number as a double, or null if it is NaN or infinite."""
-    return F.when(is_finite(number), named(number).cast("double"))
+    number = named(number).cast("double")
+    return F.when(F.abs(number) < math.inf, number)
 
 
 def parse_number(text: ColumnOrName) -> Column:

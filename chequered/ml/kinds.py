@@ -19,7 +19,7 @@ from chequered.workspace import map_concurrently
 # The kind names that settings files use.
 DEFAULT, LEAF_LIMITED, FOREST, BOOSTED, RIDGE, CLASSIFIER = "xgb", "lgbm", "rfr", "gbr", "ridge", "rfc"
 
-# The default parameters of each kind.
+# The default parameters of each kind. MLlib needs a depth for forests, and each level doubles their size.
 DEFAULTS = {
     DEFAULT: {
         "n_estimators": 500,
@@ -40,7 +40,7 @@ DEFAULTS = {
     FOREST: {"n_estimators": 300, "max_depth": 6, "max_features": "all", "random_state": 42},
     BOOSTED: {"n_estimators": 300, "learning_rate": 0.05, "max_depth": 4, "random_state": 42},
     RIDGE: {"alpha": 1.0},
-    CLASSIFIER: {"n_estimators": 400, "max_depth": 6, "max_features": "sqrt", "random_state": 42},
+    CLASSIFIER: {"n_estimators": 400, "max_depth": 5, "max_features": "sqrt", "random_state": 42},
 }
 
 ESTIMATORS = {

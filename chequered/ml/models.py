@@ -89,9 +89,13 @@ class LinearModel(PositionModel):
     weights: list[float]
     intercept: float
 
-    def predict(self, rows: DataFrame) -> DataFrame:
+    def estimate(self, rows: DataFrame) -> Column:
+        """The prediction for ``rows`` as a plain expression."""
         terms = F.zip_with(self.inputs.array(rows), F.lit(self.weights), lambda value, weight: value * weight)
-        return rows.withColumn(PREDICTION, F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term))
+        return F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(PREDICTION, self.estimate(rows))
 
     def _save_parameters(self, path: str) -> dict:
         return {"weights": self.weights, "intercept": self.intercept}

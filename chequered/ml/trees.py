@@ -17,8 +17,10 @@ from chequered.workspace import materialize
 
 MAX_CLASSES = 1000
 
-# Every tree level is a Spark job, so tasks must be large enough to be worth starting.
-MIN_TASK_ROWS = 4_000
+# Every tree level is a Spark job, so tasks must be large enough to be worth starting. A forest grows all its
+# trees at once and has that much more to do for each row.
+MIN_BOOSTING_TASK_ROWS = 4_000
+MIN_FOREST_TASK_ROWS = 800
 MAX_TASK_ROWS = 1_000_000
 
 # Parameters that MLlib has under another name.
@@ -66,17 +68,19 @@ def tree_estimator(estimator_type: type[TreeEstimator], params: Mapping[str, obj
 def fit_trees(kind: str, estimator: TreeEstimator, rows: DataFrame, inputs: Inputs, label: str) -> TreeModel:
     """Fit an ensemble on all of ``rows``."""
     examples = rows.select(inputs.array(rows).alias(VECTOR), F.col(label).alias("label"))
+    task_rows = MIN_BOOSTING_TASK_ROWS if isinstance(estimator, GBTRegressor) else MIN_FOREST_TASK_ROWS
     if not isinstance(estimator, RandomForestClassifier):
-        return TreeModel(kind, inputs, estimator.fit(_laid_out(examples, examples.count())))
+        return TreeModel(kind, inputs, estimator.fit(_laid_out(examples, examples.count(), task_rows)))
     sizes = dict(collect_bounded(examples.groupBy("label").count(), MAX_CLASSES, "classes"))
     classes = sorted(sizes)
     index = F.array_position(F.lit(classes), F.col("label")) - 1.0
     nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
-    examples = _laid_out(examples, sum(sizes.values())).select(VECTOR, index.alias("label", metadata=nominal))
-    return ClassifierModel(kind, inputs, estimator.fit(examples), classes)
+    examples = _laid_out(examples, sum(sizes.values()), task_rows)
+    forest = estimator.fit(examples.select(VECTOR, index.alias("label", metadata=nominal)))
+    return ClassifierModel(kind, inputs, forest, classes)
 
 
-def _laid_out(examples: DataFrame, count: int) -> DataFrame:
+def _laid_out(examples: DataFrame, count: int, min_task_rows: int) -> DataFrame:
     """The examples in even partitions on shared storage.
 
     MLlib draws its row samples by position, so a partition that is lost must come back in the same order.
@@ -84,6 +88,6 @@ def _laid_out(examples: DataFrame, count: int) -> DataFrame:
     if not count:
         raise ValueError("There are no rows to fit")
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(count / MAX_TASK_ROWS), min(math.ceil(count / MIN_TASK_ROWS), cores))
+    tasks = max(math.ceil(count / MAX_TASK_ROWS), min(math.ceil(count / min_task_rows), cores))
     spread = examples.repartition(tasks).sortWithinPartitions(F.xxhash64(VECTOR, "label"))
     return materialize(spread.withColumn(VECTOR, array_to_vector(F.col(VECTOR))))

@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chequered.functions.columns import nulls_last
 from chequered.functions.numbers import finite, mean_of
 from chequered.functions.positions import POINTS, position_points
 from chequered.operators.conform import as_number
@@ -28,7 +27,7 @@ FORM_SPANS = (3, 5)
 def driver_careers(entries: DataFrame, tie_break: Sequence[str], hot: HotKeys | None = None) -> OrderedGroups:
     """Each driver's entries in time order."""
     calendar = [name for name in MEETING if name in entries.columns]
-    return OrderedGroups(entries, [DRIVER], nulls_last(*calendar, *tie_break), hot)
+    return OrderedGroups(entries, [DRIVER], [*calendar, *tie_break], hot)
 
 
 def for_known(value: Column, *keys: str) -> Column:
@@ -86,8 +85,8 @@ def add_dnf_rate(entries: DataFrame, tie_break: Sequence[str] = ("entry_id",)) -
 def add_season_rank(entries: DataFrame, tie_break: Sequence[str], hot_meetings: HotKeys) -> DataFrame:
     """Add ``driver_season_rank``: the rank by ``driver_season_points`` among the meeting's rows."""
     entries = materialize(entries) if hot_meetings else entries
-    meetings = OrderedGroups(entries, MEETING, [*nulls_last(-F.col("driver_season_points")), *tie_break], hot_meetings)
-    return meetings.attach(entries, {"driver_season_rank": for_known(meetings.rank("driver_season_points"), *MEETING)})
+    meetings = OrderedGroups(entries, MEETING, [-F.col("driver_season_points"), *tie_break], hot_meetings)
+    return meetings.attach(entries, {"driver_season_rank": for_known(meetings.rank(), *MEETING)})
 
 
 def add_season_standings(
@@ -114,4 +113,4 @@ def championship_table(entries: DataFrame, finish: str = "position", points: Seq
         )
     )
     seasons = OrderedGroups(totals, ["year"], [-F.col("points"), DRIVER])
-    return seasons.attach(totals, {"final_rank": seasons.rank("points")})
+    return seasons.attach(totals, {"final_rank": seasons.rank()})

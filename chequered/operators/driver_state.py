@@ -97,7 +97,7 @@ def continue_history(entries: DataFrame, careers: DataFrame, circuits: DataFrame
         "_finishes": new.sum_before(finish.isNotNull().cast("int"), [CIRCUIT]),
     }
     rows = spread_join(new.attach(entries, since_cut), careers, [DRIVER], hot=hot)
-    rows = spread_join(rows, circuits, [DRIVER, CIRCUIT], hot=hot)
+    rows = spread_join(rows, circuits, [DRIVER, CIRCUIT], hot=find_hot_keys(entries, [DRIVER, CIRCUIT]))
 
     def overall(name: str) -> Column:
         return F.col(f"_{name}") + F.coalesce(name, F.lit(0))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -60,6 +61,11 @@ def typed_results(results: DataFrame) -> DataFrame:
     return numbers.withColumns({flag: F.col(flag).cast("int") for flag in FLAGS})
 
 
+def race_results(results: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The typed results of the calendar's races, each stamped with its race."""
+    return typed_results(results).join(calendar, "session_key")
+
+
 def with_starting_slots(entries: DataFrame, grids: DataFrame) -> DataFrame:
     """Add ``grid`` from the starting grid of the row's own session."""
     return entries.join(grids.select(*RECORD_KEY, parse_number("position").alias("grid")), RECORD_KEY, "left")
@@ -79,23 +85,21 @@ def with_driver_details(entries: DataFrame, drivers: DataFrame) -> DataFrame:
     return entries.join(drivers.select(*RECORD_KEY, "team_name", "name_acronym", "broadcast_name"), RECORD_KEY, "left")
 
 
-def as_entries(rows: DataFrame) -> DataFrame:
-    """Enriched race results in the entries layout."""
-    return conform(rows.withColumnRenamed("session_key", "session_key_race"), ENTRIES)
-
-
-def entries_from_feeds(feeds: Feeds) -> DataFrame:
+def entries_from_feeds(feeds: Feeds, calendar: DataFrame | None = None) -> DataFrame:
     """One entry per race result and combination of its grid, qualifying and driver records.
 
     Results without a position stay, and repeated records multiply; see :func:`compact`. Consecutive joins
-    use different keys, which leaves adaptive execution free to split a skewed partition in each.
+    use different keys, which leaves adaptive execution free to split a skewed partition in each. Pass the
+    sessions' ``calendar`` if it is already at hand.
     """
-    raced = typed_results(feeds.results).join(broadcast_if_small(race_calendar(feeds.sessions)), "session_key")
+    calendar = broadcast_if_small(race_calendar(feeds.sessions)) if calendar is None else calendar
     return (
-        raced.transform(with_starting_slots, feeds.grids)
+        race_results(feeds.results, calendar)
+        .transform(with_starting_slots, feeds.grids)
         .transform(with_qualifying_times, feeds.results)
         .transform(with_driver_details, feeds.drivers)
-        .transform(as_entries)
+        .withColumnRenamed("session_key", "session_key_race")
+        .transform(conform, ENTRIES)
     )
 
 
@@ -120,23 +124,23 @@ def with_rejection_reason(results: DataFrame, sessions: DataFrame) -> DataFrame:
 def feed_coverage(feeds: Feeds) -> DataFrame:
     """Per race, how many results have landed, and how many of their drivers each other feed covers.
 
-    The feeds are stacked and counted, not joined to each other, so repeated records never multiply.
+    Every feed is reduced to its keys before anything is joined, so repeated records never multiply.
     """
     races = materialize(race_calendar(feeds.sessions).select("session_key", "quali_session_key"))
-    qualifiers = feeds.results.select(F.col("session_key").alias("quali_session_key"), "driver_number").join(
-        broadcast_if_small(races), "quali_session_key"
-    )
-    others = {"with_grid": feeds.grids, "with_names": feeds.drivers, "with_qualifying": qualifiers}
-    records = feeds.results.select(*RECORD_KEY, F.lit("results").alias("feed"))
-    for name, feed in others.items():
-        records = records.union(feed.select(*RECORD_KEY, F.lit(name)))
-    per_driver = records.groupBy(*RECORD_KEY).agg(
-        *(F.count_if(F.col("feed") == name).alias(name) for name in ("results", *others))
+    own_feeds = {"results": feeds.results, "with_grid": feeds.grids, "with_names": feeds.drivers}
+    records = [feed.select(*RECORD_KEY, F.lit(name).alias("feed")) for name, feed in own_feeds.items()]
+    qualifiers = feeds.results.select(F.col("session_key").alias("quali_session_key"), "driver_number").distinct()
+    per_driver = (
+        reduce(DataFrame.union, records)
+        .join(broadcast_if_small(races), "session_key")
+        .groupBy("quali_session_key", *RECORD_KEY)
+        .agg(*(F.count_if(F.col("feed") == name).alias(name) for name in own_feeds))
+        .join(qualifiers.withColumn("with_qualifying", F.lit(1)), ["quali_session_key", "driver_number"], "left")
     )
     raced = F.col("driver_number").isNotNull() & (F.col("results") > 0)
     counts = per_driver.groupBy("session_key").agg(
         F.sum("results").alias("result_rows"),
         F.count_if(raced).alias("drivers"),
-        *(F.count_if(raced & (F.col(name) > 0)).alias(name) for name in others),
+        *(F.count_if(raced & (F.col(name) > 0)).alias(name) for name in ("with_grid", "with_names", "with_qualifying")),
     )
-    return races.join(counts, "session_key", "left").fillna(0, ["result_rows", "drivers", *others])
+    return races.join(counts, "session_key", "left").fillna(0, counts.columns[1:])

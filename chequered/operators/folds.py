@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chequered.operators.ordered import OrderedGroups
-from chequered.operators.skew import lookup_join
+from chequered.operators.skew import find_hot_keys, lookup_join
 from chequered.workspace import materialize, small_table
 
 FOLD = "fold"
 DEFAULT_FOLDS = 5
 
+_RUNS = "row_count long, start long, stop long, folds array<int>"
+
 
 class _Run(NamedTuple):
     """The meetings of one size with an index from ``start`` up to ``stop`` go to ``folds`` in turn."""
@@ -43,13 +45,14 @@ def meeting_folds(rows: DataFrame, folds: int = DEFAULT_FOLDS, fill_all: bool =
     available = sum(count for _, count in sizes)
     if fill_all and available < folds:
         raise ValueError(f"{available} meetings cannot fill {folds} folds")
-    runs = small_table(rows.sparkSession, _deal(sizes, folds), "row_count long, start long, stop long, folds array<int>")
-    same_size = OrderedGroups(meetings, ["row_count"], [F.bitwise_not(F.col("meeting_key").cast("long"))])
+    runs = small_table(rows.sparkSession, _deal(sizes, folds), _RUNS)
+    falling_key = F.bitwise_not(F.col("meeting_key").cast("long"))
+    same_size = OrderedGroups(meetings, ["row_count"], [falling_key], find_hot_keys(meetings, ["row_count"], available))
     index = F.col("index")
     fold = F.get("folds", ((index - F.col("start")) % F.size("folds")).cast("int"))
     return (
         same_size.attach(meetings, {"index": same_size.row_number() - 1})
-        .join(F.broadcast(runs), "row_count")
+        .join(runs, "row_count")
         .where((index >= F.col("start")) & (index < F.col("stop")))
         .select("meeting_key", "row_count", fold.alias(FOLD))
     )

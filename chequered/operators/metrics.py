@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chequered.functions.columns import ColumnOrName, count_at_most, named
+from chequered.functions.columns import ColumnOrName, named
 from chequered.functions.numbers import clip, is_finite
 from chequered.functions.positions import grid_baseline, is_valid_position, nearest_position
 from chequered.operators.medians import stack_columns
-from chequered.operators.ordered import OrderedGroups
+from chequered.operators.ordered import OrderedGroups, with_slot
 from chequered.operators.skew import find_hot_keys, lookup_join
 from chequered.workspace import materialize
 
@@ -22,7 +22,7 @@ TOP_K = 3
 QUANTILE_CELLS = 256
 NEGLIGIBLE_CORRELATION = 1e-12
 
-_TRUTH, _ESTIMATE, _COPIES = "_truth", "_estimate", "_copies"
+_TRUTH, _ESTIMATE, _COPIES, _WHOLE_TABLE = "_truth", "_estimate", "_copies", "_whole_table"
 
 
 def error_measures(truth: ColumnOrName, estimate: ColumnOrName, copies: Column | None = None) -> list[Column]:
@@ -51,15 +51,15 @@ def accuracy(rows: DataFrame, truth: ColumnOrName, estimate: ColumnOrName, by: S
 
 
 def _measure(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    pairs = materialize(scored.groupBy(*scored.columns).agg(F.count("*").alias(_COPIES)))
-    hot = find_hot_keys(pairs, by)
+    keys = by or [_WHOLE_TABLE]
+    counted = scored.withColumn(_WHOLE_TABLE, F.lit(True)).groupBy(*keys, _TRUTH, _ESTIMATE)
+    pairs = materialize(counted.agg(F.count("*").alias(_COPIES)))
+    hot = find_hot_keys(pairs, keys)
     copies = F.col(_COPIES)
     ranked = pairs
     for value, other in ((_TRUTH, _ESTIMATE), (_ESTIMATE, _TRUTH)):
-        # Rows below minus rows above: twice the average rank's distance from the middle, and a whole number.
-        groups = OrderedGroups(pairs, by, [value, other], hot)
-        centred = 2 * groups.sum_ahead(copies, value) + groups.total(copies, [value]) - groups.total(copies)
-        ranked = groups.attach(ranked, {f"{value}_rank": centred.cast("double")})
+        groups = OrderedGroups(pairs, keys, [value, other], hot)
+        ranked = groups.attach(ranked, {f"{value}_rank": groups.balance(copies).cast("double")})
     spearman = _correlation(F.col(f"{_TRUTH}_rank"), F.col(f"{_ESTIMATE}_rank"), copies).alias("spearman")
     measures = ranked.groupBy(*by).agg(*error_measures(_TRUTH, _ESTIMATE, copies), spearman)
     return measures.select(*by, "n", *REPORTED_AS)
@@ -93,7 +93,7 @@ def approximate_spearman(rows: DataFrame, truth: str, estimate: str, by: Sequenc
     for value in (_TRUTH, _ESTIMATE):
         bounds, passed = F.col(f"{value}_cuts"), F.col("_passed")
         cell = 2 * passed - F.get(bounds, passed - 1).eqNullSafe(F.col(value)).cast("int")
-        located = located.withColumn("_passed", count_at_most(bounds, F.col(value), len(levels))).withColumn(value, cell)
+        located = with_slot(located, "_passed", F.col(value), bounds, len(levels)).withColumn(value, cell)
     measures = _measure(located.select(*by, _TRUTH, _ESTIMATE), by)
     return measures.select(*by, "n", F.col("spearman").alias("spearman_estimate"))
 

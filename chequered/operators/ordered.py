@@ -7,14 +7,15 @@ blocks contribute. Without hot groups the plan is a plain window.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from chequered.functions.columns import ColumnOrName, count_at_most, named, sort_key
+from chequered.functions.columns import ColumnOrName, named, nulls_last, sort_key
 from chequered.operators.skew import (
     MAX_SEASONS,
     SAMPLE_SEED,
@@ -26,22 +27,39 @@ from chequered.operators.skew import (
     key_hash,
 )
 
-BLOCK = "_block"
+BLOCK, LEADER = "_block", "_leader"
+EARLIER_ROWS = (Window.unboundedPreceding, -1)
+ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def first_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, place: str = "place"
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int, place: str = "place"
 ) -> DataFrame:
-    """The first ``count`` rows of each group, numbered from 1 in the column ``place``.
+    """The first ``limit`` rows of each group, numbered from 1 in the column ``place``.
 
-    Spark cuts every input partition to ``count`` rows a group before the shuffle, so hot groups are safe.
+    Spark cuts every input partition to ``limit`` rows a group before the shuffle, so hot groups are safe.
     """
     numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(F.col(place) <= count)
+    return numbered.where(F.col(place) <= limit)
+
+
+def with_slot(rows: DataFrame, name: str, value: Column, cuts: Column, max_cuts: int) -> DataFrame:
+    """Add how many elements of the sorted array ``cuts`` are at most ``value``; 0 for a null value.
+
+    Each step of the bisection is a projection, which Spark compiles where it would interpret a lambda. Group or
+    partition by the result, but do not filter on it: pushing a filter down would inline every step.
+    """
+    slot = F.col(name)
+    rows = rows.withColumns({"_sought": value, name: F.lit(0)})
+    for power in reversed(range(max_cuts.bit_length())):
+        step = 1 << power
+        passed = F.get(cuts, slot + (step - 1)) <= F.col("_sought")
+        rows = rows.withColumn(name, slot + F.when(passed, step).otherwise(0))
+    return rows.drop("_sought")
 
 
 class OrderedGroups:
-    """The rows of a table, grouped by ``keys`` and sorted by ``order`` (ascending, nulls first).
+    """The rows of a table, grouped by ``keys`` and sorted by ``order`` (ascending, nulls last).
 
     The methods describe window columns and :meth:`attach` computes them, all with one shuffle::
 
@@ -56,135 +74,163 @@ class OrderedGroups:
     def __init__(
         self, source: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], hot: HotKeys | None = None
     ):
-        self._source = source
-        self._keys = list(keys)
+        hot = find_hot_keys(source, keys) if hot is None else hot
         self._order = [named(column) for column in order]
-        self._hot = find_hot_keys(source, keys) if hot is None else hot
-        self._partition = [*keys, BLOCK] if self._hot else list(keys)
-        self._sums: dict[tuple[str, ...], dict[str, Column]] = {}
-        self._tails: dict[str, tuple[Column, int]] = {}
+        self._blocks = _Blocks(source, self._order, hot) if hot else None
+        self._partition = [*keys, BLOCK] if hot else list(keys)
 
     def sum_before(self, value: ColumnOrName, within: Sequence[str] = ()) -> Column:
         """The sum of ``value`` over the earlier rows; 0 if there are none."""
-        frame = self._window(within).rowsBetween(Window.unboundedPreceding, -1)
-        local = F.coalesce(F.sum(named(value)).over(frame), F.lit(0))
-        return local + self._other_blocks(value, within)[0] if self._hot else local
+        local = F.coalesce(F.sum(named(value)).over(self._sequence(within).rowsBetween(*EARLIER_ROWS)), F.lit(0))
+        return local + self._blocks.sums(value, within)[0] if self._blocks else local
 
     def mean_before(self, value: ColumnOrName, within: Sequence[str] = ()) -> Column:
         """The mean non-null ``value`` of the earlier rows; null if there is none."""
         present = named(value).isNotNull().cast("int")
         return F.try_divide(self.sum_before(value, within), self.sum_before(present, within))
 
-    def total(self, value: ColumnOrName, within: Sequence[str] = ()) -> Column:
-        """The sum of ``value`` over the whole group."""
-        frame = self._window(within).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        local = F.coalesce(F.sum(named(value)).over(frame), F.lit(0))
-        return sum(self._other_blocks(value, within), local) if self._hot else local
-
     def row_number(self) -> Column:
         """The row's place in its group, from 1."""
         return self.sum_before(F.lit(1)) + 1
 
-    def sum_ahead(self, value: ColumnOrName, ranked: str) -> Column:
-        """The sum of ``value`` over earlier rows that are not tied on ``ranked``, which leads the order."""
-        return self.sum_before(value) - self.sum_before(value, [ranked])
-
-    def rank(self, ranked: str) -> Column:
-        """The rank by ``ranked``, which leads the order. Ties share the lowest rank; null has none."""
-        return F.when(named(ranked).isNotNull(), self.sum_ahead(F.lit(1), ranked) + 1)
-
-    def previous(self, value: ColumnOrName, count: int) -> list[Column]:
-        """``value`` in each of the ``count`` rows just before this one, the nearest first."""
-        window = self._window()
-        lags = [F.lag(named(value), distance).over(window) for distance in range(1, count + 1)]
-        if not self._hot:
-            return lags
-        tail = f"_tail{len(self._tails)}"
-        self._tails[tail] = (named(value), count)
-        place = F.row_number().over(window)
-        return [
-            F.when(place > distance, lag).otherwise(F.get(tail, distance - place))
-            for distance, lag in enumerate(lags, start=1)
-        ]
+    def previous(self, value: ColumnOrName, rows: int) -> list[Column]:
+        """``value`` in each of the ``rows`` rows just before this one, the nearest first."""
+        window = self._sequence()
+        lags = {distance: F.lag(named(value), distance).over(window) for distance in range(1, rows + 1)}
+        if not self._blocks:
+            return list(lags.values())
+        tail, place = self._blocks.tail(value, rows), F.row_number().over(window)
+        return [F.when(place > back, lag).otherwise(F.get(tail, back - place)) for back, lag in lags.items()]
+
+    def total(self, value: ColumnOrName) -> Column:
+        """The sum of ``value`` over the whole group."""
+        local = F.coalesce(F.sum(named(value)).over(self._ranking().rowsBetween(*ALL_ROWS)), F.lit(0))
+        return sum(self._blocks.sums(value), local) if self._blocks else local
+
+    def rank(self) -> Column:
+        """The rank by the first order column. Ties share the lowest rank, and null has none."""
+        rank = F.rank().over(self._ranking()).cast("long")
+        if self._blocks:
+            rank += self._blocks.sums(F.lit(1))[0] - self._blocks.sums(F.lit(1), [LEADER])[0]
+        return F.when(self._order[0].isNotNull(), rank)
+
+    def balance(self, weight: ColumnOrName) -> Column:
+        """The ``weight`` of the rows with a lower first order column, less that of those with a higher one.
+
+        This is twice the distance of the average rank from the middle, and a whole number.
+        """
+        summed, ranking = F.sum(named(weight)), self._ranking()
+        up_to_ties = summed.over(ranking.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+        ties = summed.over(ranking.rangeBetween(Window.currentRow, Window.currentRow))
+        balance = 2 * up_to_ties - ties - summed.over(ranking.rowsBetween(*ALL_ROWS))
+        if self._blocks:
+            earlier, later = self._blocks.sums(weight)
+            earlier_ties, later_ties = self._blocks.sums(weight, [LEADER])
+            balance += (earlier - earlier_ties) - (later - later_ties)
+        return balance
 
     def attach(self, rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
         """Add ``columns`` to ``rows``, which is the source, possibly with more columns added since."""
-        kept = [*rows.columns, *(name for name in columns if name not in rows.columns)]
-        if self._hot:
-            rows = self._with_carries(rows)
+        spread = self._blocks.with_carries(rows) if self._blocks else rows
         if self._partition:
-            rows = rows.repartition(*self._partition)
-        rows = rows.withColumns(dict(columns))
-        return rows.select(*map(named, kept)) if self._hot else rows
+            spread = spread.repartition(*self._partition)
+        helpers = set(spread.columns) - set(rows.columns)
+        return spread.withColumns(dict(columns)).drop(*helpers)
+
+    def _sequence(self, within: Sequence[str] = ()) -> WindowSpec:
+        return Window.partitionBy(*self._partition, *within).orderBy(*(key.asc_nulls_last() for key in self._order))
 
-    def _window(self, within: Sequence[str] = ()) -> WindowSpec:
-        return Window.partitionBy(*self._partition, *within).orderBy(*self._order)
+    def _ranking(self) -> WindowSpec:
+        return Window.partitionBy(*self._partition).orderBy(self._order[0].asc_nulls_last())
 
-    def _other_blocks(self, value: ColumnOrName, within: Sequence[str]) -> tuple[Column, Column]:
-        """Ask for the sums of ``value`` over the earlier and the later blocks."""
-        name = f"_sum{sum(map(len, self._sums.values()))}"
-        self._sums.setdefault(tuple(within), {})[name] = named(value)
+
+class _Blocks:
+    """Where the hot groups are cut, and what each block must be told about the others.
+
+    The cuts are constants drawn once from a sample, so every scan and every retry agrees on a row's block.
+    There are a few for each shuffle partition at most, whatever the size of the table.
+    """
+
+    def __init__(self, source: DataFrame, order: Sequence[Column], hot: HotKeys):
+        self._keys, self._order = list(hot.keys), order
+        self._hot_rows = source.where(hot.holds_row())
+        self._place = F.when(hot.holds_row(), sort_key(key_hash(hot.keys), *nulls_last(*order)))
+        self._names = (f"_carried{number}" for number in count())
+        self._sums: dict[tuple[str, ...], dict[str, Column]] = defaultdict(dict)
+        self._tails: dict[str, tuple[Column, int]] = {}
+
+        stride = min(hot.block_rows, SAMPLES_PER_BLOCK)
+        places = self._hot_rows.select(self._place.alias("place"), F.xxhash64(order[0]).alias("leader"))
+        sample = places.sample(stride / hot.block_rows, SAMPLE_SEED).repartition(1).sortWithinPartitions("place")
+        cuts = sample.withColumn("place", F.to_json("place")).collect()[stride::stride]
+        listed = ",".join(cut["place"] for cut in cuts)
+        self._cuts = F.from_json(F.lit(f"[{listed}]"), ArrayType(places.schema["place"].dataType))
+        self._leaders_at_cuts = [cut["leader"] for cut in cuts]
+
+    def sums(self, value: ColumnOrName, within: Sequence[str] = ()) -> tuple[Column, Column]:
+        """Ask for the sums of ``value`` over the earlier and over the later blocks."""
+        name = next(self._names)
+        self._sums[tuple(within)][name] = named(value)
         return F.coalesce(f"{name}_earlier", F.lit(0)), F.coalesce(f"{name}_later", F.lit(0))
 
-    def _with_carries(self, rows: DataFrame) -> DataFrame:
-        place = sort_key(key_hash(self._keys), *self._order)
-        hot_rows = self._source.where(self._hot.holds_row())
-        cuts, cut_count = _sample_cuts(hot_rows.select(place.alias("place")), self._hot.block_rows)
-        block = F.when(self._hot.holds_row(), count_at_most(cuts, place, cut_count)).otherwise(0)
-        rows, hot_rows = rows.withColumn(BLOCK, block), hot_rows.withColumn(BLOCK, block)
-        # A carry with one row per block is bounded by the number of cuts. Narrower groups are not.
-        for tail, (value, count) in self._tails.items():
-            rows = _join_carry(rows, F.broadcast(self._carried_tails(hot_rows, tail, value, count)), self._partition)
+    def tail(self, value: ColumnOrName, rows: int) -> Column:
+        """Ask for ``value`` in the last ``rows`` rows before the block, the nearest first."""
+        name = next(self._names)
+        self._tails[name] = (named(value), rows)
+        return F.col(name)
+
+    def with_carries(self, rows: DataFrame) -> DataFrame:
+        """Add each row's block and everything that was asked for."""
+        rows, hot_rows = self._with_block(rows), self._with_block(self._hot_rows)
+        for name, (value, length) in self._tails.items():
+            rows = self._join(rows, F.broadcast(self._carried_tails(hot_rows, name, value, length)))
         for within, values in self._sums.items():
-            carry = self._carried_sums(hot_rows, within, values)
-            carry = broadcast_if_small(carry) if within else F.broadcast(carry)
-            rows = _join_carry(rows, carry, [*self._partition, *within])
+            if within == (LEADER,):
+                # Only a value that a cut falls on can have ties in several blocks.
+                at_cuts = hot_rows.where(F.xxhash64(LEADER).isin(self._leaders_at_cuts))
+                carry = F.broadcast(self._carried_sums(at_cuts, within, values))
+            elif within:
+                carry = broadcast_if_small(self._carried_sums(hot_rows, within, values))
+            else:
+                carry = F.broadcast(self._carried_sums(hot_rows, within, values))
+            rows = self._join(rows, carry, within)
         return rows
 
+    def _with_block(self, rows: DataFrame) -> DataFrame:
+        led = rows.withColumn(LEADER, self._order[0])
+        return with_slot(led, BLOCK, self._place, self._cuts, max(len(self._leaders_at_cuts), 1))
+
     def _carried_sums(self, hot_rows: DataFrame, within: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
         """Per block of every group that spans several, the sums over its earlier and its later blocks."""
         group = Window.partitionBy(*self._keys, *within)
-        sides = {
-            "earlier": group.orderBy(F.asc(BLOCK)).rowsBetween(Window.unboundedPreceding, -1),
-            "later": group.orderBy(F.desc(BLOCK)).rowsBetween(Window.unboundedPreceding, -1),
-        }
+        sides = {"earlier": group.orderBy(F.asc(BLOCK)), "later": group.orderBy(F.desc(BLOCK))}
+        carried = [
+            F.sum(name).over(window.rowsBetween(*EARLIER_ROWS)).alias(f"{name}_{side}")
+            for side, window in sides.items()
+            for name in values
+        ]
         return (
-            hot_rows.groupBy(*self._partition, *within)
+            hot_rows.groupBy(*self._keys, BLOCK, *within)
             .agg(*(F.sum(value).alias(name) for name, value in values.items()))
-            .select(
-                *self._partition,
-                *within,
-                F.count("*").over(group).alias("_blocks"),
-                *(F.sum(name).over(frame).alias(f"{name}_{side}") for name in values for side, frame in sides.items()),
-            )
+            .withColumn("_blocks", F.count("*").over(sides["earlier"].rowsBetween(*ALL_ROWS)))
             .where(F.col("_blocks") > 1)
-            .drop("_blocks")
+            .select(*self._keys, BLOCK, *within, *carried)
         )
 
-    def _carried_tails(self, hot_rows: DataFrame, tail: str, value: Column, count: int) -> DataFrame:
-        """Per block, the last ``count`` values before it, the nearest first."""
-        backwards = [column.desc() for column in self._order]
-        last_rows = first_per_group(hot_rows, self._partition, backwards, count, "_distance")
-        tails = last_rows.groupBy(*self._partition).agg(
-            F.sort_array(F.collect_list(F.struct("_distance", value.alias("value"))))["value"].alias(tail)
+    def _carried_tails(self, hot_rows: DataFrame, name: str, value: Column, length: int) -> DataFrame:
+        """Per block, the last ``length`` values before it, the nearest first."""
+        backwards = [key.desc_nulls_first() for key in self._order]
+        last_rows = first_per_group(hot_rows, [*self._keys, BLOCK], backwards, length, "_distance")
+        tails = last_rows.groupBy(*self._keys, BLOCK).agg(
+            F.sort_array(F.collect_list(F.struct("_distance", value.alias("value"))))["value"].alias(name)
         )
-        earlier = Window.partitionBy(*self._keys).orderBy(BLOCK).rowsBetween(-count, -1)
-        return tails.withColumn(tail, F.slice(F.flatten(F.reverse(F.collect_list(tail).over(earlier))), 1, count))
-
-
-def _sample_cuts(places: DataFrame, block_rows: int) -> tuple[Column, int]:
-    """Block boundaries as a constant array, so that every scan and every retry agrees on a row's block."""
-    rate = min(1.0, SAMPLES_PER_BLOCK / block_rows)
-    stride = min(block_rows, SAMPLES_PER_BLOCK)
-    sample = places.sample(rate, SAMPLE_SEED).repartition(1).sortWithinPartitions("place")
-    cuts = [text for (text,) in sample.select(F.to_json("place")).collect()[stride::stride]]
-    return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(places.schema["place"].dataType)), max(len(cuts), 1)
-
+        earlier = Window.partitionBy(*self._keys).orderBy(BLOCK).rowsBetween(-length, -1)
+        return tails.withColumn(name, F.slice(F.flatten(F.reverse(F.collect_list(name).over(earlier))), 1, length))
 
-def _join_carry(rows: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
-    renamed = {key: f"_carry_{key}" for key in keys}
-    same_block = [named(key).eqNullSafe(named(other)) for key, other in renamed.items()]
-    return rows.join(carry.withColumnsRenamed(renamed), same_block, "left").drop(*renamed.values())
+    def _join(self, rows: DataFrame, carry: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+        renamed = {key: f"_carry_{key}" for key in (*self._keys, BLOCK, *within)}
+        same_block = [named(key).eqNullSafe(named(other)) for key, other in renamed.items()]
+        return rows.join(carry.withColumnsRenamed(renamed), same_block, "left").drop(*renamed.values())
 
 
 def number_rows(
@@ -196,13 +242,14 @@ def number_rows(
     large, and shifted by the size of those before it.
     """
     if season is None:
-        table = OrderedGroups(rows, [], order)
-        return table.attach(rows, {name: table.row_number()}), rows.count()
-    counted = collect_bounded(rows.groupBy(season).count(), MAX_SEASONS, "seasons")
-    sizes = dict(sorted((year, size) for year, size in counted if year is not None))
-    *starts, undated_start = accumulate(sizes.values(), initial=0)
+        total = rows.count()
+        table = OrderedGroups(rows, [], order, find_hot_keys(rows, [], largest=total))
+        return table.attach(rows, {name: table.row_number()}), total
+    sizes = dict(collect_bounded(rows.groupBy(season).count(), MAX_SEASONS, "seasons"))
+    years = sorted(year for year in sizes if year is not None)
+    *starts, undated_start = accumulate((sizes[year] for year in years), initial=0)
     start = F.lit(undated_start)
-    if sizes:
-        start = F.coalesce(F.map_from_arrays(F.lit(list(sizes)), F.lit(starts))[named(season)], start)
-    seasons = OrderedGroups(rows, [season], order)
-    return seasons.attach(rows, {name: start + seasons.row_number()}), sum(size for _, size in counted)
+    if years:
+        start = F.coalesce(F.map_from_arrays(F.lit(years), F.lit(starts))[named(season)], start)
+    seasons = OrderedGroups(rows, [season], order, find_hot_keys(rows, [season], max(sizes.values(), default=0)))
+    return seasons.attach(rows, {name: start + seasons.row_number()}), sum(sizes.values())

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chequered.functions.columns import nulls_last
 from chequered.operators.conform import coerce_numeric, has_columns
 from chequered.operators.medians import exact_medians
 from chequered.operators.ordered import OrderedGroups
@@ -19,7 +18,7 @@ def race_fields(entries: DataFrame, tie_break: Sequence[str]) -> OrderedGroups |
     """Each race's entries, fastest qualifier first; None if the table names no races or no drivers."""
     if not has_columns(entries, RACE, "driver_number"):
         return None
-    pace = nulls_last("best_qual_sec") if has_columns(entries, "best_qual_sec") else []
+    pace = ["best_qual_sec"] if has_columns(entries, "best_qual_sec") else []
     return OrderedGroups(entries, [RACE], [*pace, *tie_break])
 
 
@@ -36,7 +35,7 @@ def grid_columns(entries: DataFrame, fields: OrderedGroups | None, median_slot:
 
 def qualifying_columns(fields: OrderedGroups) -> dict[str, Column]:
     """The rank of the qualifying time in the race, and that rank as a share of the field."""
-    rank = F.when(F.col(RACE).isNotNull(), fields.rank("best_qual_sec"))
+    rank = F.when(F.col(RACE).isNotNull(), fields.rank())
     return {"best_qual_rank": rank, "qual_rank_norm": F.try_divide(rank, _field_size(fields))}
 
 

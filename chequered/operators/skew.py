@@ -19,10 +19,13 @@ HOT_KEY_ROWS_SETTING = "spark.chequered.hotKeyRows"
 BROADCAST_ROWS_SETTING = "spark.chequered.broadcastRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 DEFAULT_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 # How many sampled rows stand for one block of a hot key.
 SAMPLES_PER_BLOCK = 32
 SAMPLE_SEED = 7
+# Blocks fall into partitions at random, so several small ones even out better than one large one.
+BLOCKS_PER_PARTITION = 2
 
 MAX_SEASONS = 10_000
 
@@ -60,27 +63,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], largest: int | None = None) -> HotKeys:
     """Estimate from a thin sample which keys hold more than ``spark.chequered.hotKeyRows`` rows.
 
     At most one key per shuffle partition is returned, the largest first: any other is no larger than an
-    average partition, so splitting it would gain nothing.
+    average partition, so splitting it would gain nothing. A caller that knows the ``largest`` size a key can
+    have may save the scan.
     """
     spark = rows.sparkSession
     hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    if largest is not None and largest <= hot_rows:
+        return HotKeys(tuple(keys), {}, hot_rows)
     partitions = shuffle_partitions(spark)
     rate = min(1.0, SAMPLES_PER_BLOCK / hot_rows)
-    largest = (
-        rows.select(key_hash(keys).alias("key"))
-        .sample(rate, SAMPLE_SEED)
-        .groupBy("key")
-        .count()
-        .where(F.col("count") > hot_rows * rate)
-        .orderBy(F.desc("count"), "key")
-        .take(partitions)
-    )
-    sizes = {key: math.ceil(seen / rate) for key, seen in largest}
-    return HotKeys(tuple(keys), sizes, max(hot_rows, sum(sizes.values()) // (4 * partitions)))
+    sampled = rows.select(key_hash(keys).alias("key")).sample(rate, SAMPLE_SEED).groupBy("key").count()
+    frequent = sampled.where(F.col("count") > hot_rows * rate).orderBy(F.desc("count"), "key").take(partitions)
+    sizes = {key: math.ceil(seen / rate) for key, seen in frequent}
+    return HotKeys(tuple(keys), sizes, max(hot_rows, sum(sizes.values()) // (BLOCKS_PER_PARTITION * partitions)))
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -99,7 +98,9 @@ def broadcast_if_small(table: DataFrame, row_weight: int = 1) -> DataFrame:
     spark = table.sparkSession
     limit = int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))) // row_weight
     head = table.limit(limit + 1).toArrow()
-    return F.broadcast(spark.createDataFrame(head, table.schema)) if head.num_rows <= limit else table
+    if head.num_rows > limit or head.nbytes > MAX_BROADCAST_BYTES:
+        return table
+    return F.broadcast(spark.createDataFrame(head, table.schema))
 
 
 def spread_join(

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chequered.functions.columns import named, nulls_last
+from chequered.functions.columns import named
 from chequered.operators.conform import has_columns
 from chequered.operators.ordered import number_rows
 
@@ -41,8 +41,8 @@ def number_chronologically(rows: DataFrame, tie_break: Sequence[str] = ("entry_i
     Also returns the number of rows.
     """
     if has_columns(rows, "year", "meeting_key", "driver_number"):
-        return number_rows(rows, nulls_last("meeting_key", "driver_number", *tie_break), "row_no", season="year")
-    return number_rows(rows, nulls_last(*tie_break), "row_no")
+        return number_rows(rows, ["meeting_key", "driver_number", *tie_break], "row_no", season="year")
+    return number_rows(rows, tie_break, "row_no")
 
 
 def split_ordered(

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from chequered.functions import timing
 from chequered.jobs import ingest
 from chequered.operators import feeds, seasons, sessions
-from chequered.plans.tables import landed_archive, landed_feeds, landed_seasons
-from chequered.schemas import ENTRIES
-from chequered.sources.feeds import FeedFolder
-from chequered.sources.season_files import RACE_SEASONS
+from chequered.operators.skew import broadcast_if_small
+from chequered.plans.tables import landed_archive, landed_feeds, landed_seasons, new_feed_folder, stored_feeds
+from chequered.schemas import ARCHIVE_RESULTS, ENTRIES
+from chequered.sources.archive import read_archive_file
+from chequered.sources.season_files import QUALIFYING_SEASONS, RACE_SEASONS
 from chequered.sources.tables import load_table
 from chequered.workspace import map_concurrently, scratch_folder
 
@@ -47,14 +48,74 @@ def scan_sessions(
     session_type: str | None = "Qualifying",
 ) -> DataFrame:
     """Land the session list as JSON, and read back one year's sessions of a given name or type."""
-    landed = FeedFolder(spark, scratch_folder(spark)).land_sessions(load_table(spark, data_dir, "track_sessions"))
+    landed = new_feed_folder(spark).land_sessions(load_table(spark, data_dir, "track_sessions"))
     return landed.sessions([year], session_name, session_type)
 
 
+def scan_session_results(spark: SparkSession, data_dir: str, session_key: int | None = None) -> DataFrame:
+    """Land the results feed as JSON of mixed types, and read back the records of one session or all, as text."""
+    return new_feed_folder(spark).land_results(load_table(spark, data_dir, "session_results")).results(session_key)
+
+
+def scan_starting_grid(spark: SparkSession, data_dir: str, session_key: int | None = None) -> DataFrame:
+    """Land the grid feed as JSON, and read back the starting slots of one session or all."""
+    return new_feed_folder(spark).land_grids(load_table(spark, data_dir, "starting_grids")).grids(session_key)
+
+
+def scan_drivers(spark: SparkSession, data_dir: str, session_key: int | None = None) -> DataFrame:
+    """Land the feed of drivers as JSON, and read back the names and teams of one session or all."""
+    return new_feed_folder(spark).land_drivers(load_table(spark, data_dir, "session_drivers")).drivers(session_key)
+
+
+def scan_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the archive as CSV, and read back every line of its results file in the declared types."""
+    results_csv, _ = landed_archive(spark, data_dir)
+    return read_archive_file(spark, results_csv, ARCHIVE_RESULTS)
+
+
+def scan_season_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the season files, and read back the qualifying lines of the trusted seasons, tagged with their year."""
+    return landed_seasons(spark, data_dir).qualifying_lines(QUALIFYING_SEASONS)
+
+
 def typed_session_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the results feed as JSON of mixed types, and read it back with one proper type per column."""
-    landed = FeedFolder(spark, scratch_folder(spark)).land_results(load_table(spark, data_dir, "session_results"))
-    return feeds.typed_results(landed.results()).drop("fetched_at")
+    """The landed results feed with one proper type per column, and junk as null."""
+    return feeds.typed_results(scan_session_results(spark, data_dir)).drop("fetched_at")
+
+
+def filter_race_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions that count as races, which leaves out sprints."""
+    return sessions.race_sessions(load_table(spark, data_dir, "track_sessions"))
+
+
+def _finishes(stored: feeds.Feeds) -> DataFrame:
+    return feeds.race_results(stored.results, broadcast_if_small(sessions.race_calendar(stored.sessions)))
+
+
+def join_race_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each race result with the season, meeting, circuit and country of its race."""
+    stamps = ["year", "meeting_key", "circuit_short_name", "country_name"]
+    return _finishes(stored_feeds(spark, data_dir)).select(*feeds.RECORD_KEY, "position", *stamps)
+
+
+def join_starting_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each race result beside the slot that the car started from, if the grid feed has it."""
+    stored = stored_feeds(spark, data_dir)
+    return feeds.with_starting_slots(_finishes(stored), stored.grids).select(*feeds.RECORD_KEY, "position", "grid")
+
+
+def join_qualifying(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each race result beside the car's best qualifying time, and the session that the time was taken from."""
+    stored = stored_feeds(spark, data_dir)
+    timed = feeds.with_qualifying_times(_finishes(stored), stored.results)
+    return timed.select(*feeds.RECORD_KEY, "position", "quali_session_key", "best_qual_sec")
+
+
+def join_driver_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each race result with the names and the team listed for its car in that race."""
+    stored = stored_feeds(spark, data_dir)
+    detailed = feeds.with_driver_details(_finishes(stored), stored.drivers)
+    return detailed.select(*feeds.RECORD_KEY, "position", "name_acronym", "team_name", "broadcast_name")
 
 
 def pick_qualifying_session(spark: SparkSession, data_dir: str) -> DataFrame:

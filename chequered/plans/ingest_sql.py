@@ -1,11 +1,24 @@
 """What the ingest queries return, in DuckDB SQL."""
 
-from chequered.plans.sql_parts import best_segment, lap_seconds, number, whole_number
+from chequered.plans.sql_parts import best_segment, each, lap_seconds, number, whole_number
 
 RACES = "SELECT * FROM track_sessions WHERE meeting_key IS NOT NULL AND lower(session_name) = 'race'"
 
 QUALIFYING_OF_2024 = "SELECT * FROM track_sessions WHERE year = 2024 AND session_type = 'Qualifying'"
 
+LANDED_RESULTS = "SELECT * FROM session_results"
+LANDED_GRIDS = "SELECT * FROM starting_grids"
+LANDED_DRIVERS = "SELECT * FROM session_drivers"
+
+_CELL = "nullif({0}, '') AS {0}"
+
+LANDED_ARCHIVE_RESULTS = f"SELECT * REPLACE ({each(_CELL, ['grid', 'laps', 'time_text'])}) FROM archive_results"
+
+LANDED_QUALIFYING_LINES = f"""
+SELECT line_id, year, {each(_CELL, ["track", "car_no", "q1", "q2", "q3"])}
+FROM season_quali_rows WHERE year BETWEEN 2022 AND 2025
+"""
+
 CHOSEN_QUALIFYING = """
 WITH tested AS (
     SELECT *, coalesce(lower(session_type) = 'qualifying', false) AS by_type,
@@ -30,6 +43,27 @@ BEST_SEGMENT_TIMES = f"""
 SELECT session_key, driver_number, duration, {best_segment("duration")} AS best_qual_sec FROM session_results
 """
 
+_FINISH = f"r.session_key, r.driver_number, {number('r.position')} AS position"
+_RACED = f"session_results r JOIN ({RACES}) race ON race.session_key = r.session_key"
+
+STAMPED_RESULTS = f"SELECT {_FINISH}, year, meeting_key, circuit_short_name, country_name FROM {_RACED}"
+
+RESULTS_WITH_SLOTS = f"""
+SELECT {_FINISH}, {number("g.position")} AS grid
+FROM {_RACED} LEFT JOIN starting_grids g ON g.session_key = r.session_key AND g.driver_number = r.driver_number
+"""
+
+RESULTS_WITH_QUALIFYING = f"""
+SELECT {_FINISH}, quali_session_key, {best_segment("q.duration")} AS best_qual_sec
+FROM {_RACED} JOIN ({CHOSEN_QUALIFYING}) USING (year, meeting_key)
+LEFT JOIN session_results q ON q.session_key = quali_session_key AND q.driver_number = r.driver_number
+"""
+
+RESULTS_WITH_NAMES = f"""
+SELECT {_FINISH}, name_acronym, team_name, broadcast_name
+FROM {_RACED} LEFT JOIN session_drivers d ON d.session_key = r.session_key AND d.driver_number = r.driver_number
+"""
+
 
 def feed_entries(results: str, grids: str, drivers: str) -> str:
     """The entries that the given feeds yield."""

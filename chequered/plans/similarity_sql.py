@@ -58,13 +58,13 @@ _BY_SEASON = f"SELECT *, (year = 2025)::INT AS fold, year = 2025 AS tested FROM
 _BY_FOLD = f"SELECT *, true AS tested FROM {_LABELLED} JOIN ({folds(_LABELLED)}) USING (meeting_key)"
 
 
-def _history(folded: str, k: int, alpha: str) -> str:
+def _history(folded: str, alpha: str = "0", neighbors: str = EIGHT_NEIGHBORS) -> str:
     """Each tested row of ``folded`` with its history in the other folds."""
     return f"""
     WITH folded AS MATERIALIZED ({folded}), remaining AS MATERIALIZED (
         SELECT row_id, fold, driver_key, neighbor_key,
                similarity * exp(-{alpha} * greatest(target.year - neighbor.year, 0)) AS weight
-        FROM folded JOIN ({_neighbors(k)}) ON target_key = race_session_key
+        FROM folded JOIN ({neighbors}) ON target_key = race_session_key
         JOIN circuit_profiles target ON target.session_key = target_key
         JOIN circuit_profiles neighbor ON neighbor.session_key = neighbor_key
         WHERE tested AND neighbor.meeting_key IS DISTINCT FROM folded.meeting_key
@@ -85,14 +85,14 @@ def _history(folded: str, k: int, alpha: str) -> str:
     FROM folded LEFT JOIN own USING (row_id) LEFT JOIN fallback USING (fold) WHERE tested"""
 
 
-SIMILAR_HISTORY = f"SELECT * EXCLUDE (fold, final_position) FROM ({_history(_BY_SEASON, 8, '0')})"
-DECAYED_HISTORY = f"SELECT * EXCLUDE (fold, final_position) FROM ({_history(_BY_SEASON, 8, 'ln(2)')})"
-OUT_OF_FOLD_HISTORY = f"SELECT * EXCLUDE (final_position) FROM ({_history(_BY_FOLD, 8, '0')})"
+SIMILAR_HISTORY = f"SELECT * EXCLUDE (fold, final_position) FROM ({_history(_BY_SEASON)})"
+DECAYED_HISTORY = f"SELECT * EXCLUDE (fold, final_position) FROM ({_history(_BY_SEASON, 'ln(2)')})"
+OUT_OF_FOLD_HISTORY = f"SELECT * EXCLUDE (final_position) FROM ({_history(_BY_FOLD)})"
 
-SETTING_SCORES = " UNION ALL ".join(
+SETTING_SCORES = f"WITH nearest AS MATERIALIZED ({_neighbors(16)})" + " UNION ALL ".join(
     f"""
     SELECT {k} AS k, {alpha}::DOUBLE AS alpha, count(*) AS n, count(*) FILTER (hist_count_simk > 0) AS with_history,
            avg(abs(final_position - hist_avg_finish_simk)) AS mae
-    FROM ({_history(_BY_SEASON, k, alpha)})"""
+    FROM ({_history(_BY_SEASON, alpha, f"FROM nearest WHERE place <= {k}")})"""
     for k, alpha in product((5, 8, 16), ("0", "0.5", "1"))
 )

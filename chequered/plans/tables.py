@@ -24,9 +24,14 @@ def stored_feeds(spark: SparkSession, data_dir: str) -> Feeds:
     return Feeds(*load_tables(spark, data_dir, *FEED_TABLES))
 
 
+def new_feed_folder(spark: SparkSession) -> FeedFolder:
+    """An empty landing folder in scratch space."""
+    return FeedFolder(spark, scratch_folder(spark))
+
+
 def landed_feeds(spark: SparkSession, data_dir: str) -> FeedFolder:
     """The four session feeds, landed as JSON in a scratch folder."""
-    return FeedFolder(spark, scratch_folder(spark)).land(stored_feeds(spark, data_dir))
+    return new_feed_folder(spark).land(stored_feeds(spark, data_dir))
 
 
 def landed_seasons(spark: SparkSession, data_dir: str) -> SeasonFiles:
