@@ -1,7 +1,10 @@
-"""Helpers for naming and ordering columns."""
+"""Helpers for naming, ordering and looking up columns."""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,3 +26,14 @@ def nulls_last(*columns: ColumnOrName) -> list[Column]:
 def sort_key(*columns: ColumnOrName) -> Column:
     """One value that compares the way ``columns`` do in turn."""
     return F.struct(*(named(column).alias(f"part{index}") for index, column in enumerate(columns)))
+
+
+def constant_array(values: Iterable, element_type: str) -> Column:
+    """An array literal. Sent as one piece of JSON, it costs a single call to the JVM however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def looked_up(key: ColumnOrName, table: Mapping[int, float]) -> Column:
+    """The number that a small table holds for a whole-number key, or null."""
+    value_type = "bigint" if all(isinstance(value, int) for value in table.values()) else "double"
+    return F.map_from_arrays(constant_array(table, "bigint"), constant_array(table.values(), value_type))[named(key)]

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chequered.functions.columns import ColumnOrName, named
+from chequered.functions.columns import ColumnOrName, constant_array, named
 from chequered.functions.numbers import clip, finite
 
 LAST_POSITION = 20
@@ -25,7 +25,7 @@ def position_points(position: ColumnOrName, points: Sequence[int] = POINTS) -> C
     """Points for a finish truncated toward zero; 0 outside the scoring places and for null."""
     position = named(position)
     scores = (position >= 1) & (position < len(points) + 1)
-    return F.when(scores, F.get(F.lit(list(points)), position.try_cast("int") - 1)).otherwise(0)
+    return F.when(scores, F.get(constant_array(points, "int"), position.try_cast("int") - 1)).otherwise(0)
 
 
 def dnf_flag(time_or_reason: ColumnOrName) -> Column:

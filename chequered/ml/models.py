@@ -12,7 +12,7 @@ from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionMode
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chequered.functions.columns import named
+from chequered.functions.columns import constant_array, named
 from chequered.operators.team_features import flagged_teams
 from chequered.schemas import TEAM_FLAGS
 from chequered.sources import files
@@ -56,7 +56,7 @@ class Inputs:
         flags, offered = F.col(TEAM_FLAGS), flagged_teams(rows)
         if offered is not None and offered != self.teams:
             index_of = {team: index for index, team in enumerate(offered)}
-            indexes = F.lit([index_of.get(team, -1) for team in self.teams])
+            indexes = constant_array((index_of.get(team, -1) for team in self.teams), "int")
             flags = F.transform(indexes, lambda index: F.coalesce(F.get(TEAM_FLAGS, index), F.lit(0)))
         return F.concat(numbers, flags.cast("array<double>"))
 
@@ -91,7 +91,8 @@ class LinearModel(PositionModel):
 
     def estimate(self, rows: DataFrame) -> Column:
         """The prediction for ``rows`` as a plain expression."""
-        terms = F.zip_with(self.inputs.array(rows), F.lit(self.weights), lambda value, weight: value * weight)
+        weights = constant_array(self.weights, "double")
+        terms = F.zip_with(self.inputs.array(rows), weights, lambda value, weight: value * weight)
         return F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)
 
     def predict(self, rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ blocks contribute. Without hot groups the plan is a plain window.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from itertools import accumulate, count
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from chequered.functions.columns import ColumnOrName, named, nulls_last, sort_key
+from chequered.functions.columns import ColumnOrName, looked_up, named, nulls_last, sort_key
 from chequered.operators.skew import (
     MAX_SEASONS,
     SAMPLE_SEED,
@@ -161,8 +162,9 @@ class _Blocks:
 
         stride = min(hot.block_rows, SAMPLES_PER_BLOCK)
         places = self._hot_rows.select(self._place.alias("place"), F.xxhash64(order[0]).alias("leader"))
-        sample = places.sample(stride / hot.block_rows, SAMPLE_SEED).repartition(1).sortWithinPartitions("place")
-        cuts = sample.withColumn("place", F.to_json("place")).collect()[stride::stride]
+        rate = stride / hot.block_rows
+        sample = places.sample(rate, SAMPLE_SEED).orderBy("place").withColumn("place", F.to_json("place"))
+        cuts = sample.take(math.ceil(2 * rate * sum(hot.sizes.values())))[stride::stride]
         listed = ",".join(cut["place"] for cut in cuts)
         self._cuts = F.from_json(F.lit(f"[{listed}]"), ArrayType(places.schema["place"].dataType))
         self._leaders_at_cuts = [cut["leader"] for cut in cuts]
@@ -248,8 +250,6 @@ def number_rows(
     sizes = dict(collect_bounded(rows.groupBy(season).count(), MAX_SEASONS, "seasons"))
     years = sorted(year for year in sizes if year is not None)
     *starts, undated_start = accumulate((sizes[year] for year in years), initial=0)
-    start = F.lit(undated_start)
-    if years:
-        start = F.coalesce(F.map_from_arrays(F.lit(years), F.lit(starts))[named(season)], start)
+    start = F.coalesce(looked_up(season, dict(zip(years, starts))), F.lit(undated_start))
     seasons = OrderedGroups(rows, [season], order, find_hot_keys(rows, [season], max(sizes.values(), default=0)))
     return seasons.attach(rows, {name: start + seasons.row_number()}), sum(sizes.values())

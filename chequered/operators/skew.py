@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from chequered.functions.columns import named
+from chequered.functions.columns import looked_up, named
 
 HOT_KEY_ROWS_SETTING = "spark.chequered.hotKeyRows"
 BROADCAST_ROWS_SETTING = "spark.chequered.broadcastRows"
@@ -52,9 +52,8 @@ class HotKeys:
 
     def blocks_of_row(self) -> Column:
         """The number of blocks that a row's key needs: 1 unless it is hot."""
-        blocks = [math.ceil(size / self.block_rows) for size in self.sizes.values()]
-        by_key = F.map_from_arrays(F.lit(list(self.sizes)).cast("array<bigint>"), F.lit(blocks))
-        return F.when(self.holds_row(), by_key[key_hash(self.keys)]).otherwise(1)
+        blocks = {key: math.ceil(size / self.block_rows) for key, size in self.sizes.items()}
+        return F.when(self.holds_row(), looked_up(key_hash(self.keys), blocks)).otherwise(1)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

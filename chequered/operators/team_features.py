@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chequered.functions.columns import constant_array
 from chequered.functions.numbers import finite
 from chequered.operators.ordered import OrderedGroups
 from chequered.operators.skew import collect_bounded, lookup_join, spread_join
@@ -62,7 +63,7 @@ def add_team_flags(entries: DataFrame, teams: Sequence[str] | None = None) -> Da
     The names travel in the column's metadata, through Parquet too; see :func:`flagged_teams`.
     """
     teams = team_vocabulary(entries) if teams is None else list(teams)
-    place = F.array_position(F.lit(teams).cast("array<string>"), F.col(TEAM)).cast("int")
+    place = F.array_position(constant_array(teams, "string"), F.col(TEAM)).cast("int")
     zero = F.lit(0)
     one_set = F.concat(F.array_repeat(zero, place - 1), F.lit([1]), F.array_repeat(zero, len(teams) - place))
     flags = F.when(place > 0, one_set).otherwise(F.array_repeat(zero, len(teams)))

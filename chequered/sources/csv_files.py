@@ -25,5 +25,5 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> s
 
 
 def write_report(rows: DataFrame, path: str) -> None:
-    """Overwrite a CSV report. Rebalancing makes a short report a single file."""
-    rows.hint("rebalance").write.mode("overwrite").options(**DIALECT).csv(path)
+    """Overwrite a folder that holds a CSV report."""
+    rows.write.mode("overwrite").options(**DIALECT).csv(path)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -56,3 +58,15 @@ def assert_same_table(actual: pa.Table | DataFrame, expected: pa.Table | DataFra
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert got == wanted or all(map(_same_value, got, wanted)), f"{got} instead of {wanted}"
+
+
+def values(rows: DataFrame, column: str, *order: str) -> list:
+    """One column's values, sorted by the ``order`` columns."""
+    return [row[column] for row in (rows.orderBy(*order) if order else rows).collect()]
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
