@@ -19,6 +19,8 @@ from chequered.ml.models import Inputs, LinearModel
 
 # The sums of one part grow with the square of the inputs: 8 MB at this bound.
 MAX_INPUTS = 1024
+# An input whose variance is below this share of its mean square is constant, and gets no weight.
+ROUNDING_NOISE = 1e-13
 
 
 def fit_ridge(
@@ -31,28 +33,21 @@ def fit_ridge(
     """
     if len(inputs.names) > MAX_INPUTS:
         raise ValueError(f"Ridge regression takes at most {MAX_INPUTS} inputs")
-    values = F.concat(inputs.array(rows), F.array(F.col(label).cast("double")))
-    table = rows.where(part.isin(list(set().union(*subsets)))).select(part.alias("part"), values.alias("values"))
-    first = table.first()
-    if first is None:
-        raise ValueError("There are no rows to fit")
-    # Measuring from one of the rows keeps the sums small, and makes a constant input exactly zero.
-    origin = np.array(first["values"], float)
-    sums = _sums_of_products(table, origin)
-    return [_solve([sums[name] for name in subset if name in sums], origin, alpha, inputs) for subset in subsets]
+    values = F.concat(F.array(F.lit(1.0)), inputs.array(rows), F.array(F.col(label).cast("double")))
+    used = rows.where(part.isin(list(set().union(*subsets))))
+    sums = _sums_of_products(used.select(part.alias("part"), values.alias("values")), len(inputs.names) + 2)
+    return [_solve([sums[name] for name in subset if name in sums], alpha, inputs) for subset in subsets]
 
 
-def _sums_of_products(table: DataFrame, origin: np.ndarray) -> dict[int, np.ndarray]:
-    """Per part, the matrix of summed products of 1, the inputs and the label, measured from ``origin``."""
+def _sums_of_products(table: DataFrame, width: int) -> dict[int, np.ndarray]:
+    """Per part, the matrix of summed products of each row's values: 1, the inputs and the label."""
 
     def accumulate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = defaultdict(float)
         for batch in batches:
-            parts = np.asarray(batch["part"])
-            values = np.asarray(batch["values"].flatten()).reshape(len(parts), -1)
-            design = np.column_stack([np.ones(len(parts)), values - origin])
+            parts, values = np.asarray(batch["part"]), np.asarray(batch["values"].flatten()).reshape(-1, width)
             for part in np.unique(parts):
-                block = design[parts == part]
+                block = values[parts == part]
                 sums[int(part)] += block.T @ block
         for part, matrix in sums.items():
             cells = np.arange(matrix.size)
@@ -62,18 +57,18 @@ def _sums_of_products(table: DataFrame, origin: np.ndarray) -> dict[int, np.ndar
     totals = partial.groupBy("part", "cell").agg(F.sum("product").alias("product")).toArrow().to_pandas()
     if not np.isfinite(totals["product"]).all():
         raise ValueError("The training rows hold missing or infinite values; fill them first")
-    side = len(origin) + 1
     by_part = totals.sort_values("cell").groupby("part")["product"]
-    return {part: cells.to_numpy().reshape(side, side) for part, cells in by_part}
+    return {part: cells.to_numpy().reshape(width, width) for part, cells in by_part}
 
 
-def _solve(parts: Sequence[np.ndarray], origin: np.ndarray, alpha: float, inputs: Inputs) -> LinearModel:
+def _solve(parts: Sequence[np.ndarray], alpha: float, inputs: Inputs) -> LinearModel:
     if not parts:
         raise ValueError("There are no rows to fit")
     products = sum(parts)
     count, sums = products[0, 0], products[0, 1:]
     centred = products[1:, 1:] - np.outer(sums, sums) / count
-    system, target = centred[:-1, :-1] + alpha * np.eye(len(sums) - 1), centred[:-1, -1]
-    weights = np.linalg.solve(system, target) if alpha > 0 else np.linalg.lstsq(system, target)[0]
-    means = origin + sums / count
-    return LinearModel("ridge", inputs, weights.tolist(), float(means[-1] - means[:-1] @ weights))
+    varying = np.flatnonzero(centred.diagonal()[:-1] > ROUNDING_NOISE * products.diagonal()[1:-1])
+    system, target = centred[np.ix_(varying, varying)] + alpha * np.eye(len(varying)), centred[varying, -1]
+    weights = np.zeros(len(inputs.names))
+    weights[varying] = np.linalg.solve(system, target) if alpha > 0 else np.linalg.lstsq(system, target)[0]
+    return LinearModel("ridge", inputs, weights.tolist(), float((sums[-1] - sums[:-1] @ weights) / count))

@@ -16,7 +16,7 @@ from chequered.operators.conform import as_number
 from chequered.operators.ordered import OrderedGroups
 from chequered.operators.skew import HotKeys, find_hot_keys
 from chequered.schemas import LABEL
-from chequered.workspace import materialize
+from chequered.workspace import materialize, materialize_columnar
 
 DRIVER = "driver_number"
 CIRCUIT = "circuit_short_name"
@@ -84,7 +84,7 @@ def add_dnf_rate(entries: DataFrame, tie_break: Sequence[str] = ("entry_id",)) -
 
 def add_season_rank(entries: DataFrame, tie_break: Sequence[str], hot_meetings: HotKeys) -> DataFrame:
     """Add ``driver_season_rank``: the rank by ``driver_season_points`` among the meeting's rows."""
-    entries = materialize(entries) if hot_meetings else entries
+    entries = materialize_columnar(entries) if hot_meetings else entries
     meetings = OrderedGroups(entries, MEETING, [-F.col("driver_season_points"), *tie_break], hot_meetings)
     return meetings.attach(entries, {"driver_season_rank": for_known(meetings.rank(), *MEETING)})
 

@@ -22,7 +22,7 @@ from chequered.operators.impute import fill_gaps, fill_with_medians
 from chequered.operators.medians import exact_medians
 from chequered.operators.skew import find_hot_keys
 from chequered.schemas import ENTRIES, LABEL
-from chequered.workspace import materialize, run_concurrently
+from chequered.workspace import materialize_columnar, run_concurrently
 
 # What a feature without a single value is filled with: the middle of the field.
 MIDFIELD = 10.0
@@ -47,7 +47,7 @@ def with_tie_break(entries: DataFrame) -> tuple[DataFrame, tuple[str, ...]]:
     known = [name for name in ENTRIES.names if name in entries.columns]
     others = [name for name, kind in entries.dtypes if name not in known and "map<" not in kind]
     order = sort_key(*nulls_last(*known, *others), F.monotonically_increasing_id())
-    return materialize(entries.withColumn(CONTENT_ORDER, order)), (CONTENT_ORDER,)
+    return materialize_columnar(entries.withColumn(CONTENT_ORDER, order)), (CONTENT_ORDER,)
 
 
 def add_weekend_features(entries: DataFrame, unfilled: Collection[str] = ()) -> DataFrame:
@@ -136,5 +136,5 @@ class _FeatureBuilder:
         rows = self._careers.attach(self._rows, self._career_columns) if self._career_columns else self._rows
         if "driver_season_points" in self._career_columns:
             rows = drivers.add_season_rank(rows, self._tie_break, find_hot_keys(self._source, MEETING))
-        rows = materialize(rows.drop(*self._helpers))
+        rows = materialize_columnar(rows.drop(*self._helpers))
         return rows if self._teams is None else teams.add_team_flags(rows, self._teams)

@@ -7,7 +7,7 @@ all rows. The operators therefore measure their keys first and split the few tha
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -25,8 +25,9 @@ MAX_BROADCAST_BYTES = 64 << 20
 SAMPLES_PER_BLOCK = 32
 SAMPLE_SEED = 7
 # Blocks fall into partitions at random, so several small ones even out better than one large one.
-BLOCKS_PER_PARTITION = 2
+BLOCKS_PER_PARTITION = 4
 
+SALT = "_salt"
 MAX_SEASONS = 10_000
 
 
@@ -50,24 +51,33 @@ class HotKeys:
         """Whether a row belongs to a hot key."""
         return key_hash(self.keys).isin(list(self.sizes))
 
-    def blocks_of_row(self) -> Column:
-        """The number of blocks that a row's key needs: 1 unless it is hot."""
+    def salted(self, rows: DataFrame) -> DataFrame:
+        """Add a salt that deals each hot key's rows over its blocks, and is 0 for other keys.
+
+        It depends on a row's values and input partition, so a retried task sends every row where it went before.
+        """
+        hashable = [named(name) for name, kind in rows.dtypes if "map<" not in kind]
+        return rows.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *hashable), self._blocks()))
+
+    def copied(self, partners: DataFrame) -> DataFrame:
+        """Repeat the other side's rows once for every salt that their key can have."""
+        return partners.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._blocks() - 1)))
+
+    def _blocks(self) -> Column:
         blocks = {key: math.ceil(size / self.block_rows) for key, size in self.sizes.items()}
         return F.when(self.holds_row(), looked_up(key_hash(self.keys), blocks)).otherwise(1)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
-    setting = spark.conf.get("spark.sql.shuffle.partitions")
-    return int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], largest: int | None = None) -> HotKeys:
-    """Estimate from a thin sample which keys hold more than ``spark.chequered.hotKeyRows`` rows.
+    """Find from a thin sample the keys with over ``spark.chequered.hotKeyRows`` rows and half a partition's worth.
 
-    At most one key per shuffle partition is returned, the largest first: any other is no larger than an
-    average partition, so splitting it would gain nothing. A caller that knows the ``largest`` size a key can
-    have may save the scan.
+    There can be at most two such keys for each shuffle partition, whatever the size of the table. A caller
+    that knows the ``largest`` size a key can have may save the scan.
     """
     spark = rows.sparkSession
     hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
@@ -75,10 +85,12 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], largest: int | None = No
         return HotKeys(tuple(keys), {}, hot_rows)
     partitions = shuffle_partitions(spark)
     rate = min(1.0, SAMPLES_PER_BLOCK / hot_rows)
-    sampled = rows.select(key_hash(keys).alias("key")).sample(rate, SAMPLE_SEED).groupBy("key").count()
-    frequent = sampled.where(F.col("count") > hot_rows * rate).orderBy(F.desc("count"), "key").take(partitions)
+    sampled = rows.select(key_hash(keys).alias("key")).sample(rate, SAMPLE_SEED).rollup("key").count()
+    frequent = sampled.where(F.col("count") > hot_rows * rate).orderBy(F.desc("count")).take(2 * partitions + 1)
     sizes = {key: math.ceil(seen / rate) for key, seen in frequent}
-    return HotKeys(tuple(keys), sizes, max(hot_rows, sum(sizes.values()) // (BLOCKS_PER_PARTITION * partitions)))
+    partition_rows = sizes.pop(None, 0) // partitions
+    hot = {key: size for key, size in sizes.items() if 2 * size > partition_rows}
+    return HotKeys(tuple(keys), hot, max(hot_rows, partition_rows // BLOCKS_PER_PARTITION))
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -108,18 +120,13 @@ def spread_join(
     """Join ``rows`` to ``other``, salting the hot keys of ``rows`` and copying only their partners.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which a
-    join to an aggregate does not. The salt depends on a row's values and input partition, so a retried
-    task sends every row where it went before. ``how`` may be inner, left, semi or anti.
+    join to an aggregate does not. ``how`` may be inner, left, semi or anti.
     """
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(other, list(keys), how)
     other = other.withColumns({key: named(key).cast(rows.schema[key].dataType) for key in keys})
-    hashable = [named(name) for name, kind in rows.dtypes if "map<" not in kind]
-    blocks = hot.blocks_of_row()
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), blocks))
-    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return hot.salted(rows).join(hot.copied(other), [*keys, SALT], how).drop(SALT)
 
 
 def lookup_join(
@@ -128,3 +135,13 @@ def lookup_join(
     """Join a table that is usually tiny: broadcast once its size is checked, salted otherwise."""
     small = broadcast_if_small(lookup, row_weight)
     return spread_join(rows, lookup, keys, how) if small is lookup else rows.join(small, list(keys), how)
+
+
+def restriction_to(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A transformation that keeps the rows which agree with some row of ``keys`` on all its columns.
+
+    The range of the first column reaches the scan, so a small batch skips most row groups of a large table.
+    """
+    distinct, leading = broadcast_if_small(keys.distinct()), F.col(keys.columns[0])
+    lowest, highest = distinct.agg(F.min(leading), F.max(leading)).first()
+    return lambda rows: rows.where(leading.between(lowest, highest)).join(distinct, keys.columns, "left_semi")

@@ -61,7 +61,7 @@ def split_for_training(
 ) -> DataFrame:
     """Split by year, or in time order if that would leave a side empty."""
     by_year = split_by_year(rows, year_column, test_year)
-    if tuple(by_year.agg(F.max(SIDE), F.min(SIDE)).first()) == (TRAIN, TEST):
+    if all(by_year.agg(*(F.count_if(F.col(SIDE) == side) for side in (TRAIN, TEST))).first()):
         return by_year
     log.warning("Holding out %d leaves a side empty, so the ordered split is used", test_year)
     return split_ordered(rows, tie_break).drop("row_no")

@@ -103,19 +103,21 @@ SELECT row_number() OVER (ORDER BY year, first_line_id) AS meeting_key, 100 * me
 FROM (SELECT year, track, min(line_id) AS first_line_id FROM ({TYPED_RACE_LINES}) GROUP BY year, track)
 """
 
-SEASON_ENTRIES = f"""
+SEASON_ENTRIES_WITH_LINES = f"""
 SELECT r.year, m.meeting_key, m.session_key_race, r.driver_number, r.position, r.grid, r.dnf, 0 AS dns, 0 AS dsq,
        r.number_of_laps, NULL::DOUBLE AS duration, r.time_retired AS gap_to_leader, q.best_qual_sec,
        r.team AS team_name, NULL::VARCHAR AS name_acronym, NULL::VARCHAR AS broadcast_name,
-       r.track AS circuit_short_name, '' AS country_name
+       r.track AS circuit_short_name, '' AS country_name, r.line_id AS race_line_id, q.line_id AS quali_line_id
 FROM ({TYPED_RACE_LINES}) r
 JOIN ({MEETING_KEYS}) m ON m.year = r.year AND m.track IS NOT DISTINCT FROM r.track
-LEFT JOIN (SELECT year, track, {whole_number("car_no")} AS driver_number, best_qual_sec
+LEFT JOIN (SELECT line_id, year, track, {whole_number("car_no")} AS driver_number, best_qual_sec
            FROM season_quali_rows JOIN ({QUALIFYING_TIMES}) USING (line_id) WHERE year BETWEEN 2022 AND 2025) q
        ON q.year = r.year AND q.track = r.track AND q.driver_number = r.driver_number
 WHERE r.position BETWEEN 1 AND 20
 """
 
+SEASON_ENTRIES = f"SELECT * EXCLUDE (race_line_id, quali_line_id) FROM ({SEASON_ENTRIES_WITH_LINES})"
+
 JOINED_ARCHIVE = """
 SELECT result_id, r.race_id, driver_id, nullif(grid, '') AS grid, position_order, nullif(laps, '') AS laps,
        nullif(r.time_text, '') AS time_text_x, year, round_no, nullif(race_name, '') AS race_name,

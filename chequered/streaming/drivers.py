@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chequered.operators.driver_features import DRIVER
 from chequered.operators.driver_state import CAREER_STATE, career_state
-from chequered.operators.skew import broadcast_if_small
 from chequered.sources import files
 from chequered.sources.keyed_table import KeyedTable
 from chequered.streaming.runtime import start_updates
@@ -27,7 +26,7 @@ def keep_careers(entries: DataFrame, output_dir: str, every: str | None = None)
     careers = live_careers(entries.sparkSession, output_dir)
 
     def apply(batch: DataFrame, number: int) -> None:
-        earlier = careers.read(as_of=number - 1, matching=broadcast_if_small(batch.select(DRIVER).distinct()))
+        earlier = careers.read(as_of=number - 1, matching=batch.select(DRIVER))
         careers.upsert(career_state(batch, earlier), number)
 
     return start_updates(entries, apply, output_dir, every)

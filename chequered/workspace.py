@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chequered.sources import files
+from chequered.sources.tables import write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
@@ -33,7 +34,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="chequered-")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="chequered-"))
+        return context.getCheckpointDir()
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -50,6 +52,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_columnar(rows: DataFrame) -> DataFrame:
+    """As :func:`materialize`, but in Parquet, for a wide table of which each later scan needs only a part."""
+    return write_parquet(rows, files.join(scratch_folder(rows.sparkSession), "table"))
+
+
 def small_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of a few local records. Passing them as Arrow spares every later scan a Python worker."""
     columns = StructType.fromDDL(schema)

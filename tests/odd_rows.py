@@ -44,6 +44,10 @@ def _odd_value(kind: pa.DataType, chance: random.Random) -> object:
     return chance.choice(ODD_LISTS) if pa.types.is_list(kind) else None
 
 
+def _damaged(row: dict, fields: list[pa.Field], chance: random.Random) -> dict:
+    return row | {field.name: _odd_value(field.type, chance) for field in chance.sample(fields, 2)}
+
+
 def write_tables_with_odd_rows(source: Path, target: Path, seed: int = 1) -> str:
     """Copy each table, adding damaged repeats of its rows and many copies of one row, in shuffled order."""
     chance = random.Random(seed)
@@ -51,10 +55,7 @@ def write_tables_with_odd_rows(source: Path, target: Path, seed: int = 1) -> str
         original = pq.read_table(source / f"{name}.parquet")
         rows = original.to_pylist()
         optional = [field for field in original.schema if field.name not in required]
-        added = [
-            {**chance.choice(rows), **{field.name: _odd_value(field.type, chance) for field in chance.sample(optional, 2)}}
-            for _ in range(len(rows) // 2)
-        ]
+        added = [_damaged(chance.choice(rows), optional, chance) for _ in range(len(rows) // 2)]
         added += [rows[len(rows) // 2]] * (3 if name in FEEDS else len(rows) // 2)
         if name not in FEEDS:
             first_free = max(row[required[0]] for row in rows) + 1

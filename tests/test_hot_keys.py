@@ -41,10 +41,11 @@ def test_ordered_groups_equal_plain_windows(rows):
         "balance": groups.balance(F.lit(1)),
     }
     group, time = Window.partitionBy("key"), F.asc_nulls_last("time")
+    at_place = Window.partitionBy("key", "place")
     earlier = (Window.unboundedPreceding, -1)
     expected = {
         "sum": F.coalesce(F.sum("value").over(group.orderBy(time, "id").rowsBetween(*earlier)), F.lit(0)),
-        "mean_at_place": F.avg("value").over(Window.partitionBy("key", "place").orderBy(time, "id").rowsBetween(*earlier)),
+        "mean_at_place": F.avg("value").over(at_place.orderBy(time, "id").rowsBetween(*earlier)),
         "number": F.row_number().over(group.orderBy(time, "id")).cast("long"),
         "previous": F.array(*(F.lag("value", back).over(group.orderBy(time, "id")) for back in range(1, 6))),
         "total": F.coalesce(F.sum("value").over(group), F.lit(0)),

@@ -60,7 +60,7 @@ def test_approximate_spearman_copes_with_heavy_ties_and_outliers(table):
     }
     records = [(name, *pair) for name, columns in groups.items() for pair in zip(*columns)]
     rows = table("name string, truth double, estimate double", *records)
-    estimates = {name: value for name, _, value in metrics.approximate_spearman(rows, "truth", "estimate", ["name"]).collect()}
+    estimates = dict(metrics.approximate_spearman(rows, "truth", "estimate", ["name"]).drop("n").collect())
     exact = {name: pd.Series(left).rank().corr(pd.Series(right).rank()) for name, (left, right) in groups.items()}
     assert estimates == pytest.approx(exact, abs=0.01)
 

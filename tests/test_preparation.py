@@ -14,7 +14,7 @@ from tests.comparison import assert_same_table, plan_of, run_sql, values
 
 
 def test_known_features_come_in_order_and_team_text_is_not_one(table):
-    rows = table("team_name string, team_Teal boolean, driver_form3 double, team_strength double, grid int, pos_num int")
+    rows = table("team_name string, team_Teal boolean, driver_form3 int, team_strength int, grid int, pos_num int")
     assert selection.select_features(rows) == ["grid", "team_strength", "driver_form3", "team_Teal"]
 
 

@@ -19,13 +19,20 @@ from chequered.ml.models import load_model
 from chequered.operators.splits import sides
 from chequered.operators.team_features import add_team_flags
 from chequered.operators.training_table import build_training_table
-from chequered.plans import features_sql, live, regression, sql_parts
+from chequered.plans import features_sql, live, regression, regression_sql, sql_parts
 from chequered.schemas import FEATURES
 from chequered.sources.tables import load_table, table_path, write_parquet
 from tests.comparison import assert_same_table, run_sql, values
 
 FEW_TREES = {"n_estimators": 5}
 
+# Each run's test side, and the most that its error may be as a share of the grid baseline's.
+WHOLE_RUNS = {
+    regression.train_and_evaluate: (regression_sql.STORED_TEST_SIDE, 0.85),
+    regression.seasons_to_model: (regression_sql.SEASON_FILES_TEST_SIDE, 0.95),
+    regression.sessions_to_model: (regression_sql.FEED_TEST_SIDE, 0.95),
+}
+
 
 @pytest.fixture(scope="module")
 def featurised(dirty_dir):
@@ -184,12 +191,11 @@ def test_cross_validation_takes_tree_kinds_and_needs_meetings(small_table, caplo
 
 
 @pytest.mark.parametrize("params", [FEW_TREES, pytest.param({}, marks=pytest.mark.full_size)])
-@pytest.mark.parametrize(
-    ("query", "limit"),
-    [(regression.train_and_evaluate, 0.85), (regression.seasons_to_model, 0.95), (regression.sessions_to_model, 0.95)],
-)
-def test_training_runs_beat_the_grid_and_report_their_own_error(spark, small_dir, tmp_path, query, limit, params):
+@pytest.mark.parametrize("query", WHOLE_RUNS)
+def test_training_runs_beat_the_grid_and_report_their_own_error(spark, small_dir, tmp_path, query, params):
+    test_side, limit = WHOLE_RUNS[query]
     predictions = query(spark, small_dir, str(tmp_path), **params)
+    assert_same_table(predictions.drop("prediction"), run_sql(test_side, small_dir))
     assert error_ratio(predictions) <= limit
     report = dict(spark.read.csv(str(tmp_path / "metrics"), header=True).collect())
     assert list(report) == ["MAE", "RMSE", "Spearman", "Within1", "Within3"]
@@ -199,7 +205,9 @@ def test_training_runs_beat_the_grid_and_report_their_own_error(spark, small_dir
 
 @pytest.mark.parametrize("params", [FEW_TREES, pytest.param({}, marks=pytest.mark.full_size)])
 def test_training_on_the_archive_uses_the_grid_alone(spark, small_dir, tmp_path, params):
-    rows = regression.train_from_archive(spark, small_dir, str(tmp_path), **params).toPandas()
+    predictions = regression.train_from_archive(spark, small_dir, str(tmp_path), **params)
+    assert_same_table(predictions.drop("prediction"), run_sql(regression_sql.ARCHIVE_TEST_SIDE, small_dir))
+    rows = predictions.toPandas()
     assert (rows.prediction - rows.pos_num).abs().mean() <= 0.7 * (rows.pos_num - rows.pos_num.mean()).abs().mean()
     assert load_model(spark, str(tmp_path / "model")).inputs.names == ["grid_fill", "grid", "grid_norm"]
 

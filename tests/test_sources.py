@@ -79,8 +79,10 @@ def season_files(spark, tmp_path):
     """Files without line numbers, with differing headers and line endings, one season in two parts."""
     write(tmp_path / "race_2021.csv", "No,Track,Position,Team,Laps,Time/Retired\r\n4,Quarry,1,Teal,50,1:30:00.0\r\n")
     header = "Track,Position,No,Team,Starting Grid,Laps,Time/Retired,Points\n"
-    write(tmp_path / "race_2022a.csv", header + 'Quarry,NC,5,Teal,1,3,Engine,0\nHarbour,2,4,"Teal, Ltd",PL,50,+1.5,18\n')
-    write(tmp_path / "race_2022b.csv", header + 'Forest,3,4,Teal,2,49,"spun,\nstalled",15\nQuarry,4,4,Teal,7,50,+9,12\n')
+    first = 'Quarry,NC,5,Teal,1,3,Engine,0\nHarbour,2,4,"Teal, Ltd",PL,50,+1.5,18\n'
+    second = 'Forest,3,4,Teal,2,49,"spun,\nstalled",15\nQuarry,4,4,Teal,7,50,+9,12\n'
+    write(tmp_path / "race_2022a.csv", header + first)
+    write(tmp_path / "race_2022b part.csv", header + second)
     write(tmp_path / "quali_2021.csv", "Track,No,Q1\nQuarry,4,1:00.0\n")
     write(tmp_path / "quali_2022.csv", "Track,No,Q2,Q1\nHarbour,4.0,1:11.5,1:10.0\nFOREST,4,60,60\n")
     return SeasonFiles(spark, str(tmp_path / "race_{year}*.csv"), str(tmp_path / "quali_{year}.csv"))

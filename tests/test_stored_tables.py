@@ -3,7 +3,6 @@
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from chequered import workspace
 from chequered.jobs import maintenance
@@ -39,7 +38,7 @@ def test_upserts_replace_all_rows_of_a_key_across_snapshots(notes, table):
 def test_a_failed_upsert_is_invisible_and_can_be_repeated(notes, spark, table):
     before = notes.read().toArrow()
     with pytest.raises((Py4JJavaError, PySparkException), match="lost"):
-        notes.upsert(spark.range(4).select(F.col("id").alias("key"), F.expr("if(id = 3, raise_error('lost'), 'x') note")))
+        notes.upsert(spark.range(4).selectExpr("id AS key", "if(id = 3, raise_error('lost'), 'x') AS note"))
     assert_same_table(notes.read(), before)
     notes.upsert(table(NOTES, (2, "new")))
     assert notes.read().where("key = 2").collect() == [(2, "new")]

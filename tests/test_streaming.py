@@ -7,7 +7,8 @@ import pytest
 from chequered import schemas
 from chequered.operators.conform import conform
 from chequered.operators.driver_state import next_race_outlook
-from chequered.operators.feeds import Feeds
+from chequered.operators.feeds import RECORD_KEY, Feeds
+from chequered.operators.skew import find_hot_keys
 from chequered.streaming import drivers, results
 from chequered.streaming.runtime import read_file_stream
 
@@ -41,8 +42,8 @@ def crash_before_last_commit(output):
 
 @pytest.fixture
 def sessions(table):
-    listed = [(QUALIFYING, 1, 2025, "Qualifying"), (RACE, 1, 2025, "Race")]
-    return conform(table("session_key long, meeting_key long, year int, session_name string", *listed), schemas.SESSIONS)
+    schema = "session_key long, meeting_key long, year int, session_name string"
+    return conform(table(schema, (QUALIFYING, 1, 2025, "Qualifying"), (RACE, 1, 2025, "Race")), schemas.SESSIONS)
 
 
 @pytest.fixture
@@ -67,7 +68,8 @@ def test_points_are_taken_back_and_a_replayed_batch_scores_nothing(spark, table,
 
 def test_a_qualifying_time_that_lands_after_the_race_completes_the_entry(spark, table, sessions, inbox, tmp_path):
     slots = table(RECORDS, (RACE, 4, "9", None, at(1)), (RACE, 4, "3", None, at(2)))
-    feeds = Feeds(sessions, inbox.stream, conform(slots, schemas.STARTING_GRIDS), conform(slots, schemas.SESSION_DRIVERS))
+    grids, names = conform(slots, schemas.STARTING_GRIDS), conform(slots, schemas.SESSION_DRIVERS)
+    feeds = Feeds(sessions, inbox.stream, grids, names)
 
     def entries():
         results.keep_entries(feeds, str(tmp_path / "out")).awaitTermination()
@@ -105,3 +107,15 @@ def test_pairs_form_within_72_hours_whichever_side_comes_first(spark, table, inb
         results.pair_with_grid(inbox.stream, grids.stream, output, lateness=lateness).awaitTermination()
     pairs = results.grid_result_pairs(spark, output).select("driver_number", "places_gained")
     assert sorted(pairs.collect()) == [(4, 4), (5, 4)]
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_each_result_of_a_salted_key_pairs_exactly_once(spark, table, inbox, tmp_path):
+    grids, output = Inbox(spark, tmp_path / "grids", schemas.STARTING_GRIDS), str(tmp_path / "out")
+    repeated = table(RECORDS, *((RACE, 4, "2", None, at(hour)) for hour in range(40)))
+    inbox.deliver(repeated)
+    grids.deliver(table(RECORDS, (RACE, 4, "6", None, at(0))))
+    hot = find_hot_keys(repeated, RECORD_KEY)
+    results.pair_with_grid(inbox.stream, grids.stream, output, hot=hot).awaitTermination()
+    assert hot
+    assert results.grid_result_pairs(spark, output).count() == 40
