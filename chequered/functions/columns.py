@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL spells it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(column: ColumnOrName) -> Column:
     """The column itself, or the top-level column of that name, even if the name holds dots."""
-    if isinstance(column, str):
-        return F.col("`" + column.replace("`", "``") + "`")
-    return column
+    return F.col(quoted(column)) if isinstance(column, str) else column
 
 
 def nulls_last(*columns: ColumnOrName) -> list[Column]:

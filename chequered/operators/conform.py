@@ -6,10 +6,9 @@ from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructType
 
-from chequered.functions.columns import named
+from chequered.functions.columns import quoted
 from chequered.functions.numbers import finite, parse_number
 from chequered.schemas import KEY_COLUMNS
 
@@ -49,11 +48,9 @@ def without_non_finite(rows: DataFrame) -> DataFrame:
 def conform(rows: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """Select the schema's columns by name and in its types, absent ones as null, followed by ``keep``."""
     present = set(rows.columns)
-    columns = [
-        (named(field.name) if field.name in present else F.lit(None)).cast(field.dataType).alias(field.name)
-        for field in schema
-    ]
-    return rows.select(*columns, *keep)
+    sources = {name: quoted(name) if name in present else "NULL" for name in schema.names}
+    casts = [f"{sources[field.name]}::{field.dataType.simpleString()} AS {quoted(field.name)}" for field in schema]
+    return rows.selectExpr(*casts, *map(quoted, keep))
 
 
 def stack_tables(spark: SparkSession, tables: Iterable[DataFrame], schema: StructType) -> DataFrame:

@@ -6,14 +6,14 @@ average the middle two. Nulls and non-finite numbers are ignored throughout.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chequered.functions.columns import named
+from chequered.functions.columns import constant_array, named
 from chequered.functions.numbers import finite, is_finite
 from chequered.operators.ordered import OrderedGroups
 from chequered.workspace import materialize
@@ -54,7 +54,7 @@ def exact_medians(rows: DataFrame, columns: Sequence[str] | Mapping[object, Colu
 
 def _histograms(rows: DataFrame, values: Sequence[Column], ranges: Sequence[_Range]) -> pd.DataFrame:
     """Size, least and greatest value of each cell, over each column's range or, without ranges, all of it."""
-    stacked = rows.select(F.posexplode(F.array(*(value.cast("double") for value in values))).alias("index", "value"))
+    stacked = rows.select(_indexed_values(values).alias("index", "value"))
     value = F.col("value")
     if ranges:
         low = F.get(F.lit([bounds.low for bounds in ranges]), "index")
@@ -88,8 +88,13 @@ def stack_columns(
     rows: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str = "column_name", value: str = "value"
 ) -> DataFrame:
     """One row per input row and numeric column, holding the column's name and its finite value or null."""
-    numbers = [named(column).cast("double").alias(column) for column in columns]
-    return rows.unpivot([named(column) for column in keep], numbers, name, value).withColumn(value, finite(value))
+    stacked = rows.select(*map(named, keep), _indexed_values(map(named, columns)).alias("_index", "_value"))
+    column_name = F.get(constant_array(columns, "string"), "_index")
+    return stacked.select(*map(named, keep), column_name.alias(name), finite("_value").alias(value))
+
+
+def _indexed_values(values: Iterable[Column]) -> Column:
+    return F.posexplode(F.array(*(value.cast("double") for value in values)).cast("array<double>"))
 
 
 def grouped_distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -7,9 +7,17 @@ from pyspark.sql import functions as F
 
 from chequered.functions import timing
 from chequered.jobs import ingest
-from chequered.operators import feeds, seasons, sessions
+from chequered.operators import archive, feeds, seasons, sessions
 from chequered.operators.skew import broadcast_if_small
-from chequered.plans.tables import landed_archive, landed_feeds, landed_seasons, new_feed_folder, stored_feeds
+from chequered.plans.tables import (
+    ARCHIVE_TABLES,
+    landed_archive,
+    landed_feeds,
+    landed_seasons,
+    load_tables,
+    new_feed_folder,
+    stored_feeds,
+)
 from chequered.schemas import ARCHIVE_RESULTS, ENTRIES
 from chequered.sources.archive import read_archive_file
 from chequered.sources.season_files import QUALIFYING_SEASONS, RACE_SEASONS
@@ -36,8 +44,8 @@ def entries_from_archive(spark: SparkSession, data_dir: str, output_dir: str | N
 def union_entry_sources(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land all three sources, and store their entries as one table."""
     landers = (landed_feeds, landed_seasons, landed_archive)
-    feed_folder, season_files, archive = map_concurrently(spark, lambda land: land(spark, data_dir), landers)
-    return ingest.ingest_all_sources(feed_folder, season_files, *archive, output_dir or scratch_folder(spark))
+    feed_folder, season_files, csv_pair = map_concurrently(spark, lambda land: land(spark, data_dir), landers)
+    return ingest.ingest_all_sources(feed_folder, season_files, *csv_pair, output_dir or scratch_folder(spark))
 
 
 def scan_sessions(
@@ -118,6 +126,16 @@ def join_driver_info(spark: SparkSession, data_dir: str) -> DataFrame:
     return detailed.select(*feeds.RECORD_KEY, "position", "name_acronym", "team_name", "broadcast_name")
 
 
+def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's labelled results in the entries layout, with the columns that it lacks as typed nulls."""
+    return archive.archive_entries(archive.join_archive(*load_tables(spark, data_dir, *ARCHIVE_TABLES)))
+
+
+def sink_parquet(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the entries with one folder per year, so that a reader of one season skips the others."""
+    return ingest.store_entries(load_table(spark, data_dir, "race_entries"), output_dir or scratch_folder(spark))
+
+
 def pick_qualifying_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session whose results serve as each race weekend's qualifying."""
     return sessions.qualifying_sessions(load_table(spark, data_dir, "track_sessions"))

@@ -126,12 +126,20 @@ FROM archive_results r LEFT JOIN archive_races race ON race.race_id = r.race_id
 WHERE isfinite(position_order)
 """
 
+ARCHIVE_ENTRIES = f"""
+SELECT * EXCLUDE (entry_id) FROM race_entries WHERE false
+UNION ALL BY NAME
+SELECT year, race_id AS meeting_key, race_id AS session_key_race, driver_id AS driver_number,
+       position_order AS position, {number("grid")} AS grid, {number("laps")} AS number_of_laps
+FROM ({JOINED_ARCHIVE})
+"""
+
+STORED_ENTRIES = "SELECT * FROM race_entries"
+
 ENTRIES_OF_ALL_SOURCES = f"""
 SELECT 'sessions' AS source, * FROM ({FEED_ENTRIES})
 UNION ALL BY NAME
 SELECT 'seasons' AS source, * FROM ({SEASON_ENTRIES})
 UNION ALL BY NAME
-SELECT 'archive' AS source, year, race_id AS meeting_key, race_id AS session_key_race, driver_id AS driver_number,
-       position_order AS position, {number("grid")} AS grid, {number("laps")} AS number_of_laps
-FROM ({JOINED_ARCHIVE})
+SELECT 'archive' AS source, * FROM ({ARCHIVE_ENTRIES})
 """

@@ -10,7 +10,7 @@ from chequered.operators import folds, impute, selection, splits, weekends
 from chequered.operators.archive import FINISH, join_archive
 from chequered.operators.medians import stack_columns
 from chequered.operators.training_table import build_training_table
-from chequered.plans.tables import load_tables
+from chequered.plans.tables import ARCHIVE_TABLES, load_tables
 from chequered.schemas import ENTRY_MEASURES, LABEL
 from chequered.sources.tables import load_table
 from chequered.workspace import scratch_folder
@@ -43,6 +43,12 @@ def filter_trainable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("entry_id", "position", *selection.KEY_PREDICTORS)
 
 
+def split_by_year(spark: SparkSession, data_dir: str, test_year: int = splits.TEST_YEAR) -> DataFrame:
+    """Every entry up to the test season with its side; later seasons are on neither."""
+    split = splits.split_by_year(load_table(spark, data_dir, "race_entries"), test_year=test_year)
+    return split.select("entry_id", "year", splits.SIDE)
+
+
 def split_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry's place in time order, with the first 80% marked for training."""
     return splits.split_ordered(load_table(spark, data_dir, "race_entries")).select("entry_id", "row_no", splits.SIDE)
@@ -55,7 +61,7 @@ def group_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive as a complete numeric matrix, one row per labelled result and usable feature."""
-    archive = join_archive(*load_tables(spark, data_dir, "archive_results", "archive_races"))
+    archive = join_archive(*load_tables(spark, data_dir, *ARCHIVE_TABLES))
     matrix, features = impute.clean_matrix(archive, ARCHIVE_CANDIDATES, FINISH)
     cells = stack_columns(matrix, ["result_id", FINISH], features, "feature", "feature_value")
     return cells.select("result_id", "feature", "feature_value", F.col(FINISH).alias("label"))

@@ -40,6 +40,10 @@ SELECT entry_id, position, grid, best_qual_sec FROM ({FINITE_ENTRIES})
 WHERE position BETWEEN 1 AND 20 AND coalesce(grid, best_qual_sec) IS NOT NULL
 """
 
+SEASON_SPLIT = """
+SELECT entry_id, year, CASE WHEN year = 2025 THEN 'test' ELSE 'train' END AS side FROM race_entries WHERE year <= 2025
+"""
+
 ORDERED_SPLIT = f"SELECT entry_id, {_ROW_NO} AS row_no, {_ORDERED_SIDE} AS side FROM race_entries"
 
 MEETING_FOLDS = folds("race_entries")

@@ -6,6 +6,7 @@ import math
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chequered.operators import circuits, similar_history
 from chequered.operators.folds import FOLD, with_folds
@@ -54,6 +55,13 @@ def similar_race_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return circuits.race_families(_profiles(spark, data_dir))
 
 
+def recency_weight(spark: SparkSession, data_dir: str, alpha: float = HALVING_PER_YEAR) -> DataFrame:
+    """How old each race's neighbours are, and how much each therefore counts in its similarity history."""
+    weight = similar_history.recency_weight(F.col("similarity"), F.col("age"), alpha).alias("weight")
+    neighbors = similar_history.dated_neighbors(_profiles(spark, data_dir))
+    return neighbors.select("target_key", "neighbor_key", "similarity", "age", weight)
+
+
 def similarity_history(spark: SparkSession, data_dir: str, alpha: float = 0.0) -> DataFrame:
     """Each test-season row with its driver's weighted average finish at similar races of earlier seasons."""
     train, test = sides(split_by_year(_finishes(spark, data_dir)))

@@ -41,6 +41,14 @@ def _neighbors(k: int) -> str:
 
 EIGHT_NEIGHBORS = _neighbors(8)
 
+DECAYED_NEIGHBORS = f"""
+SELECT target_key, neighbor_key, similarity, greatest(target.year - neighbor.year, 0) AS age,
+       similarity / pow(2, age) AS weight
+FROM ({EIGHT_NEIGHBORS})
+JOIN circuit_profiles target ON target.session_key = target_key
+JOIN circuit_profiles neighbor ON neighbor.session_key = neighbor_key
+"""
+
 RACE_FAMILIES = f"""
 WITH RECURSIVE close AS MATERIALIZED (
     SELECT target_key, neighbor_key FROM ({EIGHT_NEIGHBORS}) WHERE round(similarity, 9) >= 0.85

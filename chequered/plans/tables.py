@@ -12,6 +12,7 @@ from chequered.sources.tables import load_table
 from chequered.workspace import map_concurrently, scratch_folder
 
 FEED_TABLES = ("track_sessions", "session_results", "starting_grids", "session_drivers")
+ARCHIVE_TABLES = ("archive_results", "archive_races")
 
 
 def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -42,4 +43,4 @@ def landed_seasons(spark: SparkSession, data_dir: str) -> SeasonFiles:
 
 def landed_archive(spark: SparkSession, data_dir: str) -> list[str]:
     """The paths of the archive's results and races, landed as CSV in a scratch folder."""
-    return land_archive(*load_tables(spark, data_dir, "archive_results", "archive_races"), scratch_folder(spark))
+    return land_archive(*load_tables(spark, data_dir, *ARCHIVE_TABLES), scratch_folder(spark))

@@ -39,6 +39,8 @@ STATED_IN_SQL = {
     ingest.join_qualifying: ingest_sql.RESULTS_WITH_QUALIFYING,
     ingest.join_driver_info: ingest_sql.RESULTS_WITH_NAMES,
     ingest.typed_session_results: ingest_sql.TYPED_RESULTS,
+    ingest.conform_schema: ingest_sql.ARCHIVE_ENTRIES,
+    ingest.sink_parquet: ingest_sql.STORED_ENTRIES,
     ingest.pick_qualifying_session: ingest_sql.CHOSEN_QUALIFYING,
     ingest.best_segment_time: ingest_sql.BEST_SEGMENT_TIMES,
     ingest.season_qualifying_times: ingest_sql.QUALIFYING_TIMES,
@@ -69,6 +71,7 @@ STATED_IN_SQL = {
     preparation.impute_median: preparation_sql.MEDIAN_FILLED_ENTRIES,
     preparation.impute_from_train: preparation_sql.WEEKENDS_FILLED_FROM_TRAIN,
     preparation.filter_trainable_rows: preparation_sql.TRAINABLE_ROWS,
+    preparation.split_by_year: preparation_sql.SEASON_SPLIT,
     preparation.split_ordered: preparation_sql.ORDERED_SPLIT,
     preparation.group_folds: preparation_sql.MEETING_FOLDS,
     preparation.clean_training_matrix: preparation_sql.ARCHIVE_MATRIX,
@@ -83,6 +86,7 @@ STATED_IN_SQL = {
     similarity.cosine_pairs: similarity_sql.NEARLY_ALIKE_PAIRS,
     similarity.top_k_similar: similarity_sql.EIGHT_NEIGHBORS,
     similarity.similar_race_groups: similarity_sql.RACE_FAMILIES,
+    similarity.recency_weight: similarity_sql.DECAYED_NEIGHBORS,
     similarity.similarity_history: similarity_sql.SIMILAR_HISTORY,
     similarity.similarity_history_recency: similarity_sql.DECAYED_HISTORY,
     similarity.similarity_history_by_fold: similarity_sql.OUT_OF_FOLD_HISTORY,
