@@ -5,14 +5,12 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chequered.ml.models import Inputs, PositionModel
 from chequered.ml.ridge import fit_ridge
-from chequered.ml.trees import TreeEstimator, fit_trees, tree_estimator
+from chequered.ml.trees import Booster, Forest, TreeEstimator, VotingForest, fit_trees, tree_estimator
 from chequered.schemas import LABEL
 from chequered.workspace import map_concurrently
 
@@ -43,13 +41,7 @@ DEFAULTS = {
     CLASSIFIER: {"n_estimators": 400, "max_depth": 5, "max_features": "sqrt", "random_state": 42},
 }
 
-ESTIMATORS = {
-    DEFAULT: GBTRegressor,
-    LEAF_LIMITED: GBTRegressor,
-    FOREST: RandomForestRegressor,
-    BOOSTED: GBTRegressor,
-    CLASSIFIER: RandomForestClassifier,
-}
+ESTIMATORS = {DEFAULT: Booster, LEAF_LIMITED: Booster, FOREST: Forest, BOOSTED: Booster, CLASSIFIER: VotingForest}
 
 # Threads and console output are Spark's business, so these are accepted and have no effect.
 SINGLE_MACHINE_PARAMETERS = ("n_jobs", "verbose", "verbosity")

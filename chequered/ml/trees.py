@@ -5,13 +5,13 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chequered.ml.models import PROBABILITIES, VECTOR, ClassifierModel, Inputs, TreeModel
+from chequered.ml.models import PROBABILITIES, VECTOR, ClassifierModel, Ensemble, Inputs, TreeModel
 from chequered.operators.skew import collect_bounded
 from chequered.workspace import materialize
 
@@ -38,15 +38,38 @@ MLLIB_NAMES = {
 TreeEstimator = GBTRegressor | RandomForestRegressor | RandomForestClassifier
 
 
+def _with_lazy_trees(estimator_type: type[TreeEstimator], model_type: type[Ensemble]) -> type[TreeEstimator]:
+    """The estimator, with a model that wraps its single trees for Python only on request.
+
+    PySpark otherwise does that after every fit, which for hundreds of trees can take as long as the fit.
+    """
+
+    class Model(model_type):
+        @property
+        def trees(self) -> list:
+            return super().trees
+
+    class Estimator(estimator_type):
+        def _create_model(self, java_model) -> Model:
+            return Model(java_model)
+
+    return Estimator
+
+
+Booster = _with_lazy_trees(GBTRegressor, GBTRegressionModel)
+Forest = _with_lazy_trees(RandomForestRegressor, RandomForestRegressionModel)
+VotingForest = _with_lazy_trees(RandomForestClassifier, RandomForestClassificationModel)
+
+
 def tree_estimator(estimator_type: type[TreeEstimator], params: Mapping[str, object]) -> TreeEstimator:
     """An MLlib estimator from parameters under their customary names or MLlib's own."""
     estimator = estimator_type(featuresCol=VECTOR)
-    if estimator_type is RandomForestClassifier:
+    if estimator_type is VotingForest:
         estimator.setParams(probabilityCol=PROBABILITIES, rawPredictionCol="", predictionCol="")
     settings = {}
     for name, value in params.items():
         if name == "n_estimators":
-            settings["maxIter" if estimator_type is GBTRegressor else "numTrees"] = value
+            settings["maxIter" if estimator_type is Booster else "numTrees"] = value
         elif name == "learning_rate":
             # MLlib fits each tree to twice the residual, so half the step moves by the stated rate.
             settings["stepSize"] = value / 2
