@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chequered.functions.columns import constant_array
 from chequered.operators.conform import stack_tables
 from chequered.schemas import SEASON_QUALIFYING_LINES, SEASON_RACE_LINES
 from chequered.sources import files
@@ -36,6 +37,8 @@ RACE_HEADINGS = {
 QUALIFYING_HEADINGS = {"line_id": "Line", "track": "Track", "car_no": "No", "q1": "Q1", "q2": "Q2", "q3": "Q3"}
 
 RACES, QUALIFYING = "races", "qualifying"
+
+# The low bits of ``monotonically_increasing_id`` count the rows of a task.
 ROW_COUNTER_BITS = 33
 
 
@@ -106,7 +109,6 @@ def _for_year(template: str, year: int) -> str:
 
 def _place_in_files(cells: DataFrame) -> Column:
     """A line id for files without one: by file name, then by place in the file, which one task reads in order."""
-    names = sorted(path.rpartition("/")[2] for path in cells.inputFiles())
-    file_index = F.array_position(F.lit(names), F.col("_metadata.file_name")) - 1
+    file_index = F.array_position(constant_array(sorted(cells.inputFiles()), "string"), F.input_file_name()) - 1
     row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << ROW_COUNTER_BITS) - 1)
     return F.shiftleft(file_index, ROW_COUNTER_BITS) + row_in_task + 1

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import math
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from chequered.operators.skew import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
 
 TOLERANCE = 1e-9
 
@@ -70,3 +73,16 @@ def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         rows.explain("formatted")
     return printed.getvalue()
+
+
+@contextmanager
+def treated_as_huge(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the paths of huge ones: keys count as hot, and no lookup is broadcast."""
+    limits = {HOT_KEY_ROWS_SETTING: 3, BROADCAST_ROWS_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+    for name, limit in limits.items():
+        spark.conf.set(name, limit)
+    try:
+        yield
+    finally:
+        for name in limits:
+            spark.conf.unset(name)

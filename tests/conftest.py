@@ -9,9 +9,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from chequered.operators.skew import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
 from chequered.session import build_session
 from chequered.workspace import small_table
+from tests.comparison import treated_as_huge
 from tests.odd_rows import write_tables_with_odd_rows
 
 TEST_SETTINGS = {
@@ -51,17 +51,12 @@ def table(spark: SparkSession) -> Callable[..., DataFrame]:
 
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    """Makes small tables take the paths of huge ones: keys count as hot, and no lookup is broadcast."""
-    limits = {HOT_KEY_ROWS_SETTING: 3, BROADCAST_ROWS_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
-    for name, limit in limits.items():
-        spark.conf.set(name, limit)
-    yield
-    for name in limits:
-        spark.conf.unset(name)
+    with treated_as_huge(spark):
+        yield
 
 
 @pytest.fixture(params=["plain", "as_if_huge"])
 def either_size(request: pytest.FixtureRequest) -> None:
-    """Runs a test once on each path."""
+    """Runs a test once on the plans for small tables, and once on those for huge ones."""
     if request.param != "plain":
         request.getfixturevalue(request.param)

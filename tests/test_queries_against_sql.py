@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, held against that SQL on tables with odd rows and hot keys."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from chequered.plans import (
@@ -20,7 +22,7 @@ from chequered.plans import (
     upkeep,
     upkeep_sql,
 )
-from tests.comparison import assert_same_table, plan_of, run_sql
+from tests.comparison import assert_same_table, plan_of, run_sql, treated_as_huge
 
 STATED_IN_SQL = {
     ingest.entries_from_sessions: ingest_sql.FEED_ENTRIES,
@@ -113,15 +115,40 @@ SIZE_DEPENDENT = [
 ]
 
 
+def run_side_by_side(request, spark, data_dir):
+    """Run the selected tests' queries a few at a time, since each alone leaves most cores idle."""
+
+    def run(query):
+        result = query(spark, data_dir)
+        return result.toArrow(), plan_of(result)
+
+    selected = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(run, query) for query in (test.callspec.params["query"] for test in selected)}
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, dirty_dir):
+    return run_side_by_side(request, spark, dirty_dir)
+
+
+@pytest.fixture(scope="module")
+def outcomes_as_if_huge(request, spark, dirty_dir):
+    with treated_as_huge(spark):
+        return run_side_by_side(request, spark, dirty_dir)
+
+
+def check(outcome, statement, data_dir):
+    rows, plan = outcome.result()
+    assert_same_table(rows, run_sql(statement, data_dir))
+    assert [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if node in plan] == []
+
+
 @pytest.mark.parametrize("query", STATED_IN_SQL)
-def test_query_equals_its_sql(spark, dirty_dir, query):
-    result = query(spark, dirty_dir)
-    assert_same_table(result, run_sql(STATED_IN_SQL[query], dirty_dir))
-    plan = plan_of(result)
-    assert not any(node in plan for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
+def test_query_equals_its_sql(outcomes, dirty_dir, query):
+    check(outcomes[query], STATED_IN_SQL[query], dirty_dir)
 
 
-@pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("query", SIZE_DEPENDENT)
-def test_plan_for_huge_tables_gives_the_same_rows(spark, dirty_dir, query):
-    assert_same_table(query(spark, dirty_dir), run_sql(STATED_IN_SQL[query], dirty_dir))
+def test_plan_for_huge_tables_gives_the_same_rows(outcomes_as_if_huge, dirty_dir, query):
+    check(outcomes_as_if_huge[query], STATED_IN_SQL[query], dirty_dir)
