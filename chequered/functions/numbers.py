@@ -38,7 +38,7 @@ def parse_whole_number(text: ColumnOrName) -> Column:
     """
     text = named(text)
     digits = F.regexp_replace(text, r"[eE].*|[^0-9]", "")
-    significant = F.length(F.rtrim(digits, F.lit("0")))
+    significant = F.length(F.regexp_extract(digits, r"\A[0-9]*[1-9]", 0))
     decimals = F.length(F.regexp_extract(text, r"\.([0-9]*)", 1)) - (F.length(digits) - significant)
     exponent = F.coalesce(F.regexp_extract(text, r"[eE]([+-]?[0-9]+)", 1).try_cast("double"), F.lit(0.0))
     spelled_out = F.when(significant == 0, F.lit(0).cast("long")).when(

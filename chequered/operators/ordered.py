@@ -79,10 +79,11 @@ class OrderedGroups:
         self._order = [named(column) for column in order]
         self._blocks = _Blocks(source, self._order, hot) if hot else None
         self._partition = [*keys, BLOCK] if hot else list(keys)
+        self._windowed: dict[str, Column] = {}
 
     def sum_before(self, value: ColumnOrName, within: Sequence[str] = ()) -> Column:
         """The sum of ``value`` over the earlier rows; 0 if there are none."""
-        local = F.coalesce(F.sum(named(value)).over(self._sequence(within).rowsBetween(*EARLIER_ROWS)), F.lit(0))
+        local = self._sum(value, self._sequence(within).rowsBetween(*EARLIER_ROWS))
         return local + self._blocks.sums(value, within)[0] if self._blocks else local
 
     def mean_before(self, value: ColumnOrName, within: Sequence[str] = ()) -> Column:
@@ -97,20 +98,20 @@ class OrderedGroups:
     def previous(self, value: ColumnOrName, rows: int) -> list[Column]:
         """``value`` in each of the ``rows`` rows just before this one, the nearest first."""
         window = self._sequence()
-        lags = {distance: F.lag(named(value), distance).over(window) for distance in range(1, rows + 1)}
+        lags = {back: self._over(F.lag(named(value), back), window) for back in range(1, rows + 1)}
         if not self._blocks:
             return list(lags.values())
-        tail, place = self._blocks.tail(value, rows), F.row_number().over(window)
+        tail, place = self._blocks.tail(value, rows), self._over(F.row_number(), window)
         return [F.when(place > back, lag).otherwise(F.get(tail, back - place)) for back, lag in lags.items()]
 
     def total(self, value: ColumnOrName) -> Column:
         """The sum of ``value`` over the whole group."""
-        local = F.coalesce(F.sum(named(value)).over(self._ranking().rowsBetween(*ALL_ROWS)), F.lit(0))
+        local = self._sum(value, self._ranking().rowsBetween(*ALL_ROWS))
         return sum(self._blocks.sums(value), local) if self._blocks else local
 
     def rank(self) -> Column:
         """The rank by the first order column. Ties share the lowest rank, and null has none."""
-        rank = F.rank().over(self._ranking()).cast("long")
+        rank = self._over(F.rank(), self._ranking()).cast("long")
         if self._blocks:
             rank += self._blocks.sums(F.lit(1))[0] - self._blocks.sums(F.lit(1), [LEADER])[0]
         return F.when(self._order[0].isNotNull(), rank)
@@ -120,10 +121,10 @@ class OrderedGroups:
 
         This is twice the distance of the average rank from the middle, and a whole number.
         """
-        summed, ranking = F.sum(named(weight)), self._ranking()
-        up_to_ties = summed.over(ranking.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-        ties = summed.over(ranking.rangeBetween(Window.currentRow, Window.currentRow))
-        balance = 2 * up_to_ties - ties - summed.over(ranking.rowsBetween(*ALL_ROWS))
+        ranking = self._ranking()
+        up_to_ties = self._sum(weight, ranking.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+        ties = self._sum(weight, ranking.rangeBetween(Window.currentRow, Window.currentRow))
+        balance = 2 * up_to_ties - ties - self._sum(weight, ranking.rowsBetween(*ALL_ROWS))
         if self._blocks:
             earlier, later = self._blocks.sums(weight)
             earlier_ties, later_ties = self._blocks.sums(weight, [LEADER])
@@ -132,11 +133,24 @@ class OrderedGroups:
 
     def attach(self, rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
         """Add ``columns`` to ``rows``, which is the source, possibly with more columns added since."""
-        spread = self._blocks.with_carries(rows) if self._blocks else rows
+        kept = {*rows.columns, *columns}
+        if self._blocks:
+            rows = self._blocks.with_block(rows)
         if self._partition:
-            spread = spread.repartition(*self._partition)
-        helpers = set(spread.columns) - set(rows.columns)
-        return spread.withColumns(dict(columns)).drop(*helpers)
+            rows = rows.repartition(*self._partition)
+        rows = rows.withColumns(self._windowed)
+        if self._blocks:
+            rows = self._blocks.with_carries(rows)
+        return rows.withColumns(dict(columns)).drop(*(name for name in rows.columns if name not in kept))
+
+    def _over(self, function: Column, window: WindowSpec) -> Column:
+        """Name a window function's result, so that it is computed once however often a column uses it."""
+        name = f"_windowed{len(self._windowed)}"
+        self._windowed[name] = function.over(window)
+        return F.col(name)
+
+    def _sum(self, value: ColumnOrName, frame: WindowSpec) -> Column:
+        return F.coalesce(self._over(F.sum(named(value)), frame), F.lit(0))
 
     def _sequence(self, within: Sequence[str] = ()) -> WindowSpec:
         return Window.partitionBy(*self._partition, *within).orderBy(*(key.asc_nulls_last() for key in self._order))
@@ -182,8 +196,8 @@ class _Blocks:
         return F.col(name)
 
     def with_carries(self, rows: DataFrame) -> DataFrame:
-        """Add each row's block and everything that was asked for."""
-        rows, hot_rows = self._with_block(rows), self._with_block(self._hot_rows)
+        """Add everything that was asked for to rows that have their block."""
+        hot_rows = self.with_block(self._hot_rows)
         for name, (value, length) in self._tails.items():
             rows = self._join(rows, F.broadcast(self._carried_tails(hot_rows, name, value, length)))
         for within, values in self._sums.items():
@@ -198,7 +212,8 @@ class _Blocks:
             rows = self._join(rows, carry, within)
         return rows
 
-    def _with_block(self, rows: DataFrame) -> DataFrame:
+    def with_block(self, rows: DataFrame) -> DataFrame:
+        """Add each row's block, which is 0 outside the hot groups."""
         led = rows.withColumn(LEADER, self._order[0])
         return with_slot(led, BLOCK, self._place, self._cuts, max(len(self._leaders_at_cuts), 1))
 

@@ -19,13 +19,16 @@ from chequered.functions.columns import looked_up, named
 
 HOT_KEY_ROWS_SETTING = "spark.chequered.hotKeyRows"
 BROADCAST_ROWS_SETTING = "spark.chequered.broadcastRows"
-DEFAULT_HOT_KEY_ROWS = 50_000
+DEFAULT_HOT_KEY_ROWS = 250_000
 DEFAULT_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 64 << 20
 
-# How many sampled rows stand for one block of a hot key.
-SAMPLES_PER_BLOCK = 32
+# How many sampled rows stand for the smallest hot key, and for one block when a key is cut.
+SAMPLES_PER_HOT_KEY = 256
+SAMPLES_PER_BLOCK = 16
 SAMPLE_SEED = 7
+# Splitting costs extra scans, which pays only for a key that would fill this many average partitions.
+HOT_KEY_PARTITIONS = 1.5
 # Blocks fall into partitions at random, so several small ones even out better than one large one.
 BLOCKS_PER_PARTITION = 4
 
@@ -76,9 +79,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], largest: int | None = None) -> HotKeys:
-    """Find from a thin sample the keys with over ``spark.chequered.hotKeyRows`` rows and half a partition's worth.
+    """Find from a thin sample the keys with over ``spark.chequered.hotKeyRows`` rows that overfill a partition.
 
-    There can be at most two such keys for each shuffle partition, whatever the size of the table. A caller
+    There are fewer such keys than shuffle partitions, whatever the size of the table. A caller
     that knows the ``largest`` size a key can have may save the scan.
     """
     spark = rows.sparkSession
@@ -86,13 +89,13 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], largest: int | None = No
     if largest is not None and largest <= hot_rows:
         return HotKeys(tuple(keys), {}, hot_rows)
     partitions = shuffle_partitions(spark)
-    rate = min(1.0, SAMPLES_PER_BLOCK / hot_rows)
+    rate = min(1.0, SAMPLES_PER_HOT_KEY / hot_rows)
     sampled = rows.select(key_hash(keys).alias("key")).sample(rate, SAMPLE_SEED).rollup("key").count()
-    frequent = sampled.where(F.col("count") > hot_rows * rate).orderBy(F.desc("count")).take(2 * partitions + 1)
+    frequent = sampled.where(F.col("count") > hot_rows * rate).orderBy(F.desc("count")).take(partitions + 1)
     sizes = {key: math.ceil(seen / rate) for key, seen in frequent}
     partition_rows = sizes.pop(None, 0) // partitions
-    hot = {key: size for key, size in sizes.items() if 2 * size > partition_rows}
-    return HotKeys(tuple(keys), hot, max(hot_rows, partition_rows // BLOCKS_PER_PARTITION))
+    hot = {key: size for key, size in sizes.items() if size > HOT_KEY_PARTITIONS * partition_rows}
+    return HotKeys(tuple(keys), hot, math.ceil(max(hot_rows, partition_rows) / BLOCKS_PER_PARTITION))
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -12,7 +12,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from chequered.operators.skew import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
+from chequered.operators.skew import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING, shuffle_partitions
 
 TOLERANCE = 1e-9
 
@@ -78,7 +78,13 @@ def plan_of(rows: DataFrame) -> str:
 @contextmanager
 def treated_as_huge(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the paths of huge ones: keys count as hot, and no lookup is broadcast."""
-    limits = {HOT_KEY_ROWS_SETTING: 3, BROADCAST_ROWS_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+    limits = {
+        HOT_KEY_ROWS_SETTING: 3,
+        BROADCAST_ROWS_SETTING: 0,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.shuffle.partitions": 32,
+    }
+    partitions = shuffle_partitions(spark)
     for name, limit in limits.items():
         spark.conf.set(name, limit)
     try:
@@ -86,3 +92,4 @@ def treated_as_huge(spark: SparkSession) -> Iterator[None]:
     finally:
         for name in limits:
             spark.conf.unset(name)
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
