@@ -16,6 +16,7 @@ from chequered.operators.skew import collect_bounded
 from chequered.workspace import materialize
 
 MAX_CLASSES = 1000
+DEEPEST_TREE = 30
 
 # Every tree level is a Spark job, so tasks must be large enough to be worth starting. A forest grows all its
 # trees at once and has that much more to do for each row.
@@ -25,7 +26,6 @@ MAX_TASK_ROWS = 1_000_000
 
 # Parameters that MLlib has under another name.
 MLLIB_NAMES = {
-    "max_depth": "maxDepth",
     "max_bins": "maxBins",
     "subsample": "subsamplingRate",
     "min_samples_leaf": "minInstancesPerNode",
@@ -73,6 +73,8 @@ def tree_estimator(estimator_type: type[TreeEstimator], params: Mapping[str, obj
         elif name == "learning_rate":
             # MLlib fits each tree to twice the residual, so half the step moves by the stated rate.
             settings["stepSize"] = value / 2
+        elif name == "max_depth":
+            settings["maxDepth"] = DEEPEST_TREE if value is None or value < 1 else value
         elif name in ("colsample_bytree", "max_features"):
             whole = value is None or (name == "colsample_bytree" and value == 1)
             settings["featureSubsetStrategy"] = "all" if whole else str(value)

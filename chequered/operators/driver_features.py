@@ -31,7 +31,7 @@ def driver_careers(entries: DataFrame, tie_break: Sequence[str], hot: HotKeys |
 
 
 def for_known(value: Column, *keys: str) -> Column:
-    """``value`` where the driver and all ``keys`` are known, else null."""
+    """``value`` where the row's driver and all ``keys`` are known, else null."""
     known = F.col(DRIVER).isNotNull()
     for key in keys:
         known &= F.col(key).isNotNull()
@@ -95,7 +95,7 @@ def add_season_standings(
     points: Sequence[int] = POINTS,
     tie_break: Sequence[str] = ("entry_id",),
 ) -> DataFrame:
-    """Add the driver's championship points and rank going into the race."""
+    """Add each driver's championship points and rank going into the race."""
     careers = driver_careers(entries, tie_break)
     scored = careers.attach(entries, points_columns(careers, F.col(finish), points))
     return add_season_rank(scored, tie_break, find_hot_keys(entries, MEETING))

@@ -20,7 +20,7 @@ from chequered.schemas import DOUBLE, INT, LONG, TEXT, layout
 TIME = ("year", "meeting_key", "entry_id")
 RECENT_ROWS = max(FORM_SPANS)
 
-# ``recent`` holds the driver's last rows, the latest first.
+# ``recent`` holds a driver's last rows, the latest first.
 CAREER_STATE = layout(
     driver_number=LONG,
     starts=LONG,

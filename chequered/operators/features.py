@@ -77,7 +77,7 @@ def add_all_features(entries: DataFrame, unfilled: Collection[str] = ()) -> Data
 
 
 def fill_by_cascade(rows: DataFrame, unfilled: Collection[str] = (), fill_form_first: bool = False) -> DataFrame:
-    """Fill a first visit to a circuit with the driver's form, other gaps with medians, and the rest with 10."""
+    """Fill a first visit to a circuit with recent form, other gaps with medians, and the rest with 10."""
     form = next((name for name in ("driver_form5", "driver_form3") if name in rows.columns), None)
     borrowed = {}
     if form and has_columns(rows, "driver_circuit_avg"):

@@ -72,7 +72,7 @@ def with_starting_slots(entries: DataFrame, grids: DataFrame) -> DataFrame:
 
 
 def with_qualifying_times(entries: DataFrame, results: DataFrame) -> DataFrame:
-    """Add ``best_qual_sec`` from the driver's result in the row's ``quali_session_key``."""
+    """Add ``best_qual_sec`` from the same car's result in the row's ``quali_session_key``."""
     laps = results.select(
         F.col("session_key").alias("quali_session_key"), "driver_number", F.col("duration").alias("best_qual_sec")
     )
@@ -81,7 +81,7 @@ def with_qualifying_times(entries: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def with_driver_details(entries: DataFrame, drivers: DataFrame) -> DataFrame:
-    """Add the driver's team and names as listed for the row's own session."""
+    """Add each driver's team and names as listed for the row's own session."""
     return entries.join(drivers.select(*RECORD_KEY, "team_name", "name_acronym", "broadcast_name"), RECORD_KEY, "left")
 
 

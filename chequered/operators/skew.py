@@ -10,8 +10,6 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,14 +109,12 @@ def broadcast_if_small(table: DataFrame, row_weight: int = 1) -> DataFrame:
 
     ``row_weight`` says how many ordinary rows each of its rows counts for.
     """
-    copy = _local_copy(table, row_weight)
-    return table if copy is None else F.broadcast(table.sparkSession.createDataFrame(copy, table.schema))
-
-
-def _local_copy(table: DataFrame, row_weight: int = 1) -> pa.Table | None:
-    limit = int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))) // row_weight
+    spark = table.sparkSession
+    limit = int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))) // row_weight
     head = table.limit(limit + 1).toArrow()
-    return head if head.num_rows <= limit and head.nbytes <= MAX_BROADCAST_BYTES else None
+    if head.num_rows > limit or head.nbytes > MAX_BROADCAST_BYTES:
+        return table
+    return F.broadcast(spark.createDataFrame(head, table.schema))
 
 
 def spread_join(
@@ -149,11 +145,6 @@ def restriction_to(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
 
     The range of the first column reaches the scan, so a small batch skips most row groups of a large table.
     """
-    keys, leading = keys.distinct(), keys.columns[0]
-    copy = _local_copy(keys)
-    if copy is None:
-        bounds = keys.agg(F.min(leading), F.max(leading)).first()
-    else:
-        bounds = pc.min_max(copy[leading]).as_py().values()
-        keys = F.broadcast(keys.sparkSession.createDataFrame(copy, keys.schema))
-    return lambda rows: rows.where(F.col(leading).between(*bounds)).join(keys, keys.columns, "left_semi")
+    leading = F.col(keys.columns[0])
+    lowest, highest = keys.agg(F.min(leading), F.max(leading)).first()
+    return lambda rows: rows.where(leading.between(lowest, highest)).join(keys, keys.columns, "left_semi")

@@ -110,7 +110,7 @@ class FeedFolder:
         return self._land_mixed(GRIDS, grids, ["position"])
 
     def land_drivers(self, drivers: DataFrame) -> FeedFolder:
-        """Write the driver feed."""
+        """Write the feed of names and teams."""
         drivers.write.options(**JSON_FORMAT).json(files.join(self.path, DRIVERS))
         return self
 

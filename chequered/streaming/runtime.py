@@ -14,15 +14,17 @@ from pyspark.sql.types import StructType
 
 from chequered.sources import files
 
+# Keeps a batch, and with it the work of any one task, bounded however large the backlog is.
+MAX_FILES = 1000
+
 
 def read_file_stream(
-    spark: SparkSession, folder: str, schema: StructType, file_format: str = "parquet", max_files: int | None = None
+    spark: SparkSession, folder: str, schema: StructType, file_format: str = "parquet", max_files: int = MAX_FILES
 ) -> DataFrame:
     """The files that land anywhere under ``folder``, at most ``max_files`` to a batch."""
     reader = spark.readStream.format(file_format).schema(schema).options(recursiveFileLookup=True, mode="FAILFAST")
     # By default Spark ignores a file that is a week older than the newest; late deliveries must count.
-    reader = reader.option("maxFileAge", "36500d")
-    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).load(folder)
+    return reader.options(maxFileAge="36500d", maxFilesPerTrigger=max_files).load(folder)
 
 
 def start_updates(

@@ -135,6 +135,12 @@ def test_default_parameters_reach_mllib(kind, expected):
     assert {name: estimator.getOrDefault(name) for name in expected} == expected
 
 
+@pytest.mark.usefixtures("spark")
+def test_an_unlimited_depth_still_keeps_to_the_leaf_limit():
+    assert ModelSpec(kinds.FOREST, {"max_depth": None}).estimator().getMaxDepth() == 30
+    assert ModelSpec(kinds.LEAF_LIMITED, {"max_depth": -1, "num_leaves": 64}).estimator().getMaxDepth() == 6
+
+
 @pytest.mark.usefixtures("spark")
 def test_unknown_kinds_and_parameters_are_rejected():
     with pytest.raises(ValueError, match="Unknown model kind"):
