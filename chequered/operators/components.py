@@ -47,9 +47,8 @@ def _follow(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 
 def _contract(links: DataFrame, tasks: int, seed: int) -> DataFrame:
     """Map each ``node`` to a ``root``: the first, in random order, that any task finds it connected to."""
-    ordered = links.repartition(tasks, "a", "b").select(
-        "a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_order") for end in ("a", "b"))
-    )
+    dealt = links.repartition(tasks, "a", "b") if tasks > 1 else links.coalesce(1)
+    ordered = dealt.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_order") for end in ("a", "b")))
     found = ordered.mapInArrow(_local_roots, "node long, root long, root_order long")
     return found.groupBy("node").agg(F.min_by("root", "root_order").alias("root"))
 

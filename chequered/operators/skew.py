@@ -12,14 +12,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from chequered.functions.columns import looked_up, named
+from chequered.workspace import materialize
 
 HOT_KEY_ROWS_SETTING = "spark.chequered.hotKeyRows"
 BROADCAST_ROWS_SETTING = "spark.chequered.broadcastRows"
 DEFAULT_HOT_KEY_ROWS = 250_000
 DEFAULT_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 64 << 20
+FIXED_COLUMN_BYTES = 8
+VARYING_TYPES = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 # How many sampled rows stand for the smallest hot key, and for one block when a key is cut.
 SAMPLES_PER_HOT_KEY = 256
@@ -104,17 +108,22 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
+def _fits_broadcast(stored: DataFrame, row_weight: int) -> bool:
+    """Whether a table is within the row and byte limits. Columns of varying width are measured as text."""
+    limit = int(stored.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))) // row_weight
+    varying = [named(field.name).cast("string") for field in stored.schema if isinstance(field.dataType, VARYING_TYPES)]
+    width = F.octet_length(F.concat_ws("", *varying)).cast("long") + FIXED_COLUMN_BYTES * len(stored.columns)
+    rows, size = stored.agg(F.count("*"), F.sum(width)).first()
+    return rows <= limit and (size or 0) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame, row_weight: int = 1) -> DataFrame:
-    """A broadcast copy of ``table`` if it is within ``spark.chequered.broadcastRows``, else ``table`` itself.
+    """``table``, computed once, and marked for broadcast if it is within ``spark.chequered.broadcastRows``.
 
     ``row_weight`` says how many ordinary rows each of its rows counts for.
     """
-    spark = table.sparkSession
-    limit = int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))) // row_weight
-    head = table.limit(limit + 1).toArrow()
-    if head.num_rows > limit or head.nbytes > MAX_BROADCAST_BYTES:
-        return table
-    return F.broadcast(spark.createDataFrame(head, table.schema))
+    stored = materialize(table)
+    return F.broadcast(stored) if _fits_broadcast(stored, row_weight) else stored
 
 
 def spread_join(
@@ -135,9 +144,11 @@ def spread_join(
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", row_weight: int = 1
 ) -> DataFrame:
-    """Join a table that is usually tiny: broadcast once its size is checked, salted otherwise."""
-    small = broadcast_if_small(lookup, row_weight)
-    return spread_join(rows, lookup, keys, how) if small is lookup else rows.join(small, list(keys), how)
+    """Join a table that is usually tiny. It is computed once, then broadcast if its size allows, or else salted."""
+    stored = materialize(lookup)
+    if _fits_broadcast(stored, row_weight):
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return spread_join(rows, stored, keys, how)
 
 
 def restriction_to(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:

@@ -87,8 +87,23 @@ def test_a_key_with_a_third_of_the_rows_does_not_end_up_in_one_task(spark):
 
 def test_only_a_table_of_checked_size_is_broadcast(spark):
     small, large = spark.range(10), spark.range(skew.DEFAULT_BROADCAST_ROWS + 1)
-    assert "BroadcastHashJoin" in plan_of(large.join(skew.broadcast_if_small(small), "id"))
-    assert skew.broadcast_if_small(large) is large
+    wide = spark.range(70).withColumn("note", F.repeat(F.lit("x"), 1 << 20))
+    assert "BroadcastHashJoin" in plan_of(large.hint("merge").join(skew.broadcast_if_small(small), "id"))
+    for too_large in (large, wide):
+        assert "BroadcastHashJoin" not in plan_of(large.hint("merge").join(skew.broadcast_if_small(too_large), "id"))
+
+
+def test_a_lookup_is_computed_once_whatever_its_size(spark, either_size):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    lookup = spark.range(20).mapInArrow(counted, "id long")
+    assert skew.lookup_join(spark.range(50), lookup, ["id"], "inner").count() == 20
+    assert computed.value == 20
 
 
 def test_bounded_collect_fails_instead_of_truncating(spark):
