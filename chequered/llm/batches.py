@@ -41,7 +41,7 @@ def per_text(text: ColumnOrName, compute: Callable[[pa.Array], pa.Array], result
     def compute_batch(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[piece]) for piece in pieces(texts)])
 
-    return F.arrow_udf(compute_batch, result_type, F.ArrowUDFType.SCALAR)(readable(text))
+    return F.arrow_udf(compute_batch, result_type)(readable(text))
 
 
 def as_struct(**fields: np.ndarray | pa.Array) -> pa.StructArray:

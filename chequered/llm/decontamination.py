@@ -8,6 +8,7 @@ by whether they give its answer. Documents are never shuffled; the benchmark goe
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -80,6 +81,12 @@ def common_subsequence_length(item: list[int], words: list[int]) -> int:
     return len(item) - row.bit_count()
 
 
+def _words_before_match(item: list[int], words: list[int], common: int) -> int:
+    """How many leading words can go without shortening the ``common`` subsequence."""
+    skips = range(1, len(words))
+    return bisect_left(skips, True, key=lambda skipped: common_subsequence_length(item, words[skipped:]) < common)
+
+
 @dataclass(frozen=True)
 class _Block:
     """Some benchmark passages as unit ``queries`` in their latent space, with the vectors of the space's terms."""
@@ -167,7 +174,7 @@ class BenchmarkIndex:
         answer_found = self._idf[answer] @ np.isin(answer, nearby) >= evidence.answer_share * self._idf[answer].sum()
         if overlap < evidence.verbatim_overlap and not answer_found:
             return None
-        first += int(np.argmax(np.isin(words[first : first + width], question)))
+        first += _words_before_match(question.tolist(), words[first : first + width].tolist(), common)
         return overlap, self._item_ids[item], bool(answer_found), int(first)
 
 

@@ -62,8 +62,7 @@ def extract_main_text(
     repeated rows each vote. An empty table stays empty, and the added columns replace any of the same name.
     """
     advised, paths = with_lookup(pages, url_host(url), winning_paths(pages, min_votes, min_share, url, html))
-    extract = F.arrow_udf(_extract, "text string, path string", F.ArrowUDFType.SCALAR)
-    found = extract(readable(html), F.coalesce(paths, F.array()))
+    found = F.arrow_udf(_extract, "text string, path string")(readable(html), F.coalesce(paths, F.array()))
     by_consensus = F.coalesce(F.array_contains(paths, found["path"]), F.lit(False))
     added = {"text": found["text"], "content_path": found["path"], "by_consensus": by_consensus}
     return advised.withColumns(added).drop(paths)

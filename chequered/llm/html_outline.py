@@ -55,7 +55,9 @@ class Container:
     prose: float = 0.0
 
     def score(self) -> float:
-        """How much this looks like the whole article and nothing else."""
+        """How much this looks like the whole article. Inside furniture, that takes a title or an article tag."""
+        if self.factor < 1 and not (self.has_title or self.is_article):
+            return 0.0
         return self.prose * self.factor * ARTICLE_FACTOR**self.is_article * TITLE_FACTOR**self.has_title
 
     def is_clutter(self) -> bool:
@@ -90,7 +92,7 @@ class Outline(HTMLParser):
                 container.parent.prose += INHERITED_SHARE * container.prose
 
     def best_path(self) -> str | None:
-        """The path of the best container, the first of equals; none if the page has no text outside links."""
+        """The path of the best container, the first of equals; none if the page has only links and furniture."""
         best = max(self.containers, key=Container.score)
         return best.path if best.score() else None
 
@@ -102,7 +104,8 @@ class Outline(HTMLParser):
         """The blocks of all containers with ``path``, less the clutter inside them. Their headers keep headings."""
         read = set()
         for container in self.containers:
-            if container.path == path or (container.parent in read and not container.is_clutter()):
+            is_chosen = container.path == path and container.prose > 0
+            if is_chosen or (container.parent in read and not container.is_clutter()):
                 read.add(container)
         return "\n".join(
             text
@@ -125,8 +128,7 @@ class Outline(HTMLParser):
         self._open.append(_OpenElement(tag, tag if tag in BLOCKS else around.block_tag, container, unread))
         self._depth[tag] += 1
         container.links += tag == "a"
-        if tag == "h1" and not container.is_furniture:
-            container.has_title = True
+        container.has_title |= tag == "h1"
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:

@@ -23,7 +23,7 @@ MARKUP_SHARE_CLASSES = (0.02, 0.1)
 MARKUP = np.frombuffer(b"=:{}\"'_/", np.uint8)
 N_FILE_KINDS = len(MARKUP_SHARE_CLASSES) + 1
 TEMPLATE_BITS = 16
-N_FEATURES = (len(SHAPE_OFFSETS) + len(WORD_OFFSETS) + 2) << TEMPLATE_BITS
+N_FEATURES = (len(SHAPE_OFFSETS) + len(WORD_OFFSETS) + 3) << TEMPLATE_BITS
 
 
 def _character_tables() -> tuple[np.ndarray, np.ndarray]:
@@ -71,10 +71,14 @@ class SecretTokens:
         return (values + (number << TEMPLATE_BITS) for number, values in enumerate(self._templates()))
 
     def _templates(self) -> Iterator[np.ndarray]:
-        shapes, words = self._shapes(), self._words()
+        traits = np.bitwise_or.reduceat(self._traits, self.starts).astype(np.intp)
+        lengths = _class_of(self.ends - self.starts, LENGTH_CLASSES)
+        shapes = (traits * (len(LENGTH_CLASSES) + 1) + lengths) * (len(CHANGE_CLASSES) + 1) + self._changes() + 1
+        words = self._words()
         yield from (self._neighbors(shapes, offset) for offset in SHAPE_OFFSETS)
         yield from (self._neighbors(words, offset) for offset in WORD_OFFSETS)
-        yield shapes * N_FILE_KINDS + self._file_kinds()
+        yield traits * N_FILE_KINDS + self._file_kinds()
+        yield 2 * lengths + (traits & DIGIT > 0)
         before = self._characters[self.starts - 1]
         yield np.where(TRAITS.take(before) > 0, 0, before).astype(np.intp)
 
@@ -86,14 +90,12 @@ class SecretTokens:
         shifted[outside[(outside >= 0) & (outside < len(values))]] = 0
         return shifted
 
-    def _shapes(self) -> np.ndarray:
-        """From 1: the traits that occur in a token, its length, and how often case or digits change in it."""
+    def _changes(self) -> np.ndarray:
+        """The class of how often a token changes between lower case, upper case and digits, as random strings do."""
         cases = self._traits & (LOWER | UPPER | DIGIT)
         changed = np.flatnonzero((cases[1:] != cases[:-1]) & (cases[1:] > 0) & (cases[:-1] > 0))
         changes = np.bincount(np.searchsorted(self.ends, changed, "right"), minlength=len(self.starts))
-        shapes = np.bitwise_or.reduceat(self._traits, self.starts).astype(np.intp)
-        shapes = shapes * (len(LENGTH_CLASSES) + 1) + _class_of(self.ends - self.starts, LENGTH_CLASSES)
-        return shapes * (len(CHANGE_CLASSES) + 1) + _class_of(changes, CHANGE_CLASSES) + 1
+        return _class_of(changes, CHANGE_CLASSES)
 
     def _words(self) -> np.ndarray:
         """A hash of each token's first eight characters, in lower case."""
