@@ -21,7 +21,7 @@ from chequered.operators.components import connected_components
 from chequered.operators.skew import lookup_join
 from chequered.workspace import materialize, materialize_columnar
 
-BLOCK_TEXTS = 512
+BLOCK_TEXTS = 256
 # A text counts as one of its block's texts for each so many bytes that it has.
 TEXT_BYTES = 4096
 
