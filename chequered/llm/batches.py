@@ -13,16 +13,27 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from chequered.functions.columns import ColumnOrName
 from chequered.llm.columns import text_or_empty
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
 PIECE_BYTES = 1 << 19
 PIECE_TEXTS = 1024
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to tasks a few megabytes at a time, unless the session has a limit of its own.
+
+    Every running task holds several copies of its batch outside the heap, and Spark's default suits short rows.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def readable(text: ColumnOrName) -> Column:
     """The text as tasks receive it: never null, and with malformed bytes replaced."""
     return F.make_valid_utf8(text_or_empty(text))

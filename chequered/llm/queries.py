@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chequered.llm.batches import use_small_batches
 from chequered.llm.decontamination import find_leaks
 from chequered.llm.html_extraction import extract_main_text
 from chequered.llm.language_id import learn_languages
@@ -26,6 +27,7 @@ MIX_VOLUME = 1.5
 
 
 def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    use_small_batches(spark)
     return load_table(spark, data_dir, "documents").select("doc_id", "text", *columns)
 
 
@@ -99,6 +101,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of each web page, read from the container that its host's pages agree on."""
+    use_small_batches(spark)
     extracted = extract_main_text(load_table(spark, data_dir, "pages"))
     n_chars = F.length("text").cast("long").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars, "content_path", "by_consensus")
