@@ -59,13 +59,14 @@ class Evidence:
     """When a candidate is a leak.
 
     Its overlap, the share of the item's words that it has in order, must reach ``verbatim_overlap``, or else
-    ``paraphrase_overlap`` while it also has ``answer_share`` of the answer's IDF weight. Fewer than ``min_words``
-    common words could be chance, and never count.
+    ``paraphrase_overlap`` while it also has ``answer_share`` of the answer's IDF weight. Quoting ``quote_words``
+    of the item in a row is enough by itself. Fewer than ``min_words`` common words could be chance, and never count.
     """
 
     verbatim_overlap: float = 0.75
     paraphrase_overlap: float = 0.5
     answer_share: float = 0.6
+    quote_words: int = 13
     min_words: int = 8
 
 
@@ -81,6 +82,10 @@ def common_subsequence_length(item: list[int], words: list[int]) -> int:
     return len(item) - row.bit_count()
 
 
+def _runs(terms: np.ndarray, length: int) -> set[bytes]:
+    return {terms[start : start + length].tobytes() for start in range(len(terms) - length + 1)}
+
+
 def _words_before_match(item: list[int], words: list[int], common: int) -> int:
     """How many leading words can go without shortening the ``common`` subsequence."""
     skips = range(1, len(words))
@@ -167,12 +172,13 @@ class BenchmarkIndex:
             first += int(np.argmax(weight_before[width:] - weight_before[:-width]))
         common = common_subsequence_length(question.tolist(), words[first : first + width].tolist())
         overlap = common / len(question)
-        if common < evidence.min_words or overlap < evidence.paraphrase_overlap:
+        if common < evidence.min_words:
             return None
         answer = stated_answer if len(stated_answer) else question[-CLOSING_TERMS:]
         nearby = words[first : first + width + (len(stated_answer) and len(stated_answer) + PASSAGE_TERMS)]
         answer_found = self._idf[answer] @ np.isin(answer, nearby) >= evidence.answer_share * self._idf[answer].sum()
-        if overlap < evidence.verbatim_overlap and not answer_found:
+        needed = evidence.paraphrase_overlap if answer_found else evidence.verbatim_overlap
+        if overlap < needed and _runs(question, evidence.quote_words).isdisjoint(_runs(region, evidence.quote_words)):
             return None
         first += _words_before_match(question.tolist(), words[first : first + width].tolist(), common)
         return overlap, self._item_ids[item], bool(answer_found), int(first)

@@ -62,14 +62,15 @@ def test_paraphrases_are_found_in_a_benchmark_of_several_blocks_and_scans(docume
     assert len(found) >= 0.98 * len(items)
 
 
-def test_a_loose_paraphrase_counts_only_with_the_answer(documents, table):
+def test_a_quotation_counts_but_a_loose_paraphrase_only_with_the_answer(documents, table):
     question = " ".join(f"q{number}" for number in range(20))
     loose = edited(question, 0, 7)
-    texts = [question, f"{loose} It is Jupiter.", f"{loose} It is Mars.", *(prose(number) for number in range(20))]
+    texts = [question, f"{loose} It is Jupiter.", f"{loose} It is Mars.", " ".join(question.split()[:13])]
+    texts += [" ".join(question.split()[:12]), *map(prose, range(20))]
     docs = documents([document(number, text) for number, text in enumerate(texts)])
     searched = find_leaks(docs, table(BENCHMARK + ", solution string", (7, question, "Jupiter")), "solution")
     evidence = {row.doc_id: row.leaks[0][:3] for row in searched.where("contaminated").collect()}
-    assert evidence == {0: (1.0, 7, False), 1: (0.65, 7, True)}
+    assert evidence == {0: (1.0, 7, False), 1: (0.65, 7, True), 3: (0.65, 7, False)}
 
 
 def test_odd_rows_and_odd_items(odd_documents, table):
