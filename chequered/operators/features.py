@@ -20,7 +20,7 @@ from chequered.operators.conform import coerce_numeric, has_columns, measure_col
 from chequered.operators.driver_features import CIRCUIT, DRIVER, MEETING
 from chequered.operators.impute import fill_gaps, fill_with_medians
 from chequered.operators.medians import exact_medians
-from chequered.operators.skew import find_hot_keys
+from chequered.operators.skew import find_hot_keys_of_each
 from chequered.schemas import ENTRIES, LABEL
 from chequered.workspace import materialize_columnar, run_concurrently
 
@@ -29,9 +29,11 @@ MIDFIELD = 10.0
 
 MEASURED_INPUTS = (LABEL, "grid", "best_qual_sec", "dnf")
 FEATURE_INPUTS = (*MEETING, races.RACE, DRIVER, teams.TEAM, CIRCUIT, *MEASURED_INPUTS)
+BY_DRIVER, BY_RACE = (DRIVER,), (races.RACE,)
+WINDOW_KEYS = (BY_DRIVER, BY_RACE, MEETING)
 
 # The columns that give the order in which rows were stored, for each kind of source.
-ROW_IDS = (("entry_id",), ("race_line_id", "quali_line_id"), ("result_id",))
+ROW_IDS = (("entry_id",), ("race_line_id", "quali_line_id"), ("result_id",), ("row_id",), ("upcoming_id",))
 CONTENT_ORDER = "_content_order"
 
 
@@ -76,13 +78,19 @@ def add_all_features(entries: DataFrame, unfilled: Collection[str] = ()) -> Data
     return fill_by_cascade(builder.build(), unfilled, fill_form_first=True)
 
 
-def fill_by_cascade(rows: DataFrame, unfilled: Collection[str] = (), fill_form_first: bool = False) -> DataFrame:
-    """Fill a first visit to a circuit with recent form, other gaps with medians, and the rest with 10."""
+def fill_by_cascade(
+    rows: DataFrame, unfilled: Collection[str] = (), fill_form_first: bool = False, learn_where: Column | None = None
+) -> DataFrame:
+    """Fill a first visit to a circuit with recent form, other gaps with medians, and the rest with 10.
+
+    The medians are those of the rows that meet ``learn_where``, by default all.
+    """
     form = next((name for name in ("driver_form5", "driver_form3") if name in rows.columns), None)
     borrowed = {}
     if form and has_columns(rows, "driver_circuit_avg"):
         borrowed["driver_circuit_avg"] = F.coalesce(finite("driver_circuit_avg"), form)
-    medians = exact_medians(rows.withColumns(borrowed), measure_columns(rows, unfilled))
+    teaching = rows if learn_where is None else rows.where(learn_where)
+    medians = exact_medians(teaching.withColumns(borrowed), measure_columns(rows, unfilled))
     if fill_form_first and form in medians:
         rows = fill_gaps(rows, {form: medians[form]})
     return fill_gaps(rows.withColumns(borrowed), medians, MIDFIELD)
@@ -95,7 +103,10 @@ class _FeatureBuilder:
         self._helpers = [] if has_columns(entries, CONTENT_ORDER) else [CONTENT_ORDER]
         self._source, self._tie_break = with_tie_break(coerce_numeric(entries, MEASURED_INPUTS))
         self._rows = self._source
-        self._careers = drivers.driver_careers(self._source, self._tie_break) if self._has(DRIVER) else None
+        self._hot = find_hot_keys_of_each(self._source, [keys for keys in WINDOW_KEYS if self._has(*keys)])
+        self._careers = None
+        if self._has(DRIVER):
+            self._careers = drivers.driver_careers(self._source, self._tie_break, self._hot[BY_DRIVER])
         self._career_columns: dict[str, Column] = {}
         self._teams: list[str] | None = None
 
@@ -108,7 +119,7 @@ class _FeatureBuilder:
         medians, fields, self._teams, rows = run_concurrently(
             source.sparkSession,
             lambda: exact_medians(source, [name for name in ("grid", LABEL, "dnf") if self._has(name)]),
-            lambda: races.race_fields(source, self._tie_break),
+            lambda: races.race_fields(source, self._tie_break, self._hot.get(BY_RACE)),
             lambda: teams.team_vocabulary(source) if self._has(teams.TEAM) else None,
             lambda: teams.add_team_strength(source) if self._has(*teams.TEAM_SEASON, LABEL) else source,
         )
@@ -135,6 +146,6 @@ class _FeatureBuilder:
         """Compute the planned features once; taking medians reads them several times."""
         rows = self._careers.attach(self._rows, self._career_columns) if self._career_columns else self._rows
         if "driver_season_points" in self._career_columns:
-            rows = drivers.add_season_rank(rows, self._tie_break, find_hot_keys(self._source, MEETING))
+            rows = drivers.add_season_rank(rows, self._tie_break, self._hot[MEETING])
         rows = materialize_columnar(rows.drop(*self._helpers))
         return rows if self._teams is None else teams.add_team_flags(rows, self._teams)

@@ -10,33 +10,35 @@ from pyspark.sql import functions as F
 from chequered.operators.conform import coerce_numeric, has_columns
 from chequered.operators.medians import exact_medians
 from chequered.operators.ordered import OrderedGroups
+from chequered.operators.skew import HotKeys
 
 RACE = "session_key_race"
 
 
-def race_fields(entries: DataFrame, tie_break: Sequence[str]) -> OrderedGroups | None:
+def race_fields(entries: DataFrame, tie_break: Sequence[str], hot: HotKeys | None = None) -> OrderedGroups | None:
     """Each race's entries, fastest qualifier first; None if the table names no races or no drivers."""
     if not has_columns(entries, RACE, "driver_number"):
         return None
     pace = ["best_qual_sec"] if has_columns(entries, "best_qual_sec") else []
-    return OrderedGroups(entries, [RACE], [*pace, *tie_break])
+    return OrderedGroups(entries, [RACE], [*pace, *tie_break], hot)
 
 
-def _field_size(fields: OrderedGroups) -> Column:
+def field_size(fields: OrderedGroups) -> Column:
+    """The number of the race's entries that name a driver."""
     return F.when(F.col(RACE).isNotNull(), fields.total(F.col("driver_number").isNotNull().cast("int")))
 
 
 def grid_columns(entries: DataFrame, fields: OrderedGroups | None, median_slot: float | None) -> dict[str, Column]:
     """The filled starting slot and its share of the field. Without races, the table is one field."""
     slot = F.coalesce("grid", F.lit(median_slot))
-    size = F.lit(entries.count()) if fields is None else _field_size(fields)
+    size = F.lit(entries.count()) if fields is None else field_size(fields)
     return {"grid_fill": slot, "grid_norm": F.try_divide(slot, size)}
 
 
 def qualifying_columns(fields: OrderedGroups) -> dict[str, Column]:
     """The rank of the qualifying time in the race, and that rank as a share of the field."""
     rank = F.when(F.col(RACE).isNotNull(), fields.rank())
-    return {"best_qual_rank": rank, "qual_rank_norm": F.try_divide(rank, _field_size(fields))}
+    return {"best_qual_rank": rank, "qual_rank_norm": F.try_divide(rank, field_size(fields))}
 
 
 def add_grid_features(entries: DataFrame, tie_break: Sequence[str] = ("entry_id",)) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chequered.functions.text import contains_ignoring_case, equals_ignoring_case
@@ -17,9 +17,14 @@ STUDY_RACES = 23
 STUDY_SEED = 42
 
 
+def is_race() -> Column:
+    """Whether a session's whole name is 'Race'."""
+    return equals_ignoring_case("session_name", "Race")
+
+
 def race_sessions(sessions: DataFrame) -> DataFrame:
     """The sessions named 'Race' that belong to a meeting. Sprints are not races."""
-    return sessions.where(F.col("meeting_key").isNotNull() & equals_ignoring_case("session_name", "Race"))
+    return sessions.where(F.col("meeting_key").isNotNull() & is_race())
 
 
 def qualifying_sessions(sessions: DataFrame) -> DataFrame:

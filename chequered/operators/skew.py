@@ -7,8 +7,10 @@ all rows. The operators therefore measure their keys first and split the few tha
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -86,18 +88,32 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], largest: int | None = No
     There are fewer such keys than shuffle partitions, whatever the size of the table. A caller
     that knows the ``largest`` size a key can have may save the scan.
     """
-    spark = rows.sparkSession
-    hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    hot_rows = _hot_key_rows(rows.sparkSession)
     if largest is not None and largest <= hot_rows:
         return HotKeys(tuple(keys), {}, hot_rows)
-    partitions = shuffle_partitions(spark)
+    return find_hot_keys_of_each(rows, [tuple(keys)])[tuple(keys)]
+
+
+def find_hot_keys_of_each(rows: DataFrame, groupings: Sequence[tuple[str, ...]]) -> dict[tuple[str, ...], HotKeys]:
+    """As :func:`find_hot_keys` for several groupings of one table, in a single scan."""
+    if not groupings:
+        return {}
+    hot_rows, partitions = _hot_key_rows(rows.sparkSession), shuffle_partitions(rows.sparkSession)
     rate = min(1.0, SAMPLES_PER_HOT_KEY / hot_rows)
-    sampled = rows.select(key_hash(keys).alias("key")).sample(rate, SAMPLE_SEED).rollup("key").count()
-    frequent = sampled.where(F.col("count") > hot_rows * rate).orderBy(F.desc("count")).take(partitions + 1)
-    sizes = {key: math.ceil(seen / rate) for key, seen in frequent}
-    partition_rows = sizes.pop(None, 0) // partitions
-    hot = {key: size for key, size in sizes.items() if size > HOT_KEY_PARTITIONS * partition_rows}
-    return HotKeys(tuple(keys), hot, math.ceil(max(hot_rows, partition_rows) / BLOCKS_PER_PARTITION))
+    sampled = rows.select(F.array(*map(key_hash, groupings)).alias("keys")).sample(rate, SAMPLE_SEED)
+    counted = sampled.select(F.posexplode("keys").alias("grouping", "key")).rollup("grouping", "key").count()
+    frequent = counted.where(F.col("count") > hot_rows * rate).orderBy(F.desc("count"))
+    largest, found = frequent.take(len(groupings) * (partitions + 1) + 1), {}
+    for number, keys in enumerate(groupings):
+        sizes = {key: math.ceil(seen / rate) for grouping, key, seen in largest if grouping == number}
+        partition_rows = sizes.pop(None, 0) // partitions
+        hot = {key: size for key, size in sizes.items() if size > HOT_KEY_PARTITIONS * partition_rows}
+        found[keys] = HotKeys(keys, hot, math.ceil(max(hot_rows, partition_rows) / BLOCKS_PER_PARTITION))
+    return found
+
+
+def _hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -154,8 +170,8 @@ def lookup_join(
 def restriction_to(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A transformation that keeps the rows which agree with some row of ``keys`` on all its columns.
 
-    The range of the first column reaches the scan, so a small batch skips most row groups of a large table.
+    The range of each column reaches the scan, so a small batch skips most row groups of a large table.
     """
-    leading = F.col(keys.columns[0])
-    lowest, highest = keys.agg(F.min(leading), F.max(leading)).first()
-    return lambda rows: rows.where(leading.between(lowest, highest)).join(keys, keys.columns, "left_semi")
+    ranges = keys.agg(*(F.array(F.min(name), F.max(name)) for name in keys.columns)).first()
+    in_range = reduce(operator.and_, (F.col(name).between(*ends) for name, ends in zip(keys.columns, ranges)))
+    return lambda rows: rows.where(in_range).join(keys, keys.columns, "left_semi")

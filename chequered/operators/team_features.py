@@ -21,18 +21,19 @@ TEAM_SEASON = ("year", TEAM)
 MAX_TEAMS = 100_000
 
 
+def team_season_means(entries: DataFrame, finish: str = LABEL) -> DataFrame:
+    """Each named team's mean finish in each season, as ``team_mean_pos_year``."""
+    named_teams = entries.where(F.col(TEAM).isNotNull())
+    return named_teams.groupBy(*TEAM_SEASON).agg(F.avg(finite(finish)).alias("team_mean_pos_year"))
+
+
 def add_team_strength(entries: DataFrame, finish: str = LABEL) -> DataFrame:
     """Add ``team_mean_pos_year``, the team's mean finish that season, and its negation ``team_strength``.
 
     The mean covers the whole season, the row's own race and later ones included, so it leaks the label.
     :func:`add_team_strength_to_date` does not.
     """
-    means = (
-        entries.where(F.col(TEAM).isNotNull())
-        .groupBy(*TEAM_SEASON)
-        .agg(F.avg(finite(finish)).alias("team_mean_pos_year"))
-    )
-    joined = lookup_join(entries.drop("team_mean_pos_year"), means, TEAM_SEASON)
+    joined = lookup_join(entries.drop("team_mean_pos_year"), team_season_means(entries, finish), TEAM_SEASON)
     return joined.withColumn("team_strength", -F.col("team_mean_pos_year"))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,30 +16,39 @@ from chequered.schemas import KEY_COLUMNS
 
 @dataclass(frozen=True)
 class TrainingTable:
-    """Rows with a valid label and no gaps, their model inputs in order, and what orders tied rows."""
+    """Rows with a valid label and no gaps, their model inputs in order, and what orders tied rows.
+
+    ``unfiltered`` also has the entries whose finish is out of range.
+    """
 
     rows: DataFrame
     features: list[str]
     tie_break: tuple[str, ...]
     year_column: str
+    unfiltered: DataFrame
 
     def split(self, test_year: int = TEST_YEAR) -> DataFrame:
         """The rows with their ``side``: by season if possible, else the earliest 80% against the rest."""
         return split_for_training(self.rows, self.tie_break, self.year_column, test_year)
 
 
-def build_training_table(entries: DataFrame, target: str = "position", year_column: str = "year") -> TrainingTable:
+def build_training_table(
+    entries: DataFrame, target: str = "position", year_column: str = "year", identifiers: Collection[str] = ()
+) -> TrainingTable:
     """Label and featurise all entries, and only then keep the finishes from 1 to 20.
 
     Dropped rows thus still shape history and medians, and unclassified drivers stay with the median finish.
+    Columns named as ``identifiers`` are neither model inputs nor the source of any.
     """
     labelled, tie_break = with_tie_break(with_label(entries, target))
+    labelled = labelled.drop(*(name for name in identifiers if name not in (*tie_break, year_column)))
     if set(KEY_PREDICTORS) & set(labelled.columns):
         # Engineered features will exist, so other columns need not be shuffled and filled.
         needed = {*KEY_COLUMNS, *FEATURE_INPUTS, *select_features(labelled), *tie_break, year_column}
         labelled = labelled.select(*(named(name) for name in labelled.columns if name in needed))
-    rows = trainable_rows(add_all_features(labelled, unfilled=[year_column]))
-    features = select_features(rows, exclude=[target, *tie_break])
+    unfiltered = add_all_features(labelled, unfilled=[year_column])
+    rows = trainable_rows(unfiltered)
+    features = select_features(rows, exclude=[target, *tie_break, *identifiers])
     if not features:
         raise ValueError("The table has no numeric feature to train on")
-    return TrainingTable(rows, features, tie_break, year_column)
+    return TrainingTable(rows, features, tie_break, year_column, unfiltered)
