@@ -37,7 +37,7 @@ DEFAULTS = {
     },
     FOREST: {"n_estimators": 300, "max_depth": 6, "max_features": "all", "random_state": 42},
     BOOSTED: {"n_estimators": 300, "learning_rate": 0.05, "max_depth": 4, "random_state": 42},
-    RIDGE: {"alpha": 1.0},
+    RIDGE: {"alpha": 1.0, "fit_intercept": True},
     CLASSIFIER: {"n_estimators": 400, "max_depth": 5, "max_features": "sqrt", "random_state": 42},
 }
 
@@ -57,7 +57,7 @@ class ModelSpec:
     def __post_init__(self):
         if self.kind not in DEFAULTS:
             raise ValueError(f"Unknown model kind {self.kind!r}; the kinds are {', '.join(DEFAULTS)}")
-        unknown = sorted(set(self.params) - {"alpha", "random_state"})
+        unknown = sorted(set(self.params) - {*DEFAULTS[RIDGE], "random_state"})
         if self.kind == RIDGE and unknown:
             raise ValueError(f"Unknown model parameters {unknown}")
 
@@ -67,9 +67,9 @@ class ModelSpec:
         merged = {**DEFAULTS[self.kind], **self.overrides}
         return {name: value for name, value in merged.items() if name not in SINGLE_MACHINE_PARAMETERS}
 
-    def estimator(self) -> TreeEstimator:
-        """The MLlib estimator behind a tree kind."""
-        return tree_estimator(ESTIMATORS[self.kind], self.params)
+    def estimator(self, n_rows: int = 1) -> TreeEstimator:
+        """The MLlib estimator behind a tree kind. ``n_rows`` matters only to a sample size that is given in rows."""
+        return tree_estimator(ESTIMATORS[self.kind], self.params, n_rows)
 
     def fit(self, rows: DataFrame, features: Sequence[str], label: str = LABEL) -> PositionModel:
         """Fit one model on all rows, which must have no gaps."""
@@ -81,9 +81,10 @@ class ModelSpec:
         """Fit one model per subset, on the rows whose ``part`` (a fold or a season) is in it."""
         inputs = Inputs.of(rows, features)
         if self.kind == RIDGE and subsets:
-            return fit_ridge(rows, inputs, label, part, subsets, float(self.params["alpha"]))
+            alpha, fit_intercept = float(self.params["alpha"]), bool(self.params["fit_intercept"])
+            return fit_ridge(rows, inputs, label, part, subsets, alpha, fit_intercept)
         return map_concurrently(
             rows.sparkSession,
-            lambda subset: fit_trees(self.kind, self.estimator(), rows.where(part.isin(list(subset))), inputs, label),
+            lambda subset: fit_trees(self.kind, self.estimator, rows.where(part.isin(list(subset))), inputs, label),
             subsets,
         )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel
@@ -12,7 +12,7 @@ from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionMode
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chequered.functions.columns import constant_array, named
+from chequered.functions.columns import quoted
 from chequered.operators.team_features import flagged_teams
 from chequered.schemas import TEAM_FLAGS
 from chequered.sources import files
@@ -45,20 +45,25 @@ class Inputs:
         """One name for each element of the input vector."""
         return [*self.numbers, *(f"team_{team}" for team in self.teams)]
 
-    def array(self, rows: DataFrame) -> Column:
-        """The inputs of each row. Flags laid out for other teams are matched up by name."""
+    def expressions(self, rows: DataFrame) -> list[str]:
+        """SQL for each input of a row. Flags laid out for other teams are matched up by name."""
         missing = {*self.numbers, *([TEAM_FLAGS] if self.teams else [])} - set(rows.columns)
         if missing:
             raise KeyError(f"The table lacks the model's features {sorted(missing)}")
-        numbers = F.array(*(named(name).cast("double") for name in self.numbers))
-        if not self.teams:
-            return numbers
-        flags, offered = F.col(TEAM_FLAGS), flagged_teams(rows)
-        if offered is not None and offered != self.teams:
-            index_of = {team: index for index, team in enumerate(offered)}
-            indexes = constant_array((index_of.get(team, -1) for team in self.teams), "int")
-            flags = F.transform(indexes, lambda index: F.coalesce(F.get(TEAM_FLAGS, index), F.lit(0)))
-        return F.concat(numbers, flags.cast("array<double>"))
+        offered = flagged_teams(rows)
+        places = {team: place for place, team in enumerate(self.teams if offered is None else offered)}
+        flags = (f"{TEAM_FLAGS}[{places[team]}]" if team in places else "0" for team in self.teams)
+        return [f"double({value})" for value in (*map(quoted, self.numbers), *flags)]
+
+    def array(self, rows: DataFrame) -> Column:
+        """The inputs of each row."""
+        return F.expr(f"array({', '.join(self.expressions(rows))})")
+
+
+def _sum_of(terms: Sequence[str]) -> str:
+    """SQL for a sum, nested by halves so that many terms do not make a deep expression."""
+    half = len(terms) // 2
+    return f"({_sum_of(terms[:half])} + {_sum_of(terms[half:])})" if half else terms[0]
 
 
 @dataclass(frozen=True)
@@ -76,10 +81,10 @@ class PositionModel(ABC):
     def _save_parameters(self, path: str) -> dict:
         """Store what was learned, and return what the manifest must hold to find it again."""
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model under ``path``. Its manifest, which lists the features, is written last."""
-        manifest = {"kind": self.kind, "inputs": asdict(self.inputs), **self._save_parameters(path)}
-        files.write_json(spark, files.join(path, MANIFEST), manifest)
+    def save(self, spark: SparkSession, path: str, params: Mapping[str, object] | None = None) -> None:
+        """Store the model under ``path``. Its manifest, with the features and the ``params`` used, is written last."""
+        manifest = {"kind": self.kind, "params": dict(params or {}), "inputs": asdict(self.inputs)}
+        files.write_json(spark, files.join(path, MANIFEST), manifest | self._save_parameters(path))
 
 
 @dataclass(frozen=True)
@@ -91,9 +96,8 @@ class LinearModel(PositionModel):
 
     def estimate(self, rows: DataFrame) -> Column:
         """The prediction for ``rows`` as a plain expression."""
-        weights = constant_array(self.weights, "double")
-        terms = F.zip_with(self.inputs.array(rows), weights, lambda value, weight: value * weight)
-        return F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)
+        terms = [f"{weight!r}D * {value}" for weight, value in zip(self.weights, self.inputs.expressions(rows))]
+        return F.expr(_sum_of([f"{self.intercept!r}D", *terms]))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(PREDICTION, self.estimate(rows))

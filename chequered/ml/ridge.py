@@ -7,8 +7,9 @@ which sends MLlib's normal-equation solver to an iterative fallback.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,56 +20,86 @@ from chequered.ml.models import Inputs, LinearModel
 
 # The sums of one part grow with the square of the inputs: 8 MB at this bound.
 MAX_INPUTS = 1024
-# An input whose variance is below this share of its mean square is constant, and gets no weight.
-ROUNDING_NOISE = 1e-13
+
+
+class _Sums(NamedTuple):
+    """Over some rows of 1, the inputs and the label: the matrix of summed products, and each column's range."""
+
+    products: np.ndarray
+    lowest: np.ndarray
+    highest: np.ndarray
+
+    def plus(self, other: _Sums) -> _Sums:
+        ranges = np.minimum(self.lowest, other.lowest), np.maximum(self.highest, other.highest)
+        return _Sums(self.products + other.products, *ranges)
 
 
 def fit_ridge(
-    rows: DataFrame, inputs: Inputs, label: str, part: Column, subsets: Sequence[Collection[int]], alpha: float
+    rows: DataFrame,
+    inputs: Inputs,
+    label: str,
+    part: Column,
+    subsets: Sequence[Collection[int]],
+    alpha: float,
+    fit_intercept: bool = True,
 ) -> list[LinearModel]:
     """One model for each subset of the values of ``part``.
 
     Each minimises the sum of squared errors plus ``alpha`` times the sum of squared weights. Inputs are not
-    scaled, and the intercept is not penalised.
+    scaled, and the intercept is not penalised; without ``fit_intercept`` it is 0.
     """
     if len(inputs.names) > MAX_INPUTS:
         raise ValueError(f"Ridge regression takes at most {MAX_INPUTS} inputs")
     values = F.concat(F.array(F.lit(1.0)), inputs.array(rows), F.array(F.col(label).cast("double")))
-    used = rows.where(part.isin(list(set().union(*subsets))))
-    sums = _sums_of_products(used.select(part.alias("part"), values.alias("values")), len(inputs.names) + 2)
-    return [_solve([sums[name] for name in subset if name in sums], alpha, inputs) for subset in subsets]
+    table = rows.where(part.isin(list(set().union(*subsets)))).select(part.alias("part"), values.alias("values"))
+    any_row = table.first()
+    if any_row is None:
+        raise ValueError("There are no rows to fit")
+    # Products are summed about one of the rows, so that a large offset cannot swamp an input's variation.
+    origin = np.array([0, *any_row["values"][1:]], float)
+    sums = _sums_by_part(table, origin)
+    chosen = [[sums[name] for name in subset if name in sums] for subset in subsets]
+    if not all(chosen):
+        raise ValueError("There are no rows to fit")
+    return [_solve(reduce(_Sums.plus, parts), origin[1:], alpha, fit_intercept, inputs) for parts in chosen]
 
 
-def _sums_of_products(table: DataFrame, width: int) -> dict[int, np.ndarray]:
-    """Per part, the matrix of summed products of each row's values: 1, the inputs and the label."""
+def _sums_by_part(table: DataFrame, origin: np.ndarray) -> dict[int, _Sums]:
+    width = len(origin)
 
     def accumulate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = defaultdict(float)
+        sums = {}
         for batch in batches:
             parts, values = np.asarray(batch["part"]), np.asarray(batch["values"].flatten()).reshape(-1, width)
-            for part in np.unique(parts):
-                block = values[parts == part]
-                sums[int(part)] += block.T @ block
-        for part, matrix in sums.items():
-            cells = np.arange(matrix.size)
-            yield pa.record_batch({"part": np.full_like(cells, part), "cell": cells, "product": matrix.ravel()})
-
-    partial = table.mapInArrow(accumulate, "part long, cell long, product double")
-    totals = partial.groupBy("part", "cell").agg(F.sum("product").alias("product")).toArrow().to_pandas()
-    if not np.isfinite(totals["product"]).all():
+            for part in np.unique(parts).tolist():
+                block = values[parts == part] - origin
+                own = _Sums(block.T @ block, block.min(axis=0), block.max(axis=0))
+                sums[part] = own.plus(sums[part]) if part in sums else own
+        for part, (products, lowest, highest) in sums.items():
+            cells = np.arange(products.size)
+            ranges = {"low": np.tile(lowest, width), "high": np.tile(highest, width)}
+            yield pa.record_batch({"part": np.full_like(cells, part), "cell": cells, "sum": products.ravel(), **ranges})
+
+    partial = table.mapInArrow(accumulate, "part long, cell long, sum double, low double, high double")
+    merged = F.sum("sum").alias("sum"), F.min("low").alias("low"), F.max("high").alias("high")
+    totals = partial.groupBy("part", "cell").agg(*merged).toArrow().to_pandas()
+    if not np.isfinite(totals["sum"]).all():
         raise ValueError("The training rows hold missing or infinite values; fill them first")
-    by_part = totals.sort_values("cell").groupby("part")["product"]
-    return {part: cells.to_numpy().reshape(width, width) for part, cells in by_part}
+    return {
+        part: _Sums(cells["sum"].to_numpy().reshape(width, width), *cells[["low", "high"]].to_numpy()[:width].T)
+        for part, cells in totals.sort_values("cell").groupby("part")
+    }
 
 
-def _solve(parts: Sequence[np.ndarray], alpha: float, inputs: Inputs) -> LinearModel:
-    if not parts:
-        raise ValueError("There are no rows to fit")
-    products = sum(parts)
-    count, sums = products[0, 0], products[0, 1:]
-    centred = products[1:, 1:] - np.outer(sums, sums) / count
-    varying = np.flatnonzero(centred.diagonal()[:-1] > ROUNDING_NOISE * products.diagonal()[1:-1])
-    system, target = centred[np.ix_(varying, varying)] + alpha * np.eye(len(varying)), centred[varying, -1]
+def _solve(sums: _Sums, origin: np.ndarray, alpha: float, fit_intercept: bool, inputs: Inputs) -> LinearModel:
+    count, totals = sums.products[0, 0], sums.products[0, 1:]
+    means, scatter = origin + totals / count, sums.products[1:, 1:] - np.outer(totals, totals) / count
+    if fit_intercept:
+        fitted = np.flatnonzero((sums.lowest < sums.highest)[1:-1])
+    else:
+        fitted, scatter = np.arange(len(inputs.names)), scatter + count * np.outer(means, means)
+    system, target = scatter[np.ix_(fitted, fitted)] + alpha * np.eye(len(fitted)), scatter[fitted, -1]
     weights = np.zeros(len(inputs.names))
-    weights[varying] = np.linalg.solve(system, target) if alpha > 0 else np.linalg.lstsq(system, target)[0]
-    return LinearModel("ridge", inputs, weights.tolist(), float((sums[-1] - sums[:-1] @ weights) / count))
+    weights[fitted] = np.linalg.solve(system, target) if alpha > 0 else np.linalg.lstsq(system, target)[0]
+    intercept = float(means[-1] - means[:-1] @ weights) if fit_intercept else 0.0
+    return LinearModel("ridge", inputs, weights.tolist(), intercept)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
@@ -22,7 +22,9 @@ DEEPEST_TREE = 30
 # trees at once and has that much more to do for each row.
 MIN_BOOSTING_TASK_ROWS = 4_000
 MIN_FOREST_TASK_ROWS = 800
-MAX_TASK_ROWS = 1_000_000
+MAX_TASK_ROWS = 250_000
+SPREAD_TASKS = 8
+COPIES_PER_PIECE = 64
 
 # Parameters that MLlib has under another name.
 MLLIB_NAMES = {
@@ -34,6 +36,9 @@ MLLIB_NAMES = {
     "min_impurity_decrease": "minInfoGain",
     "random_state": "seed",
 }
+LEAF_LIMITS = ("num_leaves", "max_leaves", "max_leaf_nodes")
+# Penalties that MLlib's trees do not have. Only 0, which switches them off, can be honoured.
+PENALTIES = ("gamma", "min_split_gain", "reg_alpha", "reg_lambda")
 
 TreeEstimator = GBTRegressor | RandomForestRegressor | RandomForestClassifier
 
@@ -61,8 +66,8 @@ Forest = _with_lazy_trees(RandomForestRegressor, RandomForestRegressionModel)
 VotingForest = _with_lazy_trees(RandomForestClassifier, RandomForestClassificationModel)
 
 
-def tree_estimator(estimator_type: type[TreeEstimator], params: Mapping[str, object]) -> TreeEstimator:
-    """An MLlib estimator from parameters under their customary names or MLlib's own."""
+def tree_estimator(estimator_type: type[TreeEstimator], params: Mapping[str, object], n_rows: int) -> TreeEstimator:
+    """An MLlib estimator for ``n_rows`` examples, from parameters under their customary names or MLlib's own."""
     estimator = estimator_type(featuresCol=VECTOR)
     if estimator_type is VotingForest:
         estimator.setParams(probabilityCol=PROBABILITIES, rawPredictionCol="", predictionCol="")
@@ -78,41 +83,60 @@ def tree_estimator(estimator_type: type[TreeEstimator], params: Mapping[str, obj
         elif name in ("colsample_bytree", "max_features"):
             whole = value is None or (name == "colsample_bytree" and value == 1)
             settings["featureSubsetStrategy"] = "all" if whole else str(value)
-        elif name != "num_leaves":
+        elif name == "max_samples" and estimator_type is not Booster:
+            settings["subsamplingRate"] = min(value / n_rows, 1.0) if isinstance(value, int) else value or 1.0
+        elif name in PENALTIES:
+            if value:
+                raise ValueError(f"The model parameter {name!r} cannot be honoured: these trees have no such penalty")
+        elif name not in LEAF_LIMITS:
             settings[MLLIB_NAMES.get(name, name)] = value
-    if "num_leaves" in params:
-        # MLlib grows whole levels: this is the deepest tree that keeps within the leaf limit.
-        deepest = int(params["num_leaves"]).bit_length() - 1
-        settings["maxDepth"] = min(deepest, settings.get("maxDepth", deepest))
+    if leaves := min((int(params[name]) for name in LEAF_LIMITS if params.get(name)), default=None):
+        settings |= _leaf_limit(leaves, settings.get("maxDepth"))
     unknown = sorted(name for name in settings if not estimator.hasParam(name))
     if unknown:
         raise ValueError(f"Unknown model parameters {unknown}")
     return estimator.setParams(**settings)
 
 
-def fit_trees(kind: str, estimator: TreeEstimator, rows: DataFrame, inputs: Inputs, label: str) -> TreeModel:
-    """Fit an ensemble on all of ``rows``."""
+def _leaf_limit(leaves: int, depth: int | None) -> dict[str, float]:
+    """Keep a tree within ``leaves`` at any depth: no more fit if each holds over 1 / (leaves + 1) of the rows.
+
+    Unless a depth is given, the tree may grow one level deeper than a balanced one with that many leaves.
+    """
+    depth = min(depth or (leaves - 1).bit_length() + 1, leaves - 1, DEEPEST_TREE)
+    return {"maxDepth": depth, "minWeightFractionPerNode": (1 + 1e-9) / (leaves + 1) if 2**depth > leaves else 0.0}
+
+
+def fit_trees(
+    kind: str, estimator_for: Callable[[int], TreeEstimator], rows: DataFrame, inputs: Inputs, label: str
+) -> TreeModel:
+    """Fit an ensemble on all of ``rows``, with the estimator that suits their number."""
     examples = rows.select(inputs.array(rows).alias(VECTOR), F.col(label).alias("label"))
+    count = examples.count()
+    if not count:
+        raise ValueError("There are no rows to fit")
+    estimator = estimator_for(count)
     task_rows = MIN_BOOSTING_TASK_ROWS if isinstance(estimator, GBTRegressor) else MIN_FOREST_TASK_ROWS
+    examples = _laid_out(examples, count, task_rows)
     if not isinstance(estimator, RandomForestClassifier):
-        return TreeModel(kind, inputs, estimator.fit(_laid_out(examples, examples.count(), task_rows)))
-    sizes = dict(collect_bounded(examples.groupBy("label").count(), MAX_CLASSES, "classes"))
-    classes = sorted(sizes)
+        return TreeModel(kind, inputs, estimator.fit(examples))
+    classes = sorted(value for (value,) in collect_bounded(examples.select("label").distinct(), MAX_CLASSES, "classes"))
     index = F.array_position(F.lit(classes), F.col("label")) - 1.0
     nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
-    examples = _laid_out(examples, sum(sizes.values()), task_rows)
     forest = estimator.fit(examples.select(VECTOR, index.alias("label", metadata=nominal)))
     return ClassifierModel(kind, inputs, forest, classes)
 
 
 def _laid_out(examples: DataFrame, count: int, min_task_rows: int) -> DataFrame:
-    """The examples in even partitions on shared storage.
+    """The examples in even partitions on shared storage, placed and ordered by their values alone.
 
-    MLlib draws its row samples by position, so a partition that is lost must come back in the same order.
+    MLlib draws its samples by position, so the layout must not depend on the cores, on the input's partitions or on
+    lost tasks. Equal examples are dealt out in small pieces, or a frequent one would fill a partition.
     """
-    if not count:
-        raise ValueError("There are no rows to fit")
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(count / MAX_TASK_ROWS), min(math.ceil(count / min_task_rows), cores))
-    spread = examples.repartition(tasks).sortWithinPartitions(F.xxhash64(VECTOR, "label"))
-    return materialize(spread.withColumn(VECTOR, array_to_vector(F.col(VECTOR))))
+    tasks = max(math.ceil(count / MAX_TASK_ROWS), min(math.ceil(count / min_task_rows), SPREAD_TASKS))
+    first_copy = F.explode(F.sequence(F.lit(1), "count", F.lit(COPIES_PER_PIECE)))
+    pieces = examples.groupBy(VECTOR, "label").count().withColumn("first_copy", first_copy)
+    lot = F.xxhash64(VECTOR, "label", "first_copy")
+    copies = F.sequence("first_copy", F.least(F.col("first_copy") + (COPIES_PER_PIECE - 1), "count"))
+    spread = pieces.repartition(tasks, lot).sortWithinPartitions(lot).withColumn("copy", F.explode(copies))
+    return materialize(spread.select(array_to_vector(F.col(VECTOR)).alias(VECTOR), "label"))

@@ -19,10 +19,11 @@ from chequered.ml.models import load_model
 from chequered.operators.splits import sides
 from chequered.operators.team_features import add_team_flags
 from chequered.operators.training_table import build_training_table
-from chequered.plans import features_sql, live, regression, regression_sql, sql_parts
+from chequered.plans import live, regression, regression_sql
 from chequered.schemas import FEATURES
 from chequered.sources.tables import load_table, table_path, write_parquet
 from tests.comparison import assert_same_table, run_sql, values
+from tests.least_squares import folded_features, least_squares, rounded_error
 
 FEW_TREES = {"n_estimators": 5}
 
@@ -36,10 +37,7 @@ WHOLE_RUNS = {
 
 @pytest.fixture(scope="module")
 def featurised(dirty_dir):
-    """The filtered feature rows with their folds, computed without Spark."""
-    kept = f"(FROM ({features_sql.ALL_FEATURES}) WHERE pos_num BETWEEN 1 AND 20)"
-    folded = f"FROM {kept} JOIN ({sql_parts.folds(kept)}) USING (meeting_key) ORDER BY entry_id"
-    return run_sql(folded, dirty_dir).to_pandas()
+    return folded_features(dirty_dir)
 
 
 @pytest.fixture(scope="module")
@@ -47,21 +45,6 @@ def small_table(spark, small_dir):
     return build_training_table(load_table(spark, small_dir, "race_entries"))
 
 
-def least_squares(train, test, alpha=1.0):
-    """Ridge as plain least squares, with one extra row that pulls each weight towards zero."""
-
-    def design(rows):
-        return np.column_stack([rows[list(FEATURES)], np.stack(rows["team_flags"]), np.ones(len(rows))])
-
-    pull = np.sqrt(alpha) * np.eye(design(train).shape[1])[:-1]
-    solution = np.linalg.lstsq(np.vstack([design(train), pull]), np.r_[train["pos_num"], np.zeros(len(pull))])[0]
-    return design(test) @ solution
-
-
-def rounded_error(train, test):
-    return np.abs(least_squares(train, test).round().clip(1, 20) - test["pos_num"]).mean()
-
-
 def error_ratio(predictions, column="prediction", power=1):
     """The model's error over the grid baseline's."""
     rows = predictions.toPandas()
@@ -123,7 +106,7 @@ def test_flags_of_another_vocabulary_are_matched_by_team(table):
     ("kind", "expected"),
     [
         (kinds.DEFAULT, {"maxIter": 500, "maxDepth": 5, "subsamplingRate": 0.8, "featureSubsetStrategy": "0.8"}),
-        (kinds.LEAF_LIMITED, {"maxIter": 500, "maxDepth": 4, "subsamplingRate": 0.8, "seed": 42}),
+        (kinds.LEAF_LIMITED, {"maxIter": 500, "maxDepth": 6, "subsamplingRate": 0.8, "seed": 42}),
         (kinds.BOOSTED, {"maxIter": 300, "maxDepth": 4, "subsamplingRate": 1.0, "featureSubsetStrategy": "all"}),
         (kinds.FOREST, {"numTrees": 300, "bootstrap": True, "featureSubsetStrategy": "all", "seed": 42}),
         (kinds.CLASSIFIER, {"numTrees": 400, "featureSubsetStrategy": "sqrt", "seed": 42}),
@@ -135,10 +118,52 @@ def test_default_parameters_reach_mllib(kind, expected):
     assert {name: estimator.getOrDefault(name) for name in expected} == expected
 
 
+@pytest.mark.parametrize("depth", [{}, {"max_depth": -1}])
+def test_the_leaf_limit_counts_leaves_at_any_depth(small_table, depth):
+    model = ModelSpec(kinds.LEAF_LIMITED, {"n_estimators": 3, **depth}).fit(small_table.rows, small_table.features)
+    assert 16 < max((tree.numNodes + 1) // 2 for tree in model.ensemble.trees) <= 31
+
+
 @pytest.mark.usefixtures("spark")
-def test_an_unlimited_depth_still_keeps_to_the_leaf_limit():
+def test_customary_parameters_are_honoured_or_refused_by_name():
     assert ModelSpec(kinds.FOREST, {"max_depth": None}).estimator().getMaxDepth() == 30
-    assert ModelSpec(kinds.LEAF_LIMITED, {"max_depth": -1, "num_leaves": 64}).estimator().getMaxDepth() == 6
+    assert ModelSpec(kinds.LEAF_LIMITED, {"max_depth": 8}).estimator().getMaxDepth() == 8
+    for given, rate in ((0.4, 0.4), (50, 0.25), (None, 1.0)):
+        assert ModelSpec(kinds.FOREST, {"max_samples": given}).estimator(200).getSubsamplingRate() == rate
+    ModelSpec(overrides={"gamma": 0}).estimator()
+    for name in ("reg_lambda", "max_samples", "fit_intercept"):
+        with pytest.raises(ValueError, match=name):
+            ModelSpec(overrides={name: 1}).estimator()
+
+
+@pytest.mark.parametrize("kind", [kinds.DEFAULT, kinds.FOREST])
+def test_trees_do_not_depend_on_cores_or_partitions(spark, small_table, monkeypatch, kind):
+    def predictions(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        model = ModelSpec(kind, {"n_estimators": 3}).fit(small_table.rows.repartition(cores), small_table.features)
+        return model.predict(small_table.rows).select("entry_id", "prediction")
+
+    assert_same_table(predictions(2), predictions(5))
+
+
+def test_thirty_boosting_rounds_beat_one(small_table):
+    train, test = sides(small_table.split())
+    stumps = {"max_depth": 1, "learning_rate": 0.3}
+    specs = {f"rounds{count}": ModelSpec(overrides={"n_estimators": count, **stumps}) for count in (1, 30)}
+    scored = validation.predict_with_each(train, test, small_table.features, specs)
+    assert error_ratio(scored.withColumn("baseline", F.col("rounds1")), "rounds30", power=2) < 0.9
+
+
+def test_an_input_with_a_large_offset_keeps_its_weight(table):
+    rows = table("lap double, pos_num double", *((1e8 + step, 1 + step) for step in range(20)))
+    assert ModelSpec(kinds.RIDGE, {"alpha": 0}).fit(rows, ["lap"]).weights == pytest.approx([1], abs=1e-9)
+
+
+def test_the_comparison_query_has_a_column_for_each_kind(spark, tiny_dir):
+    specs = {"pred_forest": ModelSpec(kinds.FOREST, FEW_TREES), "pred_ridge": ModelSpec(kinds.RIDGE)}
+    compared = regression.compare_model_kinds(spark, tiny_dir, specs=specs)
+    assert compared.columns == ["entry_id", "pos_num", "baseline", *specs]
+    assert_same_table(compared.dropna().drop(*specs), run_sql(regression_sql.STORED_TEST_SIDE, tiny_dir))
 
 
 @pytest.mark.usefixtures("spark")
