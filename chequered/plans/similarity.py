@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from chequered.operators import circuits, similar_history
 from chequered.operators.folds import FOLD, with_folds
 from chequered.operators.neighbors import APPROXIMATE_REACH
+from chequered.operators.sessions import is_race
 from chequered.operators.similar_history import AVERAGE, COUNT, HistorySetting
-from chequered.operators.splits import sides, split_by_year
+from chequered.operators.splits import TEST_YEAR, sides, split_by_year
 from chequered.operators.weekends import labelled
 from chequered.sources.tables import load_table
 
@@ -45,6 +46,12 @@ def top_k_similar(spark: SparkSession, data_dir: str) -> DataFrame:
     return circuits.similar_races(_profiles(spark, data_dir))
 
 
+def neighbors_of_chosen_races(spark: SparkSession, data_dir: str, year: int = TEST_YEAR, k: int = 5) -> DataFrame:
+    """The ``k`` most similar races of any year, described, for the races of one season alone."""
+    races = load_table(spark, data_dir, "track_sessions").where((F.col("year") == year) & is_race())
+    return circuits.describe_neighbors(_profiles(spark, data_dir), races.select("session_key"), k)
+
+
 def approx_top_k_similar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight close neighbours for every race, from a search that visits far fewer cells than the exact one."""
     return circuits.similar_races(_profiles(spark, data_dir), reach=APPROXIMATE_REACH)

@@ -104,3 +104,10 @@ SETTING_SCORES = f"WITH nearest AS MATERIALIZED ({_neighbors(16)})" + " UNION AL
     FROM ({_history(_BY_SEASON, alpha, f"FROM nearest WHERE place <= {k}")})"""
     for k, alpha in product((5, 8, 16), ("0", "0.5", "1"))
 )
+
+NEIGHBORS_OF_2025_RACES = f"""
+SELECT target_key, place, neighbor_key, similarity, year, location, session_name
+FROM ({EIGHT_NEIGHBORS}) JOIN circuit_profiles ON session_key = neighbor_key
+WHERE place <= 5 AND target_key IN (
+    SELECT session_key FROM track_sessions WHERE year = 2025 AND lower(session_name) = 'race')
+"""

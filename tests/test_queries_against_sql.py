@@ -87,6 +87,7 @@ STATED_IN_SQL = {
     similarity.zscore_by_year: similarity_sql.STANDARD_SCORES,
     similarity.cosine_pairs: similarity_sql.NEARLY_ALIKE_PAIRS,
     similarity.top_k_similar: similarity_sql.EIGHT_NEIGHBORS,
+    similarity.neighbors_of_chosen_races: similarity_sql.NEIGHBORS_OF_2025_RACES,
     similarity.similar_race_groups: similarity_sql.RACE_FAMILIES,
     similarity.recency_weight: similarity_sql.DECAYED_NEIGHBORS,
     similarity.similarity_history: similarity_sql.SIMILAR_HISTORY,

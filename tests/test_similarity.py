@@ -11,7 +11,7 @@ from chequered.operators import cells, circuits, neighbors
 from chequered.operators.components import connected_components
 from chequered.operators.similar_history import HistorySetting, add_similar_history
 from chequered.plans import similarity, similarity_sql
-from tests.comparison import assert_same_table, run_sql
+from tests.comparison import assert_same_table, run_sql, treated_as_huge
 
 
 def normalised(vectors):
@@ -65,14 +65,52 @@ def test_similar_pairs_equal_brute_force(table, cloud, threshold):
     assert sorted(found.toArrow().to_pandas().to_numpy().tolist()) == expected
 
 
-def test_a_vector_visits_few_of_many_cells_and_copies_are_divided():
-    chance = np.random.default_rng(2)
-    units = normalised(np.concatenate([chance.normal(size=(20_000, 4)), np.ones((10_000, 4))]))
+@pytest.mark.parametrize("cell_rows", [cells.CELL_ROWS, 2])
+def test_targets_get_the_neighbors_that_a_full_search_gives_them(table, cloud, cell_rows):
+    chosen = range(0, len(cloud), 7)
+    targets = table("key long", *((key,) for key in (*chosen, 0, None, -5)))
+    found = neighbors.nearest_neighbors(as_table(table, cloud), 9, targets=targets, cell_rows=cell_rows)
+    expected = [row for row in brute_force_neighbors(cloud, 9) if row[0] in chosen]
+    assert sorted(found.drop("similarity").collect()) == expected
+
+
+def test_copies_are_divided_among_cells():
+    units = normalised(np.concatenate([np.random.default_rng(2).normal(size=(20_000, 4)), np.ones((10_000, 4))]))
     points = cells.Points(np.arange(len(units)), units)
-    tree = cells.CellTree(points, depth=8)
-    assert np.bincount(tree.home(points)).max() < 2 * len(units) / 256
-    visits, _ = tree.within_reach(points.pick(np.arange(20_000)), np.full(20_000, 0.995))
-    assert len(visits) / 20_000 < 10
+    assert np.bincount(cells.CellTree(points, depth=8).home(points)).max() < 2 * len(units) / 256
+
+
+def profile_like(count):
+    """Eleven correlated measures, with about ten races to a circuit."""
+    chance = np.random.default_rng(3)
+    centres = chance.normal(size=(count // 10, 11)) * 0.8 ** np.arange(11)
+    return normalised(centres[chance.integers(0, len(centres), count)] + chance.normal(size=(count, 11)) / 10)
+
+
+def test_in_eleven_dimensions_a_vector_visits_few_of_many_cells():
+    points = cells.Points(np.arange(60_000), profile_like(60_000))
+    tree = cells.CellTree(points, depth=9)
+    filled, lowest, highest = tree.cell_bounds(points)
+    tree.shrink(filled[:, None], np.arange(11), lowest, highest)
+    homes, asking = tree.home(points), points.pick(np.arange(300))
+    first_cells = tree.nearest_cells(asking, neighbors.FIRST_CELLS)
+    floors = [np.sort(points.units[np.isin(homes, near)] @ unit)[-9] for near, unit in zip(first_cells, asking.units)]
+    visits, _ = tree.within_reach(asking, np.array(floors))
+    assert len(visits) / 300 < 512 / 10
+
+
+def test_approximate_neighbors_among_many_cells_ignore_the_partitioning(spark, table):
+    vectors = profile_like(3200)
+
+    def found():
+        rows = neighbors.nearest_neighbors(as_table(table, vectors), reach=neighbors.APPROXIMATE_REACH, cell_rows=50)
+        return set(rows.select("target_key", "neighbor_key").collect())
+
+    on_eight = found()
+    with treated_as_huge(spark):
+        assert found() == on_eight
+    exact = {(target, other) for target, _, other in brute_force_neighbors(vectors, 8)}
+    assert 0.95 * len(exact) < len(on_eight & exact) < len(exact)
 
 
 def test_a_cell_too_large_to_compare_at_once_is_divided_again():
@@ -80,7 +118,7 @@ def test_a_cell_too_large_to_compare_at_once_is_divided_again():
     residents = cells.Residents(cells.Points(np.arange(len(units)), units))
     assert len(residents.parts) == 4
     asked = np.arange(50)
-    matches = residents.matches(residents.points.pick(asked), residents.kth_best(3)[asked] - 1e-9, 3)
+    matches = residents.matches(residents.points.pick(asked), np.full(50, 0.9), 3)
     found = {pair for guests, hosts in matches for pair in zip(guests.keys, hosts.keys)}
     assert found >= {(key, other) for key in asked for other in np.argsort(-units @ units[key])[1:4]}
 
