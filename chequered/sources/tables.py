@@ -9,9 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from chequered.functions.columns import named
 from chequered.sources import files
 
+KEYED_TABLE_MARKER = "_keyed_table.json"
+
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored table; a missing one is a ``FileNotFoundError``."""
+    """Read a plain stored table; a missing one is a ``FileNotFoundError``."""
+    if files.exists(spark, files.join(path, KEYED_TABLE_MARKER)):
+        raise ValueError(f"{path} also holds superseded rows; read it with read_table")
     return spark.read.parquet(files.require(spark, path, "Parquet table"))
 
 

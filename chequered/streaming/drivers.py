@@ -14,7 +14,7 @@ from chequered.streaming.runtime import start_updates
 
 def live_careers(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The table that :func:`keep_careers` maintains: one summary of bounded size per driver."""
-    return KeyedTable(spark, files.join(output_dir, "careers"), CAREER_STATE, [DRIVER])
+    return KeyedTable(spark, files.join(output_dir, "careers"), CAREER_STATE, [DRIVER], "latest_year")
 
 
 def keep_careers(entries: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:

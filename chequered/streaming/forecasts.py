@@ -41,7 +41,8 @@ def scored_arrivals(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def live_metrics(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The table that :func:`keep_daily_metrics` maintains: one row per model and UTC day."""
-    return KeyedTable(spark, files.join(output_dir, "daily_metrics"), DAILY_METRICS, ["model_name", "scored_day"])
+    key = ["model_name", "scored_day"]
+    return KeyedTable(spark, files.join(output_dir, "daily_metrics"), DAILY_METRICS, key, "year(scored_day)")
 
 
 def keep_daily_metrics(forecasts: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:

@@ -10,7 +10,8 @@ from chequered.jobs.resumable_ingest import ResumableIngest
 from chequered.plans import ingest_sql, upkeep
 from chequered.plans.tables import landed_seasons, stored_feeds
 from chequered.schemas import LONG, TEXT, layout
-from chequered.sources.keyed_table import KeyedTable
+from chequered.sources.keyed_table import KeyedTable, read_table
+from chequered.sources.tables import read_parquet
 from tests.comparison import assert_same_table, run_sql
 
 NOTES = "key long, note string"
@@ -50,6 +51,27 @@ def test_files_without_a_commit_marker_do_not_count(notes, table, tmp_path):
     assert notes.read().where("key = 2").collect() == [(2, "old")]
 
 
+def test_a_maintained_table_is_read_from_its_folder_alone_and_never_as_plain_parquet(notes, spark, table):
+    notes.upsert(table(NOTES, (1, "new")))
+    assert_same_table(read_table(spark, notes.path), table(NOTES, (1, "new"), (2, "old"), (None, "keyless")))
+    with pytest.raises(ValueError, match="superseded"):
+        read_parquet(spark, notes.path)
+
+
+def test_compaction_rewrites_only_the_partitions_that_changed(spark, table, tmp_path):
+    columns = "key long, year long, note string"
+    stored = KeyedTable(spark, str(tmp_path), layout(key=LONG, year=LONG, note=TEXT), ["key"], "year")
+    stored.replace(table(columns, (1, 2022, "old"), (2, 2023, "misfiled"), (3, 2025, "old"), (4, None, "old")))
+    first_files = files_in(tmp_path)
+    for commit in range(1, 34):
+        stored.upsert(table(columns, (2, 2025, f"commit {commit}")))
+    current = [(1, 2022, "old"), (2, 2025, "commit 33"), (3, 2025, "old"), (4, None, "old")]
+    assert sorted(stored.read().collect()) == current
+    assert stored.read(as_of=31).where("key = 2").collect() == [(2, 2025, "commit 31")]
+    assert [folder.name for folder in tmp_path.glob("snapshots/version=31/part=*")] == ["part=2025"]
+    assert first_files.items() <= files_in(tmp_path).items()
+
+
 def test_merging_the_same_feeds_again_changes_no_data(spark, tiny_dir, tmp_path):
     once = upkeep.upsert_entries(spark, tiny_dir, str(tmp_path)).drop("action").toArrow()
     again = maintenance.merge_feeds(maintenance.merge_target(spark, str(tmp_path)), stored_feeds(spark, tiny_dir))

@@ -64,6 +64,7 @@ def test_points_are_taken_back_and_a_replayed_batch_scores_nothing(spark, table,
     assert standings() == [(2025, 4, 1, 0), (2025, 5, 1, 18)]
     crash_before_last_commit(output)
     assert standings() == [(2025, 4, 1, 0), (2025, 5, 1, 18)]
+    assert not (output / "progress/state").exists()
 
 
 def test_a_qualifying_time_that_lands_after_the_race_completes_the_entry(spark, table, sessions, inbox, tmp_path):
@@ -107,6 +108,7 @@ def test_pairs_form_within_72_hours_whichever_side_comes_first(spark, table, inb
         results.pair_with_grid(inbox.stream, grids.stream, output, lateness=lateness).awaitTermination()
     pairs = results.grid_result_pairs(spark, output).select("driver_number", "places_gained")
     assert sorted(pairs.collect()) == [(4, 4), (5, 4)]
+    assert "RocksDB" in (tmp_path / "out/progress/offsets/0").read_text()
 
 
 @pytest.mark.usefixtures("as_if_huge")
