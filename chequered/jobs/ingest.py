@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from chequered.sources.archive import read_archive
 from chequered.sources.feeds import FeedFolder
 from chequered.sources.season_files import DEFAULT_SEASONS, SeasonFiles
 from chequered.sources.tables import write_parquet
-from chequered.workspace import materialize, run_concurrently
+from chequered.workspace import materialize_columnar, run_concurrently
 
 log = logging.getLogger(__name__)
 
@@ -34,16 +35,20 @@ def entries_path(output_dir: str) -> str:
 def store_entries(entries: DataFrame, output_dir: str) -> DataFrame:
     """Overwrite the entries table, one folder per year, and return it as stored.
 
-    The rows are computed before the old table is touched, so neither a read error nor an empty result can
-    replace it.
+    The rows are written once, beside the table, and take its place only when they are complete and not empty.
+    The old table moves to ``_replaced`` in the output folder, where the storage's retention rules can find it.
     """
-    entries, path = materialize(entries), entries_path(output_dir)
-    rows, meetings = entries.agg(F.count("*"), F.count_distinct("meeting_key")).first()
+    spark, path, load = entries.sparkSession, entries_path(output_dir), f"entries-{uuid.uuid4().hex}"
+    draft = files.make_temporary_folder(spark, files.join(output_dir, "_staging"), load)
+    staged = write_parquet(entries, draft, partition_by=["year"])
+    rows, meetings = staged.agg(F.count("*"), F.count_distinct("meeting_key")).first()
     if not rows:
         raise ValueError(f"There are no entries to store; {path} is left as it was")
-    stored = write_parquet(entries, path, partition_by=["year"])
+    if files.exists(spark, path):
+        files.publish(spark, path, files.join(output_dir, "_replaced", load))
+    files.publish(spark, draft, path)
     log.info("Saved %d rows of %d meetings to %s", rows, meetings, path)
-    return stored
+    return spark.read.schema(entries.schema).parquet(path).select(*entries.columns)
 
 
 def ingest_feeds(landed: FeedFolder, output_dir: str, years: Collection[int] | None = None) -> DataFrame:
@@ -52,12 +57,12 @@ def ingest_feeds(landed: FeedFolder, output_dir: str, years: Collection[int] | N
 
 
 def season_entries(landed: SeasonFiles, years: Iterable[int], meeting_offset: int = 0) -> tuple[DataFrame, int]:
-    """The entries in the season files, and how many meeting keys they use up."""
+    """The entries in the season files, each of which is parsed once, and how many meeting keys they use up."""
     years = landed.usable(years)
-    race_lines = landed.race_lines(years)
-    meetings, qualifying_lines = run_concurrently(
-        landed.spark, lambda: number_meetings(race_lines, meeting_offset), lambda: landed.qualifying_lines(years)
+    race_lines, qualifying_lines = run_concurrently(
+        landed.spark, lambda: materialize_columnar(landed.race_lines(years)), lambda: landed.qualifying_lines(years)
     )
+    meetings = number_meetings(race_lines, meeting_offset)
     return entries_from_lines(race_lines, qualifying_lines, meetings), meetings.count
 
 

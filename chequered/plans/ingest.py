@@ -19,7 +19,9 @@ from chequered.plans.tables import (
     stored_feeds,
 )
 from chequered.schemas import ARCHIVE_RESULTS, ENTRIES
+from chequered.sources import files
 from chequered.sources.archive import read_archive_file
+from chequered.sources.csv_files import write_csv
 from chequered.sources.season_files import QUALIFYING_SEASONS, RACE_SEASONS
 from chequered.sources.tables import load_table
 from chequered.workspace import map_concurrently, scratch_folder
@@ -76,8 +78,9 @@ def scan_drivers(spark: SparkSession, data_dir: str, session_key: int | None = N
 
 
 def scan_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the archive as CSV, and read back every line of its results file in the declared types."""
-    results_csv, _ = landed_archive(spark, data_dir)
+    """Land the archive's results as CSV, and read back every line in the declared types."""
+    results = load_table(spark, data_dir, "archive_results")
+    results_csv = write_csv(results, files.join(scratch_folder(spark), "results"))
     return read_archive_file(spark, results_csv, ARCHIVE_RESULTS)
 
 

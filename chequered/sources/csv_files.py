@@ -4,18 +4,47 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chequered.functions.columns import named
+from chequered.functions.numbers import DECIMAL, INTEGER, parse_number
+
+NOT_FINITE = r"(?i)\A[+-]?(?:nan|inf|infinity)\z"
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # A file with quoted line breaks cannot be split, so large tables are written as many files.
 LINES_PER_FILE = 250_000
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a file, folder or glob: with ``schema``, or else every cell as text. All headers must agree."""
-    return spark.read.options(**DIALECT, multiLine=True, enforceSchema=False).csv(path, schema)
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, splittable: bool = False) -> DataFrame:
+    """Read a file, folder or glob: with ``schema``, or else every cell as text. All headers must agree.
+
+    Say ``splittable`` if no cell holds a line break; a large file is then read by many tasks instead of one.
+    """
+    return spark.read.options(**DIALECT, multiLine=not splittable, enforceSchema=False).csv(path, schema)
+
+
+def with_inferred_types(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Type those text ``columns`` whose non-empty cells are all numbers: as longs if they are whole, else doubles.
+
+    Every cell is looked at, in one scan. NaN and infinities count as numbers, and become null.
+    """
+    if not columns:
+        return cells
+
+    def kinds(cell: Column) -> Column:
+        whole = cell.isNull() | (cell.rlike(INTEGER) & cell.try_cast("long").isNotNull())
+        return F.array(F.every(whole), F.every(cell.rlike(f"{DECIMAL}|{NOT_FINITE}")))
+
+    found = cells.agg(*(kinds(F.nullif(F.trim(named(name)), F.lit(""))) for name in columns)).first()
+    typed = {
+        name: named(name).try_cast("long") if whole else parse_number(name)
+        for name, (whole, numeric) in zip(columns, found)
+        if numeric is not False
+    }
+    return cells.withColumns(typed)
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:

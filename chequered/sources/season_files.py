@@ -44,13 +44,17 @@ ROW_COUNTER_BITS = 33
 
 @dataclass(frozen=True)
 class SeasonFiles:
-    """Where the files lie, as two paths or globs with ``{year}`` in them, and which seasons to trust."""
+    """Where the files lie, as two paths or globs with ``{year}`` in them, and which seasons to trust.
+
+    Files are ``splittable`` if no cell holds a line break. Those without line numbers are still read in one piece.
+    """
 
     spark: SparkSession
     races: str
     qualifying: str
     race_seasons: Collection[int] = RACE_SEASONS
     qualifying_seasons: Collection[int] = QUALIFYING_SEASONS
+    splittable: bool = False
 
     @classmethod
     def under(cls, spark: SparkSession, folder: str) -> SeasonFiles:
@@ -97,6 +101,8 @@ class SeasonFiles:
             cells = read_csv(self.spark, _for_year(template, year))
             if headings["line_id"] not in cells.columns:
                 cells = cells.withColumn(headings["line_id"], _place_in_files(cells))
+            elif self.splittable:
+                cells = read_csv(self.spark, _for_year(template, year), cells.schema, splittable=True)
             renamed = cells.withColumnsRenamed({heading: name for name, heading in headings.items()})
             return renamed.withColumn("year", F.lit(year))
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from chequered.jobs import ingest
 from chequered.operators.feeds import typed_results
-from chequered.sources.archive import read_archive
+from chequered.schemas import TEXT, layout
+from chequered.sources.archive import ArchiveLayout, read_archive, read_archive_file
 from chequered.sources.feeds import FeedFolder
 from chequered.sources.season_files import SeasonFiles
 from chequered.sources.tables import read_parquet
@@ -118,7 +119,7 @@ def test_archive_with_camel_case_headings(spark, tmp_path):
 def test_archive_results_pass_through_without_a_race_key(spark, tmp_path):
     results = write(tmp_path / "results.csv", "driver_id,position\n1,1\n2,\n")
     races = write(tmp_path / "races.csv", "race_id,year\n7,2024\n")
-    assert read_archive(spark, results, races).collect() == [(1, "1"), (2, None)]
+    assert read_archive(spark, results, races).collect() == [(1, 1), (2, None)]
 
 
 def test_missing_and_empty_inputs_are_errors(spark, tmp_path):
@@ -140,3 +141,31 @@ def test_landed_sessions_are_json_arrays_that_keep_keys_and_instants(spark, tabl
     landed = FeedFolder(spark, str(tmp_path)).land_sessions(sessions)
     assert sorted(landed.sessions().select(*sessions.columns).collect()) == sorted(sessions.collect())
     assert {type(json.loads(path.read_text())) for path in tmp_path.glob("sessions/year=2024/part-*")} == {list}
+
+
+def test_undeclared_columns_are_typed_by_all_their_cells(spark, tmp_path):
+    lines = ["count,pace,late,code", *["1,2,3,007"] * 3000, ",NaN,3d,8"]
+    (tmp_path / "results.csv").write_text("\n".join(lines))
+    path = str(tmp_path / "results.csv")
+    rows = read_archive(spark, path, path, ArchiveLayout(results=layout(code=TEXT)))
+    assert rows.dtypes == [("count", "bigint"), ("pace", "double"), ("late", "string"), ("code", "string")]
+    assert set(rows.collect()) == {(1, 2.0, "3", "007"), (None, None, "3d", "8")}
+
+
+def test_one_large_plain_file_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "results.csv").write_text("note\n" + ("x" * 999 + "\n") * 10_000)
+    path = str(tmp_path / "results.csv")
+    whole, split = (read_archive_file(spark, path, layout(note=TEXT), splittable) for splittable in (False, True))
+    assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+    assert split.count() == 10_000
+
+
+def test_only_a_complete_load_replaces_the_entries(spark, table, tmp_path):
+    old, new = (table("meeting_key long, year int", (key, 2020 + key)) for key in (1, 2))
+    ingest.store_entries(old, str(tmp_path))
+    with pytest.raises(Exception, match="unreadable"):
+        ingest.store_entries(spark.range(2).selectExpr("id AS year", "int(raise_error('unreadable')) AS x"), tmp_path)
+    with pytest.raises(ValueError, match="no entries"):
+        ingest.store_entries(new.limit(0), str(tmp_path))
+    assert read_parquet(spark, ingest.entries_path(tmp_path)).collect() == [(1, 2021)]
+    assert ingest.store_entries(new, str(tmp_path)).collect() == [(2, 2022)]
