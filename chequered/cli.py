@@ -9,13 +9,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from chequered.jobs import ingest, scoring, training
+from chequered.jobs import forecasting, ingest, scoring, training, tuning
 from chequered.jobs.resumable_ingest import ResumableIngest
 from chequered.jobs.settings import TrainingSettings
 from chequered.schemas import LABEL
 from chequered.session import build_session
+from chequered.sources import files
 from chequered.sources.feeds import FeedFolder
+from chequered.sources.keyed_table import read_table
 from chequered.sources.season_files import DEFAULT_SEASONS, SeasonFiles
+from chequered.sources.tables import write_parquet
 
 
 def _ingest_feeds(spark: SparkSession, options: argparse.Namespace) -> dict:
@@ -24,7 +27,7 @@ def _ingest_feeds(spark: SparkSession, options: argparse.Namespace) -> dict:
 
 
 def _ingest_seasons(spark: SparkSession, options: argparse.Namespace) -> dict:
-    landed = SeasonFiles(spark, options.races, options.qualifying)
+    landed = SeasonFiles(spark, options.races, options.qualifying, splittable=options.splittable)
     if options.resume:
         run = ResumableIngest(landed, options.out, options.meeting_offset)
         run.ingest(options.years)
@@ -39,6 +42,22 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> dict:
     return {"rows": run.rows, "baseline_mae": run.baseline_mae, "cv_mae": run.cv_mae, **run.metrics}
 
 
+def _tune(spark: SparkSession, options: argparse.Namespace) -> dict:
+    trials, run = tuning.tune_model(spark, TrainingSettings.from_yaml(options.config))
+    return {"trials": [trial._asdict() for trial in trials], **run.metrics}
+
+
+def _save_state(spark: SparkSession, options: argparse.Namespace) -> dict:
+    forecasting.save_forecast_state(read_table(spark, options.entries), options.out)
+    return {"state": options.out}
+
+
+def _forecast(spark: SparkSession, options: argparse.Namespace) -> dict:
+    forecasts = forecasting.forecast_races(options.state, options.model, read_table(spark, options.table))
+    path = files.join(options.out, "forecasts")
+    return {"forecasts": path, "rows": write_parquet(forecasts, path).count()}
+
+
 def _score(spark: SparkSession, options: argparse.Namespace) -> dict:
     return scoring.score_saved_model(spark, options.model, options.table, options.target).first().asDict()
 
@@ -61,6 +80,7 @@ def _parser() -> argparse.ArgumentParser:
     seasons.add_argument("--years", type=int, nargs="+", default=DEFAULT_SEASONS, help="default: %(default)s")
     seasons.add_argument("--meeting-offset", type=int, default=0, help="number meetings from this plus 1")
     seasons.add_argument("--resume", action="store_true", help="commit each season, and skip committed ones")
+    seasons.add_argument("--splittable", action="store_true", help="no cell holds a line break, so split large files")
     seasons.add_argument("--out", required=True, help="the output folder")
     seasons.set_defaults(job=_ingest_seasons)
 
@@ -68,6 +88,22 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--config", required=True, help="a YAML settings file")
     train.set_defaults(job=_train)
 
+    tune = commands.add_parser("tune", help="choose a model's parameters by cross-validation, then train and save it")
+    tune.add_argument("--config", required=True, help="a YAML settings file with model.grid")
+    tune.set_defaults(job=_tune)
+
+    state = commands.add_parser("save-state", help="save what forecasts need to know of the stored entries")
+    state.add_argument("--entries", required=True, help="the stored entries table")
+    state.add_argument("--out", required=True, help="a new folder for the state")
+    state.set_defaults(job=_save_state)
+
+    forecast = commands.add_parser("forecast", help="predict races that have a grid but no result yet")
+    forecast.add_argument("--state", required=True, help="the folder of the saved state")
+    forecast.add_argument("--model", required=True, help="the folder of the saved model")
+    forecast.add_argument("--table", required=True, help="a Parquet table of upcoming entries")
+    forecast.add_argument("--out", required=True, help="the output folder")
+    forecast.set_defaults(job=_forecast)
+
     score = commands.add_parser("score", help="measure a saved model on a stored feature table")
     score.add_argument("--model", required=True, help="the folder of the saved model")
     score.add_argument("--table", required=True, help="a Parquet table with the model's features")

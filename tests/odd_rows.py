@@ -23,6 +23,7 @@ REQUIRED = {
     "weekend_rows": ["row_id", "meeting_key", "year"],
     "circuit_profiles": ["session_key", "year"],
     "forecast_log": ["forecast_id", "model_name", "scored_at"],
+    "upcoming_entries": ["upcoming_id", "year", "meeting_key", "session_key_race"],
 }
 FEEDS = ("session_results", "starting_grids", "session_drivers")
 
