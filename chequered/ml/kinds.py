@@ -35,10 +35,10 @@ DEFAULTS = {
         "colsample_bytree": 0.8,
         "random_state": 42,
     },
-    FOREST: {"n_estimators": 300, "max_depth": 6, "max_features": "all", "random_state": 42},
+    FOREST: {"n_estimators": 300, "max_depth": 8, "max_features": "all", "random_state": 42},
     BOOSTED: {"n_estimators": 300, "learning_rate": 0.05, "max_depth": 4, "random_state": 42},
     RIDGE: {"alpha": 1.0, "fit_intercept": True},
-    CLASSIFIER: {"n_estimators": 400, "max_depth": 5, "max_features": "sqrt", "random_state": 42},
+    CLASSIFIER: {"n_estimators": 400, "max_depth": 7, "max_features": "sqrt", "random_state": 42},
 }
 
 ESTIMATORS = {DEFAULT: Booster, LEAF_LIMITED: Booster, FOREST: Forest, BOOSTED: Booster, CLASSIFIER: VotingForest}
