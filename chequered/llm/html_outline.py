@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 # HTML elements by the part that they play.
@@ -28,6 +28,7 @@ FURNITURE_WORDS = frozenset(
     widget""".split()
 )
 PAGE_TRAIT = re.compile(r"(?<!\S)(?:category|has|no|tag)-\S*|with(?:out)?-\S*")
+NUMBER = re.compile(r"\d+")
 NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Za-z][a-z]*")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -53,6 +54,17 @@ class Container:
     links: int = 0
     link_chars: int = 0
     prose: float = 0.0
+    spellings: dict[str, dict[frozenset[str], int]] = field(default_factory=dict)
+
+    def path_to(self, tag: str, names: frozenset[str]) -> str:
+        """The path of a new child, without the numbers in its ``names``, which often vary from page to page.
+
+        Children that differ only in those, such as ``col-8`` and ``col-4``, are told apart by their order.
+        """
+        step = ".".join([tag, *sorted({NUMBER.sub("", name) for name in names} - {""})])
+        seen = self.spellings.setdefault(step, {})
+        order = seen.setdefault(names, len(seen) + 1)
+        return " ".join([*self.path.split()[1 - PATH_STEPS :], step if order == 1 else f"{step}:{order}"])
 
     def score(self) -> float:
         """How much this looks like the whole article. Inside furniture, that takes a title or an article tag."""
@@ -60,10 +72,9 @@ class Container:
             return 0.0
         return self.prose * self.factor * ARTICLE_FACTOR**self.is_article * TITLE_FACTOR**self.has_title
 
-    def is_clutter(self) -> bool:
-        """Whether to leave it out when it lies inside the article: furniture, or a list of links."""
-        is_menu = self.links >= MENU_LINKS and self.link_chars > MENU_LINK_SHARE * (self.link_chars + self.prose)
-        return self.is_furniture or is_menu
+    def is_menu(self) -> bool:
+        """Whether it holds little but links."""
+        return self.links >= MENU_LINKS and self.link_chars > MENU_LINK_SHARE * (self.link_chars + self.prose)
 
 
 @dataclass
@@ -72,6 +83,7 @@ class _OpenElement:
     block_tag: str
     container: Container
     unread: bool
+    cells: int = 0
 
 
 class Outline(HTMLParser):
@@ -101,11 +113,11 @@ class Outline(HTMLParser):
         return {container.path for container in self.containers if container.prose}
 
     def text_under(self, path: str | None) -> str:
-        """The blocks of all containers with ``path``, less the clutter inside them. Their headers keep headings."""
-        read = set()
+        """The blocks of all containers with ``path``, less menus and furniture. Their headers keep headings."""
+        chosen = {container for container in self.containers if container.path == path and container.prose}
+        read = {container for container in chosen if not container.is_menu()} or chosen
         for container in self.containers:
-            is_chosen = container.path == path and container.prose > 0
-            if is_chosen or (container.parent in read and not container.is_clutter()):
+            if container.parent in read and not (container.is_furniture or container.is_menu()):
                 read.add(container)
         return "\n".join(
             text
@@ -123,7 +135,8 @@ class Outline(HTMLParser):
         if tag in VOID:
             return
         around, attributes = self._open[-1], dict(attrs)
-        container = self._container_for(tag, attributes, around.container) if tag in BLOCKS else around.container
+        around.cells += tag == "td"
+        container = self._container_for(tag, attributes, around) if tag in BLOCKS else around.container
         unread = around.unread or tag in UNREAD or (bool(attrs) and _is_invisible(attributes))
         self._open.append(_OpenElement(tag, tag if tag in BLOCKS else around.block_tag, container, unread))
         self._depth[tag] += 1
@@ -149,21 +162,20 @@ class Outline(HTMLParser):
         """Read ``<![...]>`` as a comment, as browsers do, where the base class would raise."""
         return self.parse_bogus_comment(i, report)
 
-    def _container_for(self, tag: str, attributes: dict[str, str | None], parent: Container) -> Container:
+    def _container_for(self, tag: str, attributes: dict[str, str | None], around: _OpenElement) -> Container:
+        parent = around.container
         if not attributes and tag not in CONTAINERS and tag not in LISTS:
             return parent
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if tag != "body" else ""
         marks = FURNITURE_WORDS.intersection(word.lower() for word in NAME_WORD.findall(PAGE_TRAIT.sub("", names)))
         if not marks and tag not in CONTAINERS and tag not in LISTS:
             return parent
-        classes = re.sub(r"\d+", "", PAGE_TRAIT.sub("", attributes.get("class") or "")).split()
-        step = ".".join([tag, *sorted({*classes, *marks})])
         is_furniture = bool(marks) or tag in FURNITURE
         # Some sites wrap the whole page in a form, or in an element whose class merely sounds like furniture.
         factor = 0.0 if tag in FURNITURE - {"form"} else FURNITURE_FACTOR**is_furniture
         container = Container(
             parent,
-            " ".join([*parent.path.split()[1 - PATH_STEPS :], step]),
+            parent.path_to(tag, marks.union(_template_names(tag, attributes, around.cells))),
             parent.factor * factor,
             is_furniture,
             is_header=tag == "header" or marks == {"header"},
@@ -186,6 +198,14 @@ class Outline(HTMLParser):
         self._text.clear()
 
 
+def _template_names(tag: str, attributes: dict[str, str | None], column: int) -> list[str]:
+    """The classes that describe an element itself. A box without any goes by its id, and a cell by its column."""
+    classes = PAGE_TRAIT.sub("", attributes.get("class") or "").split()
+    if classes or tag not in ("div", "td"):
+        return classes
+    return [f"#{name}" for name in (attributes.get("id") or "").split()] or ([str(column)] if tag == "td" else [])
+
+
 def _is_invisible(attributes: dict[str, str | None]) -> bool:
     hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
     return hidden or bool(INVISIBLE_STYLE.search(attributes.get("style") or ""))

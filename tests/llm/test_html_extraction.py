@@ -96,3 +96,25 @@ def test_the_query_returns_the_article_element(spark, small_dir):
         expected.append((page_id, url, text, len(text)))
     extracted = queries.main_texts(spark, small_dir)
     assert unordered(extracted.select("page_id", "url", "text", "n_chars")) == unordered(expected)
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<div class="row"><div class="col-md-8">{story}</div><div class="col-md-4">{beside}</div></div>',
+        '<div id="left">{beside}</div><div id="content">{story}</div>',
+        '<div id="left">{beside}</div><div id="entry-{number}">{story}</div>',
+        '<div class="c1 x{number:05}">{story}</div><div class="c2 x{number:05}">{beside}</div>',
+        "<table><tr><td>{beside}<td>{story}</table>",
+        '<div><a href="/a">Sport</a> | <a href="/b">Weather</a> | <a href="/c">Culture</a></div><div>{story}</div>',
+    ],
+)
+def test_a_column_beside_the_article_is_left_out_though_no_name_marks_it(table, layout):
+    stories = [(f"Title {number}", prose(("story", number), 120)) for number in range(6)]
+    pages = [
+        layout.format(number=number, story=f"<h1>{title}</h1><p>{body}</p>", beside=f"<p>{prose(number, 15)}</p>")
+        for number, (title, body) in enumerate(stories)
+    ]
+    rows = [(f"https://example.org/{number}", f"<body>{html}</body>") for number, html in enumerate(pages)]
+    extracted = extract_main_text(table("url string, html string", *rows)).orderBy("url").collect()
+    assert [(row.text, row.by_consensus) for row in extracted] == [("\n".join(story), True) for story in stories]
