@@ -2,7 +2,7 @@
 
 Every passage of every document is projected into a latent space and compared by cosine with the benchmark's
 passages. The few candidates are then checked word by word: by their longest common subsequence with the item, and
-by whether they give its answer. Documents are never shuffled; the benchmark goes to them, in blocks.
+by whether they give its answer. The benchmark goes to the documents, one bounded shard per scan.
 """
 
 from __future__ import annotations
@@ -11,15 +11,18 @@ import math
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chequered.functions.columns import named
 from chequered.llm.batches import per_text, readable
+from chequered.llm.columns import with_lookup
 from chequered.llm.latent_space import TfIdf, latent_basis, unit_rows
 from chequered.llm.passages import PASSAGE_TERMS, Passages, inverse_frequencies, sample_passages, split_terms
 from chequered.workspace import materialize
@@ -209,15 +212,36 @@ def find_leaks(
     """
     wordings = readable("text").alias("text"), readable(named(answer) if answer else F.lit("")).alias("answer")
     items = materialize(benchmark.select(F.col("item_id").cast("long"), *wordings).distinct())
-    size = items.agg(F.sum(F.octet_length("text") + F.octet_length("answer"))).first()[0] or 0
+    size = items.agg(F.sum(F.octet_length("text") + F.octet_length("answer"))).first()[0]
+    if not size:
+        return _with_leaks(docs, F.array().cast(LEAKS_TYPE))
     n_shards = math.ceil(size / retrieval.index_bytes)
     sample = sample_passages(docs, text, retrieval.sample_passages)
+    digest = F.unhex(F.sha2(readable(text), 256))
 
-    def leaks_of(shard: int) -> Column:
+    def index_of(shard: int) -> Broadcast[BenchmarkIndex]:
         chosen = items.where((F.col("text") != "") & (F.pmod(F.xxhash64(*items.columns), F.lit(n_shards)) == shard))
         ordered = chosen.toArrow().sort_by([(name, "ascending") for name in items.columns])
-        index = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex(ordered, docs, text, sample, retrieval))
+        return docs.sparkSession.sparkContext.broadcast(BenchmarkIndex(ordered, docs, text, sample, retrieval))
+
+    def leaks_in(index: Broadcast[BenchmarkIndex]) -> Column:
         return per_text(text, lambda texts: index.value.leaks(texts, evidence), LEAKS_TYPE)
 
-    leaks = F.sort_array(F.concat(F.array().cast(LEAKS_TYPE), *map(leaks_of, range(n_shards))), asc=False)
-    return docs.withColumns({"leaks": leaks, "contaminated": F.size(leaks) > 0})
+    def stored_leaks(shard: int) -> DataFrame:
+        """Search for one shard now, so that its index leaves the executors before the next one arrives."""
+        index = index_of(shard)
+        found = materialize(docs.select(digest.alias("digest"), F.explode(leaks_in(index)).alias("leak")).distinct())
+        index.unpersist()
+        return found
+
+    earlier = [stored_leaks(shard) for shard in range(n_shards - 1)]
+    last = leaks_in(index_of(n_shards - 1))
+    if not earlier:
+        return _with_leaks(docs, last)
+    per_digest = reduce(DataFrame.union, earlier).groupBy("digest").agg(F.collect_list("leak"))
+    marked, known = with_lookup(docs, digest, per_digest)
+    return _with_leaks(marked, F.concat(F.coalesce(known, F.array()), last)).drop(known)
+
+
+def _with_leaks(docs: DataFrame, leaks: Column) -> DataFrame:
+    return docs.withColumns({"leaks": F.sort_array(leaks, asc=False), "contaminated": F.size(leaks) > 0})

@@ -15,7 +15,8 @@ from chequered.llm.decontamination import Retrieval, common_subsequence_length,
 from chequered.llm.latent_space import TfIdf, latent_basis
 from chequered.llm.passages import Passages, inverse_frequencies, sample_passages, split_terms
 from chequered.sources.tables import load_table
-from tests.llm.corpus import ODD_ROWS, VERY_LONG, document, edited, prose
+from tests.comparison import plan_of
+from tests.llm.corpus import ODD_ROWS, VERY_LONG, document, edited, prose, unordered
 
 BENCHMARK = "item_id long, text string"
 
@@ -62,6 +63,17 @@ def test_paraphrases_are_found_in_a_benchmark_of_several_blocks_and_scans(docume
     assert len(found) >= 0.98 * len(items)
 
 
+def test_a_scan_carries_one_shard_and_the_shards_together_find_the_same(documents, table, as_if_huge):
+    items = [prose(("item", number), 30) for number in range(12)]
+    texts = [" ".join(items), None, "", *[f"{prose(0)} {items[0]} {items[1]}"] * 20, *map(prose, range(20))]
+    docs = documents([document(number // 2 or None, text) for number, text in enumerate(texts)])
+    benchmark = table(BENCHMARK, *enumerate(items))
+    sharded = find_leaks(docs, benchmark, retrieval=Retrieval(index_bytes=sum(map(len, items)) // 3 + 1))
+    assert plan_of(sharded).count("compute_batch(") == 1
+    assert max(len(row.leaks) for row in sharded.collect()) == len(items)
+    assert unordered(sharded) == unordered(find_leaks(docs, benchmark))
+
+
 def test_a_quotation_counts_but_a_loose_paraphrase_only_with_the_answer(documents, table):
     question = " ".join(f"q{number}" for number in range(20))
     loose = edited(question, 0, 7)
