@@ -22,7 +22,7 @@ from chequered.schemas import ARCHIVE_RESULTS, ENTRIES
 from chequered.sources import files
 from chequered.sources.archive import read_archive_file
 from chequered.sources.csv_files import write_csv
-from chequered.sources.season_files import QUALIFYING_SEASONS, RACE_SEASONS
+from chequered.sources.season_files import QUALIFYING, QUALIFYING_SEASONS, RACE_SEASONS, SeasonFiles
 from chequered.sources.tables import load_table
 from chequered.workspace import map_concurrently, scratch_folder
 
@@ -85,8 +85,9 @@ def scan_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_season_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the season files, and read back the qualifying lines of the trusted seasons, tagged with their year."""
-    return landed_seasons(spark, data_dir).qualifying_lines(QUALIFYING_SEASONS)
+    """Land the qualifying files, and read back the lines of the trusted seasons, tagged with their year."""
+    lines = load_table(spark, data_dir, "season_quali_rows")
+    return SeasonFiles.land_one(QUALIFYING, lines, scratch_folder(spark)).qualifying_lines(QUALIFYING_SEASONS)
 
 
 def typed_session_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,7 @@ RACE_HEADINGS = {
 QUALIFYING_HEADINGS = {"line_id": "Line", "track": "Track", "car_no": "No", "q1": "Q1", "q2": "Q2", "q3": "Q3"}
 
 RACES, QUALIFYING = "races", "qualifying"
+HEADINGS = {RACES: RACE_HEADINGS, QUALIFYING: QUALIFYING_HEADINGS}
 
 # The low bits of ``monotonically_increasing_id`` count the rows of a task.
 ROW_COUNTER_BITS = 33
@@ -64,13 +65,14 @@ class SeasonFiles:
     @classmethod
     def land(cls, race_lines: DataFrame, qualifying_lines: DataFrame, folder: str) -> SeasonFiles:
         """Write stored lines into a landing folder, as for a backfill."""
-        spark = race_lines.sparkSession
-        headed = {
-            RACES: race_lines.withColumnsRenamed(RACE_HEADINGS),
-            QUALIFYING: qualifying_lines.withColumnsRenamed(QUALIFYING_HEADINGS),
-        }
-        map_concurrently(spark, lambda kind: write_csv(headed[kind], files.join(folder, kind), ["year"]), headed)
-        return cls.under(spark, folder)
+        lines = {RACES: race_lines, QUALIFYING: qualifying_lines}
+        return map_concurrently(race_lines.sparkSession, lambda kind: cls.land_one(kind, lines[kind], folder), lines)[0]
+
+    @classmethod
+    def land_one(cls, kind: str, lines: DataFrame, folder: str) -> SeasonFiles:
+        """As :meth:`land`, for only the ``RACES`` or only the ``QUALIFYING`` lines."""
+        write_csv(lines.withColumnsRenamed(HEADINGS[kind]), files.join(folder, kind), ["year"])
+        return cls.under(lines.sparkSession, folder)
 
     def usable(self, years: Iterable[int]) -> list[int]:
         """Those of ``years`` that are configured and have a race file, rising. The others are reported."""
