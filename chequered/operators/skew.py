@@ -124,13 +124,19 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
-def _fits_broadcast(stored: DataFrame, row_weight: int) -> bool:
-    """Whether a table is within the row and byte limits. Columns of varying width are measured as text."""
+def _pieces_to_fit(stored: DataFrame, row_weight: int = 1) -> float:
+    """How many times a table fills the row or byte limit of a broadcast. Columns of varying width count as text."""
     limit = int(stored.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))) // row_weight
     varying = [named(field.name).cast("string") for field in stored.schema if isinstance(field.dataType, VARYING_TYPES)]
     width = F.octet_length(F.concat_ws("", *varying)).cast("long") + FIXED_COLUMN_BYTES * len(stored.columns)
     rows, size = stored.agg(F.count("*"), F.sum(width)).first()
-    return rows <= limit and (size or 0) <= MAX_BROADCAST_BYTES
+    if not rows:
+        return 0
+    return max(rows / limit, size / MAX_BROADCAST_BYTES) if limit > 0 else math.inf
+
+
+def _hashed_by_partition(stored: DataFrame, pieces: float) -> DataFrame:
+    return stored.hint("shuffle_hash") if pieces <= shuffle_partitions(stored.sparkSession) else stored
 
 
 def broadcast_if_small(table: DataFrame, row_weight: int = 1) -> DataFrame:
@@ -139,7 +145,17 @@ def broadcast_if_small(table: DataFrame, row_weight: int = 1) -> DataFrame:
     ``row_weight`` says how many ordinary rows each of its rows counts for.
     """
     stored = materialize(table)
-    return F.broadcast(stored) if _fits_broadcast(stored, row_weight) else stored
+    return F.broadcast(stored) if _pieces_to_fit(stored, row_weight) <= 1 else stored
+
+
+def hashed_if_small(table: DataFrame) -> DataFrame:
+    """``table``, computed once, and marked to be hashed if each shuffle partition's share could be broadcast.
+
+    The other side of a join then streams past it, where it would else be sorted and spilled. The table must have
+    few rows for each key, so that its shares are even.
+    """
+    stored = materialize(table)
+    return _hashed_by_partition(stored, _pieces_to_fit(stored))
 
 
 def spread_join(
@@ -160,11 +176,15 @@ def spread_join(
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", row_weight: int = 1
 ) -> DataFrame:
-    """Join a table that is usually tiny. It is computed once, then broadcast if its size allows, or else salted."""
+    """Join a table that is usually tiny and has few rows for each key. It is computed once and measured.
+
+    If its size allows, it is broadcast. If not, the join is salted, and hashed as in :func:`hashed_if_small`.
+    """
     stored = materialize(lookup)
-    if _fits_broadcast(stored, row_weight):
+    pieces = _pieces_to_fit(stored, row_weight)
+    if pieces <= 1:
         return rows.join(F.broadcast(stored), list(keys), how)
-    return spread_join(rows, stored, keys, how)
+    return spread_join(rows, _hashed_by_partition(stored, pieces), keys, how)
 
 
 def restriction_to(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:

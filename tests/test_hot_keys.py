@@ -93,6 +93,17 @@ def test_only_a_table_of_checked_size_is_broadcast(spark):
         assert "BroadcastHashJoin" not in plan_of(large.hint("merge").join(skew.broadcast_if_small(too_large), "id"))
 
 
+@pytest.mark.parametrize(("keys", "join"), [(10, "BroadcastHash"), (80, "ShuffledHash"), (81, "SortMerge")])
+def test_the_size_of_a_lookup_chooses_the_join_but_not_the_result(spark, as_if_huge, keys, join):
+    spark.conf.set(skew.BROADCAST_ROWS_SETTING, 10)
+    spark.conf.set("spark.sql.shuffle.partitions", 8)
+    rows = spark.range(300).withColumn("key", F.when(F.col("id") < 100, F.col("id")).when(F.col("id") < 290, 1))
+    lookup = spark.range(keys).select(F.col("id").alias("key"), (F.col("id") * 2).alias("twice"))
+    joined = skew.lookup_join(rows, lookup, ["key"])
+    assert f"{join}Join" in plan_of(joined)
+    assert_same_table(joined, rows.join(lookup, "key", "left"))
+
+
 def test_a_lookup_is_computed_once_whatever_its_size(spark, either_size):
     computed = spark.sparkContext.accumulator(0)
 
