@@ -15,7 +15,7 @@ from chequered.functions.columns import constant_array, named
 from chequered.llm.columns import unused_name, with_lookup, word_count
 from chequered.llm.rounding import FAN_IN, round_pivotally
 from chequered.operators.ordered import number_rows
-from chequered.operators.skew import find_hot_keys, spread_join
+from chequered.operators.skew import find_hot_keys, hashed_if_small, spread_join
 from chequered.workspace import materialize, materialize_columnar, small_table
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -109,10 +109,11 @@ def mix_documents(
     """The mix itself: each row as often as :func:`plan_mix` says, numbered from 1 in ``copy``.
 
     Rows without copies or outside the plan go. All columns stay, except that an earlier ``copy`` is replaced.
-    The plan is as long as the corpus, so the two are always joined by shuffle.
+    The plan is as long as the corpus, so the two are always joined by shuffle. The texts are not sorted for that,
+    unless a partition's share of the plan is too large to hold.
     """
     item, copies = unused_name(docs, "item"), unused_name(docs, "copies")
     taken = plan.where(F.col("copies") > 0).select("item", "copies").toDF(item, copies)
     named_rows = docs.withColumn(item, _identity(key, source, text))
-    planned = spread_join(named_rows, taken.distinct(), [item], "inner", find_hot_keys(taken, [item]))
+    planned = spread_join(named_rows, hashed_if_small(taken.distinct()), [item], "inner", find_hot_keys(taken, [item]))
     return planned.withColumn("copy", F.explode(F.sequence(F.lit(1), copies))).drop(item, copies)

@@ -13,6 +13,7 @@ from chequered.llm import queries
 from chequered.llm.columns import WORD
 from chequered.llm.mixing import mix_documents, plan_mix, source_targets
 from chequered.llm.rounding import settle
+from tests.comparison import plan_of
 from tests.llm.corpus import ODD_ROWS, document, prose, unordered
 
 
@@ -87,6 +88,13 @@ def test_named_weights_leave_out_other_sources(table, volume, expected):
     assert targets == pytest.approx(dict(zip(["a", None, "unnamed"], expected)))
 
 
+def test_texts_are_not_sorted_to_meet_their_plan(documents):
+    docs = documents([document(number, prose(number)) for number in range(10)])
+    plan = plan_of(mix_documents(docs, plan_mix(docs, [1])))
+    assert "ShuffledHashJoin Inner BuildRight" in plan
+    assert "Sort" not in plan
+
+
 def test_an_empty_table_gives_an_empty_mix(documents):
     assert mix_documents(documents(), plan_mix(documents(), [1])).collect() == []
 
