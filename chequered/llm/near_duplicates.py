@@ -49,9 +49,7 @@ def near_duplicate_groups(
 
     originals = nodes.where(F.col("copies") > 1).select("digest", F.col("id").alias("root"))
     exact_links = lookup_join(linkable.select("id", "digest"), originals, ["digest"], "inner").select("id", "root")
-    neighbors = lookup_join(texts, _neighborhoods(nodes, resemblance, block_texts), ["id", "digest"], "inner")
-    load = F.ceil(F.octet_length("text") / TEXT_BYTES) / block_texts
-    members = materialize_columnar(neighbors.drop("digest").distinct().withColumn("load", load))
+    members = _with_texts(_neighborhoods(nodes, resemblance, block_texts), texts, block_texts)
     links = exact_links.union(links_within_groups(members, resemblance.confirmed_partners))
 
     components = connected_components(links).select(F.col("node").alias("id"), "component")
@@ -98,11 +96,22 @@ def _neighborhoods(nodes: DataFrame, resemblance: Resemblance, block_texts: int)
     groups = components.select("node", F.col("component").alias("group"))
 
     centrality = shared.groupBy("node").agg(F.sum("size").alias("centrality"))
-    members = materialize(groups.join(centrality, "node").join(nodes.select("node", "id", "digest", "sketch"), "node"))
+    members = materialize(groups.join(centrality, "node").join(nodes.drop("buckets"), "node"))
     centres = members.groupBy("group").agg(F.max(F.struct("centrality", "node", "id")).alias("centre"))
     roles = {"hub": F.col("centre.id"), "settled": F.col("node") == F.col("centre.node"), "lot": _lot()}
     return lookup_join(members, centres, ["group"]).withColumns(roles).drop("node", "centrality", "centre")
 
 
+def _with_texts(members: DataFrame, texts: DataFrame, block_texts: int) -> DataFrame:
+    """Each member once, with its ``text`` and ``load``.
+
+    Only a text with exact copies can be fetched from repeated rows, so only those are shuffled to make them distinct.
+    """
+    load = F.ceil(F.octet_length("text") / TEXT_BYTES) / block_texts
+    fetched = lookup_join(texts, members, ["id", "digest"], "inner").drop("digest").withColumn("load", load)
+    stored, copied = materialize_columnar(fetched), F.col("copies") > 1
+    return stored.where(~copied).union(materialize_columnar(stored.where(copied).distinct())).drop("copies")
+
+
 def _lot() -> Column:
     return F.xxhash64("node")
