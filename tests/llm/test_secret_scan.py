@@ -31,7 +31,7 @@ def matched_by_hand(text):
     assignment = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assignment, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in kinds
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[group]) >= least
@@ -61,6 +61,12 @@ def test_pattern_spans_are_the_long_enough_leftmost_matches(parts):
     assert sorted(pattern_spans("".join(parts))) == sorted(matched_by_hand("".join(parts)))
 
 
+def test_an_assignment_spans_its_whole_match_but_is_judged_by_its_value():
+    text = "😀 my_Token = 'abcd1234' password: short"
+    assert pattern_spans(text) == [("assign", 5, 22)]
+    assert pattern_spans(text, values_only=True) == [("assign", 14, 22)]
+
+
 def test_unseen_files_are_tagged_accurately(tagger):
     files = training_files([(prose(line, 20), []) for line in range(800)], 60, seed=99)
     truth = {(number, span) for number, (_, spans) in enumerate(files) for span in spans}
@@ -93,7 +99,7 @@ def test_odd_rows_stay_and_the_end_of_a_long_text_is_scanned(documents, tagger):
     late = f'😀{VERY_LONG} token = "{HEX}"'
     rows = find_secrets(documents([*ODD_ROWS, document(99, late)]), tagger).collect()
     assert len(rows) == len(ODD_ROWS) + 1
-    spans = [(kind, len(late) - 33, len(late) - 1) for kind in ("assign", "hex", "crf")]
+    spans = [(kind, len(late) - back, len(late) - 1) for kind, back in (("assign", 42), ("hex", 33), ("crf", 33))]
     assert {row.doc_id: list(map(tuple, row.secrets)) for row in rows if row.secrets != []} == {99: spans}
 
 
