@@ -74,3 +74,20 @@ def test_gaps_are_refused(table, bin_all):
     bin_all()
     with pytest.raises(ValueError, match="missing"):
         ModelSpec(kinds.FOREST).fit(table("a double, pos_num double", (1, 2), (None, 3)), ["a"])
+
+
+def test_unsampled_boosting_equals_mllibs(rows, bin_all, monkeypatch):
+    monkeypatch.setattr("chequered.ml.boosting.CHECKPOINT_TREES", 2)
+    settings = {"n_estimators": 4, "max_depth": 3, "learning_rate": 0.5, "min_impurity_decrease": 0.5}
+    assert_same_as_mllib(ModelSpec(kinds.BOOSTED, settings), rows, bin_all)
+
+
+def test_sampled_boosting_keeps_the_leaf_limit_on_any_cores(spark, rows, bin_all, monkeypatch):
+    def predictions(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        model = ModelSpec(kinds.LEAF_LIMITED, {"n_estimators": 2}).fit(rows.repartition(cores), INPUTS)
+        assert 16 < max((tree.numNodes + 1) // 2 for tree in model.ensemble.trees) <= 31
+        return values(model.predict(rows), "prediction", "id")
+
+    bin_all()
+    assert predictions(1) == predictions(3)
