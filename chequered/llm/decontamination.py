@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from chequered.functions.columns import named
 from chequered.llm.batches import per_text, readable
 from chequered.llm.columns import with_lookup
-from chequered.llm.latent_space import TfIdf, latent_basis, unit_rows
-from chequered.llm.passages import PASSAGE_TERMS, Passages, inverse_frequencies, sample_passages, split_terms
+from chequered.llm.latent_space import TfIdf, latent_bases, unit_rows
+from chequered.llm.passages import PASSAGE_TERMS, Passages, TermCounts, sample_passages, split_terms
 from chequered.workspace import materialize
 
 CLOSING_TERMS = 6
@@ -43,7 +43,8 @@ class Retrieval:
 
     Each block of ``block_passages`` benchmark passages has a latent space of ``rank`` dimensions, so recall does not
     fall as the benchmark grows. A space covers the block's terms and the corpus's ``common_terms``, and is fitted on
-    the block and at most ``sample_passages`` corpus passages; frequencies and the search cover the whole corpus.
+    the block and every passage of the corpus, unless a caller asks for only ``sample_passages`` of them. Term counts
+    and the search always cover the whole corpus.
     A candidate reaches ``min_cosine``, and ``min_coverage`` of the query's length along it. One scan carries about
     ``index_bytes`` of benchmark text, which bounds the broadcast; a larger benchmark takes more.
     """
@@ -51,7 +52,7 @@ class Retrieval:
     rank: int = 128
     block_passages: int = 192
     common_terms: int = 2048
-    sample_passages: int = 8192
+    sample_passages: int | None = None
     min_cosine: float = 0.5
     min_coverage: float = 0.3
     index_bytes: int = 1 << 20
@@ -124,25 +125,34 @@ class _Block:
 class BenchmarkIndex:
     """A bounded set of benchmark ``items`` (``item_id``, ``text``, ``answer``), ready to be looked for in texts."""
 
-    def __init__(self, items: pa.Table, docs: DataFrame, text: str, sample: DataFrame, retrieval: Retrieval):
+    def __init__(self, items: pa.Table, counts: TermCounts, corpus: DataFrame, retrieval: Retrieval):
         questions, answers = (split_terms(items[name].combine_chunks()) for name in ("text", "answer"))
-        common = _common_terms(sample, retrieval.common_terms)
+        common = counts.most_common(retrieval.common_terms)
         self._retrieval, self._item_ids = retrieval, items["item_id"].to_pylist()
         self._vocabulary = pc.unique(pa.concat_arrays([common, questions.vocabulary, answers.vocabulary]))
         self._items, self._answers = Passages(questions, self._vocabulary), Passages(answers, self._vocabulary)
-        self._idf = inverse_frequencies(docs, text, self._vocabulary)
+        self._idf = counts.inverse_frequencies(self._vocabulary)
         passages = np.arange(len(self._items.owners))
         n_blocks = math.ceil(len(passages) / retrieval.block_passages)
-        self._blocks = [self._fit_block(passages[block::n_blocks], len(common), sample) for block in range(n_blocks)]
+        blocks = [passages[block::n_blocks] for block in range(n_blocks)]
+        spaces = [self._space(block, len(common)) for block in blocks]
+        bases = latent_bases(corpus, [(queries, weights) for _, queries, weights in spaces], retrieval.rank)
+        self._blocks = [self._block(block, *space, basis) for block, space, basis in zip(blocks, spaces, bases)]
 
-    def _fit_block(self, passages: np.ndarray, n_common: int, sample: DataFrame) -> _Block:
+    def _space(self, passages: np.ndarray, n_common: int) -> tuple[np.ndarray, np.ndarray, TfIdf]:
+        """The row that each term has in the space of these passages, the passages as such rows, and their weights."""
         queries = self._items.matrix()[passages]
         terms = np.union1d(queries, [*range(n_common), len(self._vocabulary)])
         term_rows = np.full(len(self._idf), len(terms) - 1, np.int32)
         term_rows[terms] = np.arange(len(terms))
-        weights = TfIdf(self._vocabulary.take(terms[:-1]), self._idf[terms])
-        term_vectors = weights.idf[:, None] * latent_basis(sample, term_rows[queries], weights, self._retrieval.rank)
-        vectors = term_vectors[term_rows[queries]].sum(axis=1)
+        return term_rows, term_rows[queries], TfIdf(self._vocabulary.take(terms[:-1]), self._idf[terms])
+
+    @staticmethod
+    def _block(
+        passages: np.ndarray, term_rows: np.ndarray, queries: np.ndarray, weights: TfIdf, basis: np.ndarray
+    ) -> _Block:
+        term_vectors = weights.idf[:, None] * basis
+        vectors = term_vectors[queries].sum(axis=1)
         return _Block(passages, term_rows, term_vectors, unit_rows(vectors), np.linalg.norm(vectors, axis=1))
 
     def leaks(self, texts: pa.Array, evidence: Evidence) -> pa.Array:
@@ -187,11 +197,6 @@ class BenchmarkIndex:
         return overlap, self._item_ids[item], bool(answer_found), int(first)
 
 
-def _common_terms(sample: DataFrame, limit: int) -> pa.Array:
-    counts = sample.select(F.explode(F.array_compact("terms")).alias("term")).groupBy("term").count()
-    return counts.orderBy(F.desc("count"), "term").limit(limit).toArrow()["term"].combine_chunks().cast(pa.string())
-
-
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -216,13 +221,15 @@ def find_leaks(
     if not size:
         return _with_leaks(docs, F.array().cast(LEAKS_TYPE))
     n_shards = math.ceil(size / retrieval.index_bytes)
-    sample = sample_passages(docs, text, retrieval.sample_passages)
+    counts, corpus = TermCounts(docs, text), docs.select(readable(text).alias("text"))
+    if retrieval.sample_passages is not None:
+        corpus = sample_passages(docs, text, retrieval.sample_passages)
     digest = F.unhex(F.sha2(readable(text), 256))
 
     def index_of(shard: int) -> Broadcast[BenchmarkIndex]:
         chosen = items.where((F.col("text") != "") & (F.pmod(F.xxhash64(*items.columns), F.lit(n_shards)) == shard))
         ordered = chosen.toArrow().sort_by([(name, "ascending") for name in items.columns])
-        return docs.sparkSession.sparkContext.broadcast(BenchmarkIndex(ordered, docs, text, sample, retrieval))
+        return docs.sparkSession.sparkContext.broadcast(BenchmarkIndex(ordered, counts, corpus, retrieval))
 
     def leaks_in(index: Broadcast[BenchmarkIndex]) -> Column:
         return per_text(text, lambda texts: index.value.leaks(texts, evidence), LEAKS_TYPE)

@@ -1,12 +1,12 @@
-"""A randomised singular value decomposition of TF-IDF passages (Halko, Martinsson and Tropp, 2011).
+"""A randomised singular value decomposition of TF-IDF passages in one pass (Tropp, Yurtsever, Udell and Cevher, 2017).
 
-The passage-by-term matrix A stays spread over the executors. Each pass multiplies a thin matrix by A'A there, and
-only that product, with one row per term, comes back to be orthogonalised.
+The passage-by-term matrix A stays spread over the executors. The pass multiplies a thin random matrix by A'A there,
+and only that product, with one row per term, comes back to be orthogonalised.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
@@ -15,14 +15,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from chequered.llm.batches import as_lists, as_matrix
-from chequered.llm.passages import PASSAGE_TERMS
+from chequered.llm.batches import as_lists, as_matrix, pieces
+from chequered.llm.passages import PASSAGE_TERMS, Passages, split_terms
 
 OVERSAMPLING = 8
-POWER_ITERATIONS = 1
 DENSE_ROWS = 256
+# Several spaces share a scan while a task's sums for their pairs of terms fit in 128 MB.
+PAIRS_PER_SCAN = 1 << 25
+# Sums in single precision start afresh after this many passages, before rounding swallows small additions.
+PASSAGES_PER_SUM = 1 << 18
+# Directions weaker than this share of the strongest are rounding noise.
+NOISE = 1e-6
 # The product is summed in this many slices, so that no task receives the whole of every partial product.
 SLICES = 8
+TASKS_PER_CORE = 3
 
 
 @dataclass(frozen=True)
@@ -52,41 +58,102 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), np.finfo(matrix.dtype).tiny)
 
 
+class _PairSums:
+    """A'A times ``thin`` for very many passages. Adding up their few pairs of terms costs far less than dense rows."""
+
+    def __init__(self, weights: TfIdf, thin: np.ndarray):
+        self._idf, self._thin, self._product = weights.idf, weights.idf[:, None] * thin, np.zeros(thin.shape)
+        self._pairs, self._singles, self._pending = np.zeros(len(thin) ** 2, np.float32), np.zeros(len(thin)), 0
+
+    def add(self, passages: np.ndarray) -> None:
+        """Count passages, given as term numbers."""
+        size, ordered = len(self._idf), np.sort(passages, axis=1)
+        known = (ordered < size - 1).sum(axis=1)
+        columns = np.ascontiguousarray(ordered[np.argsort(-known, kind="stable")].T, np.intp)
+        earlier_copies = np.zeros(columns.shape, np.float32)
+        for place in range(1, PASSAGE_TERMS):
+            earlier_copies[place] = (earlier_copies[place - 1] + 1) * (columns[place] == columns[place - 1])
+        squared_lengths = ((self._idf**2).take(columns) * (2 * earlier_copies + 1)).sum(axis=0)
+        shares = (1 / np.where(squared_lengths > 0, squared_lengths, np.inf)).view(np.float32)
+        for place in range(known.max(initial=0)):
+            holding = np.count_nonzero(known > place)
+            terms, own_shares = columns[place, :holding], shares[:holding]
+            self._singles += np.bincount(terms, own_shares, size)
+            np.add.at(self._pairs, (terms * size + columns[:place, :holding]).ravel(), np.tile(own_shares, place))
+        self._pending += len(passages)
+        if self._pending >= PASSAGES_PER_SUM:
+            self.product()
+
+    def product(self) -> np.ndarray:
+        """The product for all passages so far."""
+        if self._pending:
+            pairs, thin = self._pairs.reshape(len(self._idf), -1), self._thin
+            self._product += self._idf[:, None] * (pairs @ thin + pairs.T @ thin + self._singles[:, None] * thin)
+            self._pairs[:], self._singles[:], self._pending = 0, 0, 0
+        return self._product
+
+
 def latent_basis(corpus: DataFrame, queries: np.ndarray, weights: TfIdf, rank: int, seed: int = 0) -> np.ndarray:
-    """Up to ``rank`` leading right singular vectors of the ``corpus`` passages and the ``queries``, as columns.
+    """Up to ``rank`` leading right singular vectors of the ``queries`` and of the passages of every corpus ``text``.
 
-    The queries together weigh as much as the corpus, so that the space keeps their rare terms apart.
+    They are returned as columns. The queries together weigh as much as the corpus, so that the space keeps their
+    rare terms apart.
     """
-    query_weight = max(corpus.count() / len(queries), 1.0)
+    return next(latent_bases(corpus, [(queries, weights)], rank, seed))
+
 
-    def gram_times(thin: np.ndarray) -> np.ndarray:
-        return _distributed_product(corpus, weights, thin) + query_weight * weights.gram_times(queries, thin)
+def latent_bases(
+    corpus: DataFrame, spaces: Sequence[tuple[np.ndarray, TfIdf]], rank: int, seed: int = 0
+) -> Iterator[np.ndarray]:
+    """The :func:`latent_basis` for each pair of queries and weights, several from each scan of the corpus."""
+    per_scan = max(PAIRS_PER_SCAN // max((len(weights.idf) for _, weights in spaces), default=1) ** 2, 1)
+    for first in range(0, len(spaces), per_scan):
+        scanned = spaces[first : first + per_scan]
+        n_passages, products = _distributed_products(corpus, [weights for _, weights in scanned], rank, seed)
+        for (queries, weights), product in zip(scanned, products):
+            thin = _random_directions(weights, rank, seed)
+            sketch = product + max(n_passages / len(queries), 1.0) * weights.gram_times(queries, thin).astype(float)
+            strengths, rotation = np.linalg.eigh(thin.T @ sketch)
+            floor = max(NOISE * strengths[-1], np.finfo(float).tiny)
+            root = sketch @ rotation / np.sqrt(np.maximum(strengths, floor))
+            yield np.linalg.svd(root, full_matrices=False)[0][:, :rank].astype(np.float32, order="C")
 
-    basis = np.random.default_rng(seed).standard_normal((len(weights.idf), rank + OVERSAMPLING), np.float32)
-    for _ in range(POWER_ITERATIONS):
-        basis, _ = np.linalg.qr(gram_times(basis))
-    _, rotation = np.linalg.eigh(basis.T @ gram_times(basis))
-    return basis @ rotation[:, ::-1][:, :rank]
 
+def _random_directions(weights: TfIdf, rank: int, seed: int) -> np.ndarray:
+    return np.random.default_rng(seed).standard_normal((len(weights.idf), rank + OVERSAMPLING), np.float32)
 
-def _distributed_product(corpus: DataFrame, weights: TfIdf, thin: np.ndarray) -> np.ndarray:
-    shared = corpus.sparkSession.sparkContext.broadcast((weights, thin))
+
+def _distributed_products(
+    corpus: DataFrame, spaces: Sequence[TfIdf], rank: int, seed: int
+) -> tuple[float, list[np.ndarray]]:
+    """The number of passages in the corpus and, for each space, A'A times its random directions."""
+    shared = corpus.sparkSession.sparkContext.broadcast(spaces)
 
     def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, thin = shared.value
-        product = np.zeros_like(thin)
+        spaces, n_passages = shared.value, 0
+        vocabulary = pc.unique(pa.concat_arrays([space.vocabulary for space in spaces]))
+        padded = pa.concat_arrays([vocabulary, pa.nulls(1, vocabulary.type)])
+        numbers = [pc.index_in(padded, each.vocabulary).fill_null(len(each.vocabulary)).to_numpy() for each in spaces]
+        sums = [_PairSums(space, _random_directions(space, rank, seed)) for space in spaces]
         for batch in batches:
-            numbers = pc.index_in(batch["terms"].flatten(), weights.vocabulary).fill_null(len(weights.vocabulary))
-            product += weights.gram_times(numbers.to_numpy().reshape(-1, PASSAGE_TERMS), thin)
-        padded = np.pad(product.ravel(), (0, -product.size % SLICES))
-        yield pa.record_batch({"slice": np.arange(SLICES), "cells": as_lists(padded.reshape(SLICES, -1))})
-
+            for piece in pieces(batch["text"]):
+                passages = Passages(split_terms(batch["text"][piece]), vocabulary).matrix()
+                n_passages += len(passages)
+                for own_sums, own_numbers in zip(sums, numbers):
+                    own_sums.add(own_numbers.take(passages))
+        if n_passages:
+            cells = np.concatenate([[n_passages], *(own.product().ravel() for own in sums)], dtype=np.float32)
+            cells = np.pad(cells, (0, -len(cells) % SLICES))
+            yield pa.record_batch({"slice": np.arange(SLICES), "cells": as_lists(cells.reshape(SLICES, -1))})
+
+    # Every task sends a whole product, so their number follows the cores and not the size of the corpus.
+    texts = corpus.select("text").coalesce(TASKS_PER_CORE * corpus.sparkSession.sparkContext.defaultParallelism)
     columns = "slice long, cells array<float>"
-    summed = corpus.mapInArrow(multiply, columns).groupBy("slice").applyInArrow(_add_slices, columns).toArrow()
+    summed = texts.mapInArrow(multiply, columns).groupBy("slice").applyInArrow(_add_slices, columns).toArrow()
     shared.unpersist()
-    if not summed:
-        return np.zeros_like(thin)
-    return as_matrix(summed.sort_by("slice")["cells"]).ravel()[: thin.size].reshape(thin.shape)
+    ends = np.cumsum([1, *(len(space.idf) * (rank + OVERSAMPLING) for space in spaces)])
+    cells = as_matrix(summed.sort_by("slice")["cells"]).ravel() if summed else np.zeros(ends[-1])
+    return float(cells[0]), [product.reshape(-1, rank + OVERSAMPLING) for product in np.split(cells, ends)[1:-1]]
 
 
 def _add_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

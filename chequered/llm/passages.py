@@ -5,7 +5,6 @@ from __future__ import annotations
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chequered.llm.batches import Tokens, as_lists, not_empty, pieces, readable, split_words
 from chequered.llm.columns import sample_texts
-from chequered.workspace import materialize
+from chequered.workspace import materialize, materialize_columnar
 
 # A passage is two strips long and begins at every strip, so any run of one strip's length lies whole in a passage.
 STRIP_TERMS = 16
@@ -68,10 +67,11 @@ class Passages:
 
 
 def sample_passages(docs: DataFrame, text: str, size: int) -> DataFrame:
-    """At most ``size`` passages, chosen by hash, as arrays of ``terms`` padded with nulls."""
+    """At most ``size`` passages, chosen by hash, each as a ``text`` of its own."""
     texts = sample_texts(docs, text, -(-size // SAMPLED_PASSAGES_PER_TEXT)).select(readable("text").alias("text"))
     chosen = texts.mapInArrow(_spelled_passages, "terms array<string>").orderBy(F.xxhash64("terms")).limit(size)
-    return materialize(chosen.repartition(max(1, -(-size // PASSAGES_PER_TASK))))
+    spelled = chosen.select(F.array_join("terms", " ").alias("text"))
+    return materialize(spelled.repartition(max(1, -(-size // PASSAGES_PER_TASK))))
 
 
 def _spelled_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,23 +83,40 @@ def _spelled_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
             yield pa.record_batch({"terms": pa.ListArray.from_arrays(lists.offsets, spellings)})
 
 
+class TermCounts:
+    """How many passages of all documents hold each term, counted in one scan and kept on shared storage."""
+
+    def __init__(self, docs: DataFrame, text: str):
+        counts = docs.select(readable(text).alias("text")).mapInArrow(_count_passages, "term string, passages long")
+        self._counts = materialize_columnar(counts.groupBy("term").agg(F.sum("passages").alias("passages")))
+        self._n_passages = self._counts.where(F.isnull("term")).agg(F.sum("passages")).first()[0] or 0
+
+    def most_common(self, limit: int) -> pa.Array:
+        """The ``limit`` terms that most passages hold."""
+        common = self._counts.dropna().orderBy(F.desc("passages"), "term").limit(limit)
+        return common.toArrow()["term"].combine_chunks().cast(pa.string())
+
+    def inverse_frequencies(self, vocabulary: pa.Array) -> np.ndarray:
+        """The smoothed IDF of each term, followed by 0 for padding and other terms."""
+        numbered = pa.table({"term": vocabulary, "number": np.arange(len(vocabulary))})
+        found = self._counts.join(F.broadcast(self._counts.sparkSession.createDataFrame(numbered)), "term").toArrow()
+        frequencies = np.zeros(len(vocabulary))
+        frequencies[found["number"].to_numpy()] = found["passages"].to_numpy()
+        return np.append(np.log((self._n_passages + 2) / (frequencies + 1)), 0).astype(np.float32)
+
+
 def inverse_frequencies(docs: DataFrame, text: str, vocabulary: pa.Array) -> np.ndarray:
     """The smoothed IDF of each term over all passages of all documents, followed by 0 for padding and other terms."""
-    texts = docs.select(readable(text).alias("text"))
-    counts = texts.mapInArrow(partial(_count_passages, vocabulary=vocabulary), "term long, passages long")
-    summed = counts.groupBy("term").agg(F.sum("passages").alias("passages")).toArrow()
-    frequencies = np.zeros(len(vocabulary) + 1)
-    frequencies[summed["term"].to_numpy()] = summed["passages"].to_numpy()
-    return np.append(np.log((frequencies[-1] + 2) / (frequencies[:-1] + 1)), 0).astype(np.float32)
+    return TermCounts(docs, text).inverse_frequencies(vocabulary)
 
 
-def _count_passages(batches: Iterable[pa.RecordBatch], vocabulary: pa.Array) -> Iterator[pa.RecordBatch]:
-    """How many of a partition's passages hold each term. The number after the last term counts all passages."""
-    counts = np.zeros(len(vocabulary) + 1, np.int64)
+def _count_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many passages of each piece hold each term. The null term counts all passages."""
     for batch in batches:
         for piece in pieces(batch["text"]):
-            ordered = np.sort(Passages(split_terms(batch["text"][piece]), vocabulary).matrix(), axis=1)
-            counts[:-1] += np.bincount(ordered[np.diff(ordered, axis=1, prepend=-1) > 0], minlength=len(counts))[:-1]
-            counts[-1] += len(ordered)
-    seen = np.flatnonzero(counts)
-    yield pa.record_batch({"term": seen, "passages": counts[seen]})
+            terms = split_terms(batch["text"][piece])
+            ordered = np.sort(Passages(terms, terms.vocabulary).matrix(), axis=1)
+            counts = np.bincount(ordered[np.diff(ordered, axis=1, prepend=-1) > 0], minlength=len(terms.vocabulary) + 1)
+            counts[-1] = len(ordered)
+            spellings = pa.concat_arrays([terms.vocabulary, pa.nulls(1, pa.string())])
+            yield pa.record_batch({"term": spellings, "passages": counts}).filter(counts > 0)

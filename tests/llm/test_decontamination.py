@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from chequered.llm import queries
+from chequered.llm import latent_space, queries
 from chequered.llm.decontamination import Retrieval, common_subsequence_length, find_leaks
 from chequered.llm.latent_space import TfIdf, latent_basis
 from chequered.llm.passages import Passages, inverse_frequencies, sample_passages, split_terms
@@ -44,6 +44,25 @@ def test_frequencies_and_the_basis_agree_with_exact_versions(documents):
     assert np.linalg.norm(matrix @ basis, axis=0) == pytest.approx(np.linalg.svd(matrix)[1][:5], rel=0.02)
 
 
+def test_common_terms_and_the_latent_space_come_from_every_passage(documents, table, monkeypatch):
+    texts = [f"shared shared group{number % 1000} own{number}" for number in range(10_000)]
+    multiply, scans = latent_space._distributed_products, []
+
+    def recorded(corpus, spaces, rank, seed):
+        scans.append((spaces, rank, seed, multiply(corpus, spaces, rank, seed)))
+        return scans[-1][-1]
+
+    monkeypatch.setattr(latent_space, "_distributed_products", recorded)
+    docs = documents([document(number, text) for number, text in enumerate(texts)])
+    find_leaks(docs, table(BENCHMARK, (1, "own7")), retrieval=Retrieval(common_terms=1001))
+    [([weights], rank, seed, (n_passages, [summed]))] = scans
+    assert n_passages == len(texts)
+    assert set(weights.vocabulary.to_pylist()) == {"shared", "own7", *(f"group{number}" for number in range(1000))}
+    passages = Passages(split_terms(pa.array(texts)), weights.vocabulary).matrix()
+    expected = weights.gram_times(passages, latent_space._random_directions(weights, rank, seed))
+    assert np.allclose(summed, expected, rtol=1e-3, atol=1e-3)
+
+
 def test_paraphrases_are_found_in_a_benchmark_of_several_blocks_and_scans(documents, table):
     random = Random(0)
     items = [prose(("item", number), random.randint(15, 70)) for number in range(400)]
