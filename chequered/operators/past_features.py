@@ -7,6 +7,7 @@ history leaves out the other races of the same weekend, and gaps are filled from
 from __future__ import annotations
 
 from collections.abc import Sequence
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +38,8 @@ class PastFeatures:
     """The features of labelled entries, for any choice of tested season.
 
     The windows over careers and races run once. They keep the sums of known results apart from the counts of missing
-    ones, so each season's fill values can be put in afterwards.
+    ones, so each season's fill values can be put in afterwards. Seasons with the same median finish also share
+    their championship ranks.
     """
 
     def __init__(self, entries: DataFrame):
@@ -49,17 +51,34 @@ class PastFeatures:
         form = drivers.form_columns(careers, F.col(LABEL))
 
         rows = teams.add_team_strength_to_date(source).withColumnRenamed("team_mean_pos_to_date", "team_mean_pos_year")
+        rows = rows.drop("earlier_finishes")
         rows = fields.attach(rows, {"field_size": races.field_size(fields), **races.qualifying_columns(fields)})
         opens_weekend = careers.sum_before(F.lit(1), MEETING) == 0
         rows = materialize_columnar(careers.attach(rows, {**form, **_earlier_sums(careers), "opens": opens_weekend}))
         weekend = [DRIVER, *MEETING]
         form_on_arrival = rows.where("opens").select(*weekend, *form)
-        self._rows = materialize_columnar(spread_join(rows.drop(*form), form_on_arrival, weekend))
+        arrives = F.col("opens") & for_known(F.lit(True), *MEETING).isNotNull()
+        later_races = spread_join(rows.where(~arrives).drop(*form), form_on_arrival, weekend)
+        self._stored, self._rows = rows, rows.where(arrives).unionByName(later_races)
+        self._standings: dict[float | None, DataFrame] = {}
+        self._standings_lock = Lock()
+
+    def _with_standings(self, median_finish: float | None) -> DataFrame:
+        """All rows with their season points and rank, if unclassified drivers finish at the median."""
+        with self._standings_lock:
+            if median_finish not in self._standings:
+                gap_points = F.col("season_gaps") * position_points(F.lit(median_finish).cast("double"))
+                scored = self._rows.withColumn("driver_season_points", for_known(F.col("points") + gap_points))
+                scored = scored.drop("points", "season_gaps", "opens")
+                ranked = drivers.add_season_rank(scored, self._tie_break, self._hot[MEETING])
+                self._standings[median_finish] = materialize_columnar(ranked)
+            return self._standings[median_finish]
 
     def for_season(self, test_year: int) -> DataFrame:
         """The entries up to ``test_year`` with label and features, filled with the medians of the years before it."""
-        rows, earlier = self._rows.where(F.col("year") <= test_year), F.col("year") < test_year
-        medians = exact_medians(rows.where(earlier), ["grid", LABEL, "dnf"])
+        earlier = F.col("year") < test_year
+        medians = exact_medians(self._stored.where(earlier), ["grid", LABEL, "dnf"])
+        rows = self._with_standings(medians[LABEL]).where(F.col("year") <= test_year)
         finish, slot = F.lit(medians[LABEL]).cast("double"), F.coalesce("grid", F.lit(medians["grid"]))
         filled_visits = F.when(finish.isNotNull(), F.col("circuit_gaps")).otherwise(0)
         circuit_sum = F.col("circuit_sum") + filled_visits * F.coalesce(finish, F.lit(0))
@@ -70,11 +89,9 @@ class PastFeatures:
             "team_strength": -F.col("team_mean_pos_year"),
             "driver_circuit_avg": for_known(F.try_divide(circuit_sum, F.col("visits") + filled_visits), CIRCUIT),
             "driver_dnf_rate": for_known(F.try_divide(retirements, "starts")),
-            "driver_season_points": for_known(F.col("points") + F.col("season_gaps") * position_points(finish)),
         }
-        ranked = drivers.add_season_rank(rows.withColumns(completed), self._tie_break, self._hot[MEETING])
-        keys = [name for name in ranked.columns if name in KEY_COLUMNS]
-        unfilled = materialize_columnar(ranked.select(*keys, teams.TEAM, LABEL, *FEATURES))
+        keys = [name for name in rows.columns if name in KEY_COLUMNS]
+        unfilled = rows.withColumns(completed).select(*keys, teams.TEAM, LABEL, *FEATURES)
         return teams.add_team_flags(fill_by_cascade(unfilled, fill_form_first=True, learn_where=earlier), self._teams)
 
 
