@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import replace
 from itertools import product
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chequered.functions.positions import nearest_position
 from chequered.jobs.settings import TrainingSettings
 from chequered.jobs.training import TrainingRun, load_training_table, train_on_table
-from chequered.ml.kinds import ModelSpec
+from chequered.ml.kinds import RIDGE, ModelSpec
+from chequered.ml.models import Inputs
+from chequered.ml.ridge import estimates_by_part, fit_ridges
 from chequered.ml.validation import fold_errors
 from chequered.operators.folds import FOLD, with_folds
 from chequered.operators.splits import sides
@@ -50,9 +55,23 @@ def tune_model(spark: SparkSession, settings: TrainingSettings) -> tuple[list[Tr
     def error_of(spec: ModelSpec) -> float:
         return fold_errors(folded, table.features, spec, settings.folds).first()["cv_mae"]
 
-    errors = map_concurrently(spark, error_of, specs)
+    if settings.model.kind == RIDGE:
+        errors = _ridge_errors(folded, table.features, specs, settings.folds)
+    else:
+        errors = map_concurrently(spark, error_of, specs)
     best = min(range(len(specs)), key=lambda trial: round(errors[trial], COMPARED_DECIMALS))
     log.info("%s has the lowest cross-validated MAE, %.4f", combinations[best], errors[best])
     trials = [Trial(params, errors[trial], trial == best) for trial, params in enumerate(combinations)]
     run = train_on_table(table, replace(settings, model=specs[best], cross_validate=False))
     return trials, replace(run, cv_mae=errors[best])
+
+
+def _ridge_errors(folded: DataFrame, features: Sequence[str], specs: Sequence[ModelSpec], folds: int) -> list[float]:
+    """The cross-validated error of each ridge setting. One scan fits them all, and one more scores them all."""
+    others = [set(range(folds)) - {fold} for fold in range(folds)]
+    settings = [(float(spec.params["alpha"]), bool(spec.params["fit_intercept"])) for spec in specs]
+    models = fit_ridges(folded, Inputs.of(folded, features), LABEL, F.col(FOLD), others, settings)
+    scored = folded.select(FOLD, LABEL, estimates_by_part(folded, F.col(FOLD), models).alias("estimates"))
+    errors = [F.abs(F.col(LABEL) - nearest_position(F.col("estimates")[trial])) for trial in range(len(specs))]
+    by_fold = scored.groupBy(FOLD).agg(*(F.avg(error).alias(f"mae{trial}") for trial, error in enumerate(errors)))
+    return list(by_fold.agg(*map(F.avg, by_fold.columns[1:])).first())
