@@ -1,8 +1,11 @@
 """The steps that keep tree ensembles affordable on large tables. All rows are made up."""
 
+import gc
+
 import numpy as np
 import pytest
 
+from chequered.ml import boosting
 from chequered.ml.binning import Bins, Block
 from chequered.ml.growth import Growth
 from chequered.ml.routing import CutSets, Route
@@ -35,3 +38,14 @@ def test_a_route_ends_where_walking_down_the_tree_does(depth, bundle_bits):
 
     places = Route(bins, tree.nodes, wanted).places(CutSets(bins, bins.encode(columns).T))
     assert places.tolist() == [place(row) for row in range(SIZE)]
+
+
+def test_garbage_collection_after_a_boosting_task_skips_the_libraries(spark):
+    _, block, growth, _ = grown_classifier(1)
+
+    def objects_after(state):
+        boosting._next_round(growth, 0.8, 0, None, state)
+        return len(gc.get_objects()), gc.get_freeze_count()
+
+    [(visited, skipped)] = spark.sparkContext.parallelize([(block, block.copies)], 1).map(objects_after).collect()
+    assert visited < skipped
