@@ -5,12 +5,22 @@ import gc
 import numpy as np
 import pytest
 
-from chequered.ml import boosting
-from chequered.ml.binning import Bins, Block
+from chequered.ml import boosting, kinds, trees
+from chequered.ml.binning import BinnedExamples, Bins, Block
 from chequered.ml.growth import Growth
+from chequered.ml.kinds import ModelSpec
 from chequered.ml.routing import CutSets, Route
 
 SIZE = 5003
+INPUTS = ["a", "b"]
+
+
+@pytest.fixture
+def rows(spark, monkeypatch):
+    """A table that counts as large."""
+    monkeypatch.setattr(trees, "MAX_UNBINNED_ROWS", 0)
+    label = "double(id % 23 + id % 7 * (id % 3)) pos_num"
+    return spark.range(0, SIZE, 1, 2).selectExpr("id % 23 a", "id % 7 b", label)
 
 
 def grown_classifier(depth):
@@ -49,3 +59,10 @@ def test_garbage_collection_after_a_boosting_task_skips_the_libraries(spark):
 
     [(visited, skipped)] = spark.sparkContext.parallelize([(block, block.copies)], 1).map(objects_after).collect()
     assert visited < skipped
+
+
+def test_a_forest_unpacks_its_blocks_once(spark, rows, monkeypatch):
+    unpacked, blocks = spark.sparkContext.accumulator(0), BinnedExamples.blocks
+    monkeypatch.setattr(BinnedExamples, "blocks", lambda *args: blocks(*args).map(lambda own: unpacked.add(1) or own))
+    ModelSpec(kinds.FOREST, {"n_estimators": 2, "max_depth": 2}).fit(rows, INPUTS)
+    assert unpacked.value == 1
