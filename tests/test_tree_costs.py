@@ -5,7 +5,7 @@ import gc
 import numpy as np
 import pytest
 
-from chequered.ml import boosting, kinds, trees
+from chequered.ml import binning, boosting, kinds, trees
 from chequered.ml.binning import BinnedExamples, Bins, Block
 from chequered.ml.growth import Growth
 from chequered.ml.kinds import ModelSpec
@@ -66,3 +66,23 @@ def test_a_forest_unpacks_its_blocks_once(spark, rows, monkeypatch):
     monkeypatch.setattr(BinnedExamples, "blocks", lambda *args: blocks(*args).map(lambda own: unpacked.add(1) or own))
     ModelSpec(kinds.FOREST, {"n_estimators": 2, "max_depth": 2}).fit(rows, INPUTS)
     assert unpacked.value == 1
+
+
+@pytest.fixture
+def boosting_layouts(monkeypatch):
+    """For each boosted tree that Spark jobs grow, how its blocks are cached and in how many partitions."""
+    layouts, grow = [], boosting._grow
+
+    def recorded(state, *args):
+        layouts.append((state.getStorageLevel(), state.getNumPartitions()))
+        return grow(state, *args)
+
+    monkeypatch.setattr(binning, "MIN_BLOCK_ROWS", 50)
+    monkeypatch.setattr(boosting, "_grow", recorded)
+    return layouts
+
+
+def test_boosting_does_not_serialise_cached_blocks_twice(rows, boosting_layouts):
+    ModelSpec(kinds.LEAF_LIMITED, {"n_estimators": 1}).fit(rows, INPUTS)
+    [(level, _)] = boosting_layouts
+    assert level.deserialized and level.useDisk
