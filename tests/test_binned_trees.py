@@ -29,6 +29,7 @@ def bin_all(monkeypatch):
 
     def switch():
         monkeypatch.setattr(trees, "MAX_UNBINNED_ROWS", 0)
+        monkeypatch.setattr("chequered.ml.boosting.MIN_TASK_ROWS", 1)
         monkeypatch.setattr(Estimator, "fit", lambda *_: pytest.fail("The rows were fitted one by one"))
 
     return switch

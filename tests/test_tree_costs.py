@@ -86,3 +86,12 @@ def test_boosting_does_not_serialise_cached_blocks_twice(rows, boosting_layouts)
     ModelSpec(kinds.LEAF_LIMITED, {"n_estimators": 1}).fit(rows, INPUTS)
     [(level, _)] = boosting_layouts
     assert level.deserialized and level.useDisk
+
+
+def test_boosting_starts_only_the_tasks_that_its_rows_fill(spark, rows, boosting_layouts, monkeypatch):
+    spec = ModelSpec(kinds.DEFAULT, {"n_estimators": 2, "max_depth": 3})
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    few = values(spec.fit(rows, INPUTS).predict(rows), "prediction", *INPUTS)
+    monkeypatch.setattr(boosting, "MIN_TASK_ROWS", 10)
+    assert values(spec.fit(rows, INPUTS).predict(rows), "prediction", *INPUTS) == few
+    assert [tasks for _, tasks in boosting_layouts] == [1, 1, 4, 4]
