@@ -95,3 +95,14 @@ def test_boosting_starts_only_the_tasks_that_its_rows_fill(spark, rows, boosting
     monkeypatch.setattr(boosting, "MIN_TASK_ROWS", 10)
     assert values(spec.fit(rows, INPUTS).predict(rows), "prediction", *INPUTS) == few
     assert [tasks for _, tasks in boosting_layouts] == [1, 1, 4, 4]
+
+
+@pytest.mark.parametrize(("residual", "width"), [(2.0**31 - 1, 4), (2.0**31, 8), (-(2.0**31) - 1, 8)])
+def test_residuals_are_narrowed_only_where_their_sums_stay_exact(residual, width):
+    bins = Bins([np.array([0.5])], 10)
+    growth, codes = Growth(bins, True, 0, 1, 1, 1, 1, 0.0, 0.0), bins.encode([np.arange(2)]).T
+    block = Block(0, codes, np.array([residual, 1.0]), np.array([200, 1], np.uint8))
+    block, _ = boosting._next_round(growth, 1.0, 1, boosting._step(growth, growth.plant(0), [1.0]), (block, None))
+    assert block.targets.itemsize == width
+    sums = growth.target_sums(growth.plant(1), [(block, CutSets(bins, codes))])
+    assert sums.tolist() == [[[[200, 200 * residual], [1, 1]]]]
