@@ -5,7 +5,7 @@ import gc
 import numpy as np
 import pytest
 
-from chequered.ml import binning, boosting, kinds, trees
+from chequered.ml import binning, boosting, forests, kinds, trees
 from chequered.ml.binning import BinnedExamples, Bins, Block
 from chequered.ml.growth import Growth
 from chequered.ml.kinds import ModelSpec
@@ -106,3 +106,26 @@ def test_residuals_are_narrowed_only_where_their_sums_stay_exact(residual, width
     assert block.targets.itemsize == width
     sums = growth.target_sums(growth.plant(1), [(block, CutSets(bins, codes))])
     assert sums.tolist() == [[[[200, 200 * residual], [1, 1]]]]
+
+
+def test_a_class_takes_one_byte_and_is_counted_exactly(rows):
+    examples = binning.bin_examples(rows.selectExpr("double(a) a", "pos_num label"), SIZE, 32, 35)
+    growth, blocks = Growth(examples.bins, False, 35, 1, 1, 1, 1, 0.0, 0.0), examples.blocks(1).collect()
+    expected = np.zeros((32, 35))
+    for a, _, label in rows.collect():
+        expected[a, int(label)] += 1
+    counts = growth.class_counts(growth.plant(0), [(block, CutSets(growth.bins, block.codes)) for block in blocks])
+    assert {block.targets.itemsize for block in blocks} == {1}
+    assert (counts == expected).all()
+
+
+def test_a_forest_does_not_serialise_cached_blocks_twice(rows, monkeypatch):
+    levels, histograms = [], forests._histograms
+
+    def recorded(partitions, *args):
+        levels.append(partitions.getStorageLevel())
+        return histograms(partitions, *args)
+
+    monkeypatch.setattr(forests, "_histograms", recorded)
+    ModelSpec(kinds.CLASSIFIER, {"n_estimators": 2, "max_depth": 1}).fit(rows, INPUTS)
+    assert [(level.deserialized, level.useDisk) for level in levels] == [(True, True)]
