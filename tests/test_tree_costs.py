@@ -10,6 +10,7 @@ from chequered.ml.binning import BinnedExamples, Bins, Block
 from chequered.ml.growth import Growth
 from chequered.ml.kinds import ModelSpec
 from chequered.ml.routing import CutSets, Route
+from tests.comparison import values
 
 SIZE = 5003
 INPUTS = ["a", "b"]
@@ -129,3 +130,17 @@ def test_a_forest_does_not_serialise_cached_blocks_twice(rows, monkeypatch):
     monkeypatch.setattr(forests, "_histograms", recorded)
     ModelSpec(kinds.CLASSIFIER, {"n_estimators": 2, "max_depth": 1}).fit(rows, INPUTS)
     assert [(level.deserialized, level.useDisk) for level in levels] == [(True, True)]
+
+
+def test_one_block_is_boosted_like_mllib_without_a_job_for_each_level(spark, rows, monkeypatch):
+    spec, context = ModelSpec(kinds.BOOSTED, {"n_estimators": 3, "max_depth": 2}), spark.sparkContext
+
+    def jobs(n_trees):
+        before = max(context.statusTracker().getJobIdsForGroup())
+        ModelSpec(kinds.DEFAULT, {"n_estimators": n_trees}).fit(rows, INPUTS)
+        return max(context.statusTracker().getJobIdsForGroup()) - before
+
+    binned = values(spec.fit(rows, INPUTS).predict(rows), "prediction", *INPUTS)
+    assert jobs(60) < 60
+    monkeypatch.setattr(trees, "MAX_UNBINNED_ROWS", SIZE)
+    assert binned == pytest.approx(values(spec.fit(rows, INPUTS).predict(rows), "prediction", *INPUTS), abs=1e-7)
