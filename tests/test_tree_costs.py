@@ -1,6 +1,7 @@
 """The steps that keep tree ensembles affordable on large tables. All rows are made up."""
 
 import gc
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -144,3 +145,14 @@ def test_one_block_is_boosted_like_mllib_without_a_job_for_each_level(spark, row
     assert jobs(60) < 60
     monkeypatch.setattr(trees, "MAX_UNBINNED_ROWS", SIZE)
     assert binned == pytest.approx(values(spec.fit(rows, INPUTS).predict(rows), "prediction", *INPUTS), abs=1e-7)
+
+
+@pytest.mark.parametrize("label", ["pos_num", "3.0D"])
+def test_a_binned_classifier_scores_in_batches_exactly_like_mllib(rows, table, monkeypatch, label):
+    spec = ModelSpec(kinds.CLASSIFIER, {"n_estimators": 5, "max_depth": 3})
+    model = spec.fit(rows.selectExpr(*INPUTS, f"{label} pos_num"), INPUTS)
+    numbers = [half / 2 for half in range(-1, 47)] + [np.nan, np.inf, -np.inf]
+    unseen = table("a double, b double", *((a, b) for a in numbers for b in numbers))
+    expected = values(replace(model, votes=None).predict(unseen), "probabilities", *INPUTS)
+    monkeypatch.setattr(model.ensemble, "transform", lambda _: pytest.fail("The rows were scored one by one"))
+    assert values(model.predict(unseen), "probabilities", *INPUTS) == expected
